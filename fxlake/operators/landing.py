@@ -33,10 +33,15 @@ def normalize_pairs(landing: DataFrame) -> DataFrame:
         "landing_id", "currency_pair", normalize_pair(F.col("currency_pair")).alias("normalised_pair"))
 
 
+def validated_rows(rows: DataFrame) -> DataFrame:
+    """Rows with ``normalised_pair`` and ``failure_reason`` (NULL when valid); no de-duplication."""
+    rows = rows.withColumn("normalised_pair", normalize_pair(F.col("currency_pair")))
+    return rows.withColumn("failure_reason", row_failure_reason("normalised_pair"))
+
+
 def validated(landing: DataFrame) -> DataFrame:
     """Distinct landings with ``normalised_pair`` and ``failure_reason`` (NULL when valid)."""
-    rows = distinct_landings(landing).withColumn("normalised_pair", normalize_pair(F.col("currency_pair")))
-    return rows.withColumn("failure_reason", row_failure_reason("normalised_pair"))
+    return validated_rows(distinct_landings(landing))
 
 
 def validate_rates(landing: DataFrame) -> DataFrame:

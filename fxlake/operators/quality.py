@@ -23,36 +23,49 @@ def seconds_between(later, earlier):
             .otherwise(F.ceil(micros / 1_000_000))).cast("bigint")
 
 
-def quality_metrics(rates: DataFrame, as_of) -> DataFrame:
-    """Per ``(data_source, source_kind)``: record, duplicate and invalid counts, freshness.
+def quality_flags() -> dict:
+    """The per-row conditions counted by :func:`quality_metrics`, by output column.
 
-    * duplicates: rows minus distinct ``(currency_pair, timestamp)``, NULL a value;
     * invalid close: NULL or ``<= 0`` (NaN sorts above every number, so it passes);
     * invalid pair: not exactly BASE/QUOTE as written;
     * invalid OHLC: an ``ohlc`` row lacking open, high or low, or with low above
       the smaller / high below the larger of open and close (NULLs skipped).
-
-    A row may count in several columns.
     """
     ohlc = F.col("source_kind") == "ohlc"
     bad_ohlc = ohlc & (
         F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
         | (F.col("low") > F.least("open", "close")) | (F.col("high") < F.greatest("open", "close")))
-    agg = rates.groupBy("data_source", "source_kind").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(F.struct("currency_pair", "timestamp")).alias("_distinct"),
-        F.count_if(F.col("close").isNull() | (F.col("close") <= 0)).alias("invalid_close_records"),
-        F.count_if(~is_well_formed(F.col("currency_pair"))).alias("invalid_currency_pair_records"),
-        F.count_if(F.coalesce(bad_ohlc, F.lit(False))).alias("invalid_ohlc_records"),
-        F.max("timestamp").alias("latest_record_timestamp"))
+    return {
+        "invalid_close_records": F.col("close").isNull() | (F.col("close") <= 0),
+        "invalid_currency_pair_records": ~is_well_formed(F.col("currency_pair")),
+        "invalid_ohlc_records": F.coalesce(bad_ohlc, F.lit(False)),
+    }
+
+
+def finish_metrics(agg: DataFrame, as_of) -> DataFrame:
+    """Turn group counts (with ``_distinct`` keys) into the quality mart's columns."""
     return agg.select(
         "data_source", "source_kind", "total_records",
         (F.col("total_records") - F.col("_distinct")).alias("duplicate_records"),
-        "invalid_close_records", "invalid_currency_pair_records", "invalid_ohlc_records",
-        "latest_record_timestamp",
+        *quality_flags().keys(), "latest_record_timestamp",
         seconds_between(ts_lit(as_of), F.col("latest_record_timestamp")).alias("freshness_lag_seconds"))
 
 
+def quality_metrics(rates: DataFrame, as_of) -> DataFrame:
+    """Per ``(data_source, source_kind)``: record, duplicate and invalid counts, freshness.
+
+    Duplicates are rows minus distinct ``(currency_pair, timestamp)``, NULL a
+    value; see :func:`quality_flags` for the invalid counts.  A row may count in
+    several columns.
+    """
+    agg = rates.groupBy("data_source", "source_kind").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_distinct(F.struct("currency_pair", "timestamp")).alias("_distinct"),
+        *[F.count_if(cond).alias(name) for name, cond in quality_flags().items()],
+        F.max("timestamp").alias("latest_record_timestamp"))
+    return finish_metrics(agg, as_of)
+
+
 def freshness_breaches(rates: DataFrame, as_of, allowed_lag_seconds: int) -> DataFrame:
     """Series whose newest observation is more than the allowed lag older than ``as_of``."""
     newest = rates.groupBy(*SERIES).agg(F.max("timestamp").alias("latest_timestamp"))

@@ -145,3 +145,20 @@ def finish(laid: DataFrame, lay: Layout) -> DataFrame:
     if lay.chunked:
         laid = laid.where(~F.col(_HALO))
     return laid.drop(*lay.helpers)
+
+
+def ordinal(df: DataFrame, keys=SERIES_KEY, order=("timestamp",), chunk_rows: int = CHUNK_ROWS,
+            largest: int | None = None) -> DataFrame:
+    """Add ``_rn``, each row's 0-based position in its series.
+
+    While every series is at most ``chunk_rows`` long a ``row_number`` window
+    does it; a longer series is numbered through a global sort instead, so it
+    is never gathered into one task.
+    """
+    keys = list(keys)
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    largest = largest_series(df, keys) if largest is None else largest
+    if largest <= chunk_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(_RN, F.row_number().over(w) - 1)
+    return with_ordinal(df, keys, order)

@@ -146,18 +146,19 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
-def parsed_attempts(attempts: DataFrame) -> DataFrame:
+def parsed_attempts(attempts: DataFrame, dedup: bool = True) -> DataFrame:
     """Distinct attempts with their parse, classification and row counts.
 
     Adds ``currency_pair`` (from the request), ``_rows`` (every parsed row),
     ``_kept`` (rows passing the ``since`` rule, each with ``failure_reason``),
     ``outcome`` (NULL when usable, else why not), ``row_count`` and
-    ``valid_row_count``.
+    ``valid_row_count``.  ``dedup=False`` skips the de-duplication for callers
+    whose aggregate already ignores copies.
     """
     body, ds, quote = F.col("body"), F.col("data_source"), F.col("quote")
     # Parse each body once, by its own source's schema, in its own column;
     # everything below reads these columns.
-    a = distinct_attempts(attempts).withColumn(
+    a = (distinct_attempts(attempts) if dedup else attempts).withColumn(
         "_ok", F.col("error").isNull() & F.try_parse_json(body).isNotNull())
     ok = F.col("_ok")
     a = a.select(
