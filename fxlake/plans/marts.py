@@ -85,3 +85,133 @@ def recent_series(spark, tables_dir, as_of=AS_OF, days=RECENT_DAYS, pairs=None)
 def freshness_breaches(spark, tables_dir, as_of=AS_OF,
                        allowed_lag_seconds=FRESHNESS_SLA_SECONDS) -> DataFrame:
     return quality.freshness_breaches(stage_rates(spark, tables_dir), as_of, allowed_lag_seconds)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the mart jobs return; the tests compare each job with it.
+
+_SERIES_W = "PARTITION BY data_source, currency_pair ORDER BY timestamp"
+_UTC = "timezone('UTC', timestamp)"
+
+DAILY_RETURNS_SQL = f"""
+SELECT *, close / NULLIF(lag(close) OVER ({_SERIES_W}), 0) - 1 AS daily_return
+FROM stored_rates
+"""
+
+WEEKLY_RETURNS_SQL = f"""
+SELECT data_source, currency_pair, timestamp, close,
+       close / NULLIF(first_value(close) OVER (
+           PARTITION BY data_source, currency_pair, date_trunc('week', {_UTC}) ORDER BY timestamp), 0) - 1
+           AS weekly_return
+FROM stored_rates
+"""
+
+MONTHLY_RETURNS_SQL = f"""
+SELECT data_source, currency_pair, timestamp, close,
+       close / NULLIF(first_value(close) OVER (
+           PARTITION BY data_source, currency_pair, date_trunc('month', {_UTC}) ORDER BY timestamp), 0) - 1
+           AS monthly_return
+FROM stored_rates
+"""
+
+CURRENCY_PERFORMANCE_SQL = f"""
+SELECT data_source, currency_pair, timestamp, close,
+       close / NULLIF(lag(close) OVER ({_SERIES_W}), 0) - 1 AS daily_return,
+       close / NULLIF(first_value(close) OVER (
+           PARTITION BY data_source, currency_pair, date_trunc('week', {_UTC}) ORDER BY timestamp), 0) - 1
+           AS weekly_return,
+       close / NULLIF(first_value(close) OVER (
+           PARTITION BY data_source, currency_pair, date_trunc('month', {_UTC}) ORDER BY timestamp), 0) - 1
+           AS monthly_return
+FROM stored_rates
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH d AS (
+  SELECT data_source, currency_pair, timestamp,
+         close / NULLIF(lag(close) OVER ({_SERIES_W}), 0) - 1 AS daily_return
+  FROM stored_rates)
+SELECT *, stddev_samp(daily_return) OVER ({_SERIES_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+          AS rolling_30_observation_volatility
+FROM d
+"""
+
+MOVING_AVERAGES_SQL = f"""
+SELECT data_source, currency_pair, timestamp, close,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS ma_90,
+       count(*) OVER ({_SERIES_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS rolling_sample_count
+FROM stored_rates
+"""
+
+LOG_RETURNS_SQL = f"""
+WITH p AS (SELECT *, lag(close) OVER ({_SERIES_W}) AS prev FROM stored_rates)
+SELECT data_source, currency_pair, timestamp, close,
+       CASE WHEN close > 0 AND prev > 0 THEN ln(close / prev) END AS log_return
+FROM p
+"""
+
+INTRADAY_SPREAD_SQL = """
+SELECT data_source, currency_pair, timestamp, source_kind,
+       CASE WHEN source_kind = 'ohlc' THEN (high - low) / NULLIF(low, 0) END AS intraday_spread_pct
+FROM stored_rates
+"""
+
+VOLATILITY_TRENDS_SQL = f"""
+WITH d AS (
+  SELECT *, close / NULLIF(lag(close) OVER ({_SERIES_W}), 0) - 1 AS daily_return FROM stored_rates)
+SELECT data_source, currency_pair, timestamp, source_kind, close,
+       CASE WHEN source_kind = 'ohlc' THEN (high - low) / NULLIF(low, 0) END AS intraday_spread_pct,
+       stddev_samp(daily_return) OVER ({_SERIES_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+           AS rolling_30_observation_volatility,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30,
+       avg(close) OVER ({_SERIES_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS ma_90,
+       count(*) OVER ({_SERIES_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS rolling_sample_count
+FROM d
+"""
+
+LATEST_RATES_SQL = """
+SELECT data_source, currency_pair, timestamp, source_kind, open, high, low, close, volume
+FROM stored_rates
+QUALIFY row_number() OVER (PARTITION BY data_source, currency_pair ORDER BY timestamp DESC) = 1
+"""
+
+RECENT_SERIES_SQL = """
+SELECT * FROM stored_rates
+WHERE close > 0 AND timestamp >= TIMESTAMPTZ '2026-05-04 00:00:00+00'
+"""
+
+STAGE_RATES_SQL = "SELECT * FROM stored_rates"
+
+
+def quality_metrics_sql(table: str, as_of: str = "2026-09-01 00:00:00+00") -> str:
+    """Reference SQL of the quality metrics over ``table``."""
+    return f"""
+SELECT data_source, source_kind,
+       count(*)::BIGINT AS total_records,
+       (count(*) - count(DISTINCT (currency_pair, timestamp)))::BIGINT AS duplicate_records,
+       count(*) FILTER (WHERE close IS NULL OR close <= 0)::BIGINT AS invalid_close_records,
+       count(*) FILTER (WHERE currency_pair IS NULL
+                        OR NOT regexp_full_match(currency_pair, '[A-Z]{{3}}/[A-Z]{{3}}'))::BIGINT
+           AS invalid_currency_pair_records,
+       count(*) FILTER (WHERE source_kind = 'ohlc' AND (open IS NULL OR high IS NULL OR low IS NULL
+                        OR low > least(open, close) OR high < greatest(open, close)))::BIGINT
+           AS invalid_ohlc_records,
+       max(timestamp) AS latest_record_timestamp,
+       (epoch_us(TIMESTAMPTZ '{as_of}') - epoch_us(max(timestamp))) // 1000000 AS freshness_lag_seconds
+FROM {table}
+GROUP BY data_source, source_kind
+"""
+
+
+DATA_QUALITY_SQL = quality_metrics_sql("stored_rates")
+
+FRESHNESS_BREACHES_SQL = """
+SELECT data_source, currency_pair, max(timestamp) AS latest_timestamp,
+       (epoch_us(TIMESTAMPTZ '2026-09-01 00:00:00+00') - epoch_us(max(timestamp))) // 1000000 AS lag_seconds
+FROM stored_rates
+GROUP BY data_source, currency_pair
+HAVING (epoch_us(TIMESTAMPTZ '2026-09-01 00:00:00+00') - epoch_us(max(timestamp))) > 2592000000000
+"""
