@@ -45,7 +45,7 @@ def _pair_level(a: Column) -> Column:
                                   F.coalesce(F.try_element_at(a, 2 * j + 2), F.element_at(a, 2 * j + 1))), 256))
 
 
-def merkle_roots(rates: DataFrame) -> DataFrame:
+def merkle_roots(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """Per reference-rate series: ``leaf_count`` and ``merkle_root``."""
     leaves = leaf_hashes(rates).select(*SERIES, "timestamp", "leaf_hash")
     largest = series.largest_series(leaves, SERIES)
@@ -53,7 +53,7 @@ def merkle_roots(rates: DataFrame) -> DataFrame:
         return leaves.select(*SERIES, F.lit(0).cast("bigint").alias("leaf_count"),
                              F.col("leaf_hash").alias("merkle_root")).limit(0)
     counts = maybe_broadcast(leaves.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("leaf_count")))
-    nodes = series.ordinal(leaves, SERIES, ["timestamp", "leaf_hash"], largest=largest)
+    nodes = series.ordinal(leaves, SERIES, ["timestamp", "leaf_hash"], chunk_rows=chunk_rows, largest=largest)
     nodes = nodes.select(*SERIES, F.col("_rn").alias("idx"), F.col("leaf_hash").alias("h"))
     nodes = nodes.join(counts, SERIES, "inner")
     depth = math.ceil(math.log2(largest)) if largest > 1 else 0

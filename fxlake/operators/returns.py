@@ -77,58 +77,58 @@ def intraday_spread(df: DataFrame) -> DataFrame:
         F.when(F.col("source_kind") == "ohlc", F.try_divide(F.col("high") - F.col("low"), F.col("low"))))
 
 
-def _framed(df: DataFrame, halo: int, build) -> DataFrame:
-    laid, lay = series.layout(df, halo)
+def _framed(df: DataFrame, halo: int, build, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+    laid, lay = series.layout(df, halo, chunk_rows=chunk_rows)
     return series.finish(build(laid, lay), lay)
 
 
-def daily_returns(rates: DataFrame) -> DataFrame:
+def daily_returns(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """All columns plus ``daily_return``."""
-    return _framed(rates, 1, add_daily_return)
+    return _framed(rates, 1, add_daily_return, chunk_rows)
 
 
-def weekly_returns(rates: DataFrame) -> DataFrame:
+def weekly_returns(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     return _framed(rates.select(*SERIES, "timestamp", "close"), 0,
-                   lambda d, l: add_period_returns(d, l, monthly=False))
+                   lambda d, l: add_period_returns(d, l, monthly=False), chunk_rows)
 
 
-def monthly_returns(rates: DataFrame) -> DataFrame:
+def monthly_returns(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     return _framed(rates.select(*SERIES, "timestamp", "close"), 0,
-                   lambda d, l: add_period_returns(d, l, weekly=False))
+                   lambda d, l: add_period_returns(d, l, weekly=False), chunk_rows)
 
 
-def log_returns(rates: DataFrame) -> DataFrame:
-    return _framed(rates.select(*SERIES, "timestamp", "close"), 1, add_log_return)
+def log_returns(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+    return _framed(rates.select(*SERIES, "timestamp", "close"), 1, add_log_return, chunk_rows)
 
 
-def rolling_volatility(rates: DataFrame) -> DataFrame:
+def rolling_volatility(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     def build(d, l):
         return add_rolling_volatility(add_daily_return(d, l), l)
-    out = _framed(rates.select(*SERIES, "timestamp", "close"), VOL_ROWS, build)
+    out = _framed(rates.select(*SERIES, "timestamp", "close"), VOL_ROWS, build, chunk_rows)
     return out.select(*SERIES, "timestamp", "daily_return", "rolling_30_observation_volatility")
 
 
-def moving_averages(rates: DataFrame, sizes=MA_SIZES) -> DataFrame:
+def moving_averages(rates: DataFrame, sizes=MA_SIZES, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     out = _framed(rates.select(*SERIES, "timestamp", "close"), max(sizes) - 1,
-                  lambda d, l: add_moving_averages(d, l, sizes))
+                  lambda d, l: add_moving_averages(d, l, sizes), chunk_rows)
     return out
 
 
-def currency_performance(rates: DataFrame) -> DataFrame:
+def currency_performance(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """Mart: daily, week-to-date and month-to-date returns per observation."""
     def build(d, l):
         return add_period_returns(add_daily_return(d, l), l)
-    out = _framed(rates.select(*SERIES, "timestamp", "close"), 1, build)
+    out = _framed(rates.select(*SERIES, "timestamp", "close"), 1, build, chunk_rows)
     return out.select(*SERIES, "timestamp", "close", "daily_return", "weekly_return", "monthly_return")
 
 
-def volatility_trends(rates: DataFrame) -> DataFrame:
+def volatility_trends(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """Mart: spread, 30-row volatility and 7/30/90-row moving averages per observation."""
     def build(d, l):
         d = add_rolling_volatility(add_daily_return(d, l), l)
         return add_moving_averages(d, l)
     base = intraday_spread(rates.select(*SERIES, "timestamp", "source_kind", "close", "high", "low"))
-    out = _framed(base.drop("high", "low"), MART_HALO, build)
+    out = _framed(base.drop("high", "low"), MART_HALO, build, chunk_rows)
     return out.select(*SERIES, "timestamp", "source_kind", "close", "intraday_spread_pct",
                       "rolling_30_observation_volatility", "ma_7", "ma_30", "ma_90",
                       "rolling_sample_count")

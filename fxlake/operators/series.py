@@ -134,10 +134,13 @@ def period_first(laid: DataFrame, lay: Layout, value: str, period: Column, name:
     visible_start = F.floor(F.col("_last_rn") / lay.chunk_rows) * lay.chunk_rows - lay.halo
     carry = maybe_broadcast(firsts.where(F.col("_first_rn") < visible_start)
                             .select(*lay.keys, tmp, "_carry"))
+    local_col = f"_local_{name}"
+    laid = laid.withColumn(local_col, local)
     out = laid.alias("l").join(carry.alias("c"),
                                _null_safe_on(laid.alias("l"), carry.alias("c"), [*lay.keys, tmp]),
                                "left")
-    return out.select("l.*", F.coalesce(F.col("c._carry"), local).alias(name)).drop(tmp)
+    return (out.select("l.*", F.coalesce(F.col("c._carry"), F.col(f"l.{local_col}")).alias(name))
+            .drop(tmp, local_col))
 
 
 def finish(laid: DataFrame, lay: Layout) -> DataFrame:
