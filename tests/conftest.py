@@ -98,3 +98,8 @@ def assert_same(spark_df, con, sql: str, key, tol: float = 1e-9):
     for g, w in zip(got, want):
         for c, a, b in zip(cols, g, w):
             assert _close(a, b, tol), f"column {c}: {a!r} != {b!r} in row {g}"
+
+
+def same_rows(a, b) -> bool:
+    """Two collected results hold the same rows, in any order (NULLs allowed)."""
+    return sorted(map(repr, a)) == sorted(map(repr, b))
