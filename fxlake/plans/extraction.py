@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.config import fresh_dir
 from fxlake.operators import failover as fo
+from fxlake.plans.tables import write_once
 from fxlake.sources import providers
 from fxlake.sources.tables import Tables
 
@@ -15,14 +17,21 @@ HEALTH_COOLDOWN_SECONDS = 3600
 
 
 class Extraction:
-    """Shared frames of one extraction: parsed attempts, eligibility and considered attempts."""
+    """Shared frames of one extraction: parsed attempts, eligibility and considered attempts.
 
-    def __init__(self, spark, tables_dir, max_attempts: int = fo.MAX_ATTEMPTS, attempts=None):
+    Attempts are parsed once and written (without their bodies) below
+    ``work_dir``, or a fresh folder of the shared root; every later frame reads
+    that table instead of parsing the bodies again.
+    """
+
+    def __init__(self, spark, tables_dir, max_attempts: int = fo.MAX_ATTEMPTS, attempts=None,
+                 work_dir: str | None = None):
         t = Tables(spark, tables_dir)
         self.requests = t.fetch_requests
         self.registry = t.provider_registry
         self.attempts = t.fetch_attempts if attempts is None else attempts
-        self.parsed = providers.parsed_attempts(self.attempts)
+        parsed = providers.parsed_attempts(self.attempts).drop("body", "_rows")
+        self.parsed = write_once(parsed, work_dir or fresh_dir(spark, "parsed_attempts"))
         self.eligible = fo.eligible_providers(self.requests, self.registry)
         decision = self.parsed.select("attempt_id", "request_id", "data_source", "attempt", "fetched_at",
                                       "outcome")
@@ -133,7 +142,7 @@ def latency_quantiles_approx(spark, tables_dir, accuracy: int = 10_000) -> DataF
 
 def provider_daily_success(spark, tables_dir) -> DataFrame:
     """Per provider and UTC day: calls, transport failures, usable responses and mean latency."""
-    parsed = providers.parsed_attempts(_attempts(spark, tables_dir))
+    parsed = providers.parsed_attempts(_attempts(spark, tables_dir)).drop("_rows", "_kept")
     agg = parsed.groupBy("data_source", F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("error").isNotNull()).alias("transport_failures"),

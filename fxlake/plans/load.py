@@ -39,9 +39,10 @@ class LoadResult:
 
 
 def winner_rows(spark: SparkSession, tables_dir: str, watermarks: DataFrame,
-                lookback_seconds: int | None, attempts: DataFrame | None = None) -> DataFrame:
+                lookback_seconds: int | None, attempts: DataFrame | None = None,
+                work_dir: str | None = None) -> DataFrame:
     """Rows of failover winners after the since rule and, if given, the cursor lookback."""
-    ex = Extraction(spark, tables_dir, attempts=attempts)
+    ex = Extraction(spark, tables_dir, attempts=attempts, work_dir=work_dir)
     rows = ex.winning_rows()
     if lookback_seconds is not None:
         rows = inc.bound_by_cursor(rows, watermarks, lookback_seconds)
@@ -80,7 +81,7 @@ def run_cycle(spark: SparkSession, tables_dir: str, out_dir: str, *, as_of, run_
     watermarks = watermarks if watermarks is not None else read_table(spark, tables_dir, "ingestion_watermarks")
     result = LoadResult(f"{out_dir}/rates", f"{out_dir}/watermarks", quarantine_dir or f"{out_dir}/quarantine",
                         f"{out_dir}/changes")
-    rows = winner_rows(spark, tables_dir, watermarks, lookback_seconds, attempts)
+    rows = winner_rows(spark, tables_dir, watermarks, lookback_seconds, attempts, f"{out_dir}/parsed_attempts")
     staged = write_once(rows, f"{out_dir}/staged_rows")
     append_quarantine(spark, rejects(staged, as_of), result.quarantine, f"{out_dir}/quarantine_staged")
     new_rows = write_once(incoming(staged), f"{out_dir}/incoming")

@@ -34,11 +34,19 @@ def cursor_consistency(spark, tables_dir) -> DataFrame:
 
 
 def upsert_rates(spark, tables_dir, as_of=AS_OF, out_dir=None) -> DataFrame:
-    """Merge the cleaned landing log into stored rates; written to a new location with ``action``."""
+    """Merge the cleaned landing log into stored rates; written to a new location with ``action``.
+
+    The incoming rows are written first, so the size check that picks the
+    join and the merge itself read them instead of recomputing them.
+    """
+    from fxlake.plans.tables import write_once
     t = Tables(spark, tables_dir)
-    incoming = inc.with_content_hash(landing_ops.clean_landing_rates(t.rate_landing))
+    out = output_dir(spark, "upsert_rates", out_dir)
+    incoming = inc.with_content_hash(landing_ops.clean_landing_rates(t.rate_landing)).select(
+        *inc.KEY, *inc.VALUES)
+    incoming = write_once(incoming, f"{out}/incoming")
     merged = inc.upsert(t.stored_rates, incoming, as_of)
-    return write_table(merged, output_dir(spark, "upsert_rates", out_dir), ["data_source"])
+    return write_table(merged, f"{out}/merged", ["data_source"])
 
 
 def advance_watermarks(spark, tables_dir, run_id="load-1", as_of=AS_OF, out_dir=None) -> DataFrame:
