@@ -8,8 +8,11 @@ REFERENCE_TAG = "ECB_REFERENCE_RATE"  # last field of every Merkle leaf text
 
 
 def fixed10(x: Column) -> Column:
-    """A number in plain notation with exactly ten decimals, ties away from zero."""
-    return F.format_string("%.10f", x)
+    """A number in plain notation with exactly ten decimals, ties away from zero; NULL stays NULL.
+
+    (``format_string`` alone would write a NULL as the text ``null``.)
+    """
+    return F.when(x.isNotNull(), F.format_string("%.10f", x))
 
 
 def content_hash(kind: Column, open_: Column, high: Column, low: Column, close: Column,

@@ -41,3 +41,29 @@ def recent_series_report(spark, tables_dir, as_of=AS_OF, days=RECENT_DAYS) -> Da
     out = series.finish(laid, lay).join(maybe_broadcast(checks), "currency_pair", "left")
     return out.select("currency_pair", "timestamp", "close", "is_fallback", "ma_7", "keys_unique",
                       "rates_positive", "pair_well_formed")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+WITH_FALLBACK_SQL = """
+WITH live AS (SELECT currency_pair, timestamp, close, false AS is_fallback FROM stored_rates
+              WHERE data_source = 'ecb_via_frankfurter' AND close > 0
+                AND timestamp >= TIMESTAMPTZ '2026-05-04 00:00:00+00')
+SELECT * FROM live
+UNION ALL
+SELECT currency_pair, timestamp, close, true FROM fallback_rates
+WHERE currency_pair NOT IN (SELECT currency_pair FROM live)
+"""
+
+RECENT_SERIES_REPORT_SQL = f"""
+WITH f AS ({WITH_FALLBACK_SQL}),
+c AS (SELECT currency_pair, count(DISTINCT timestamp) = count(*) AS keys_unique,
+             bool_and(coalesce(close > 0, false)) AS rates_positive,
+             coalesce(regexp_full_match(currency_pair, '[A-Z]{{3}}/[A-Z]{{3}}'), false) AS pair_well_formed
+      FROM f GROUP BY currency_pair)
+SELECT f.currency_pair, f.timestamp, f.close, f.is_fallback,
+       avg(f.close) OVER (PARTITION BY f.currency_pair ORDER BY f.timestamp ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+           AS ma_7,
+       c.keys_unique, c.rates_positive, c.pair_well_formed
+FROM f JOIN c USING (currency_pair)
+"""

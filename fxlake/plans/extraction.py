@@ -150,3 +150,32 @@ def provider_daily_success(spark, tables_dir) -> DataFrame:
         F.avg("latency_ms").alias("mean_latency_ms"))
     return agg.select("data_source", "day", "attempts", "transport_failures", "usable",
                       (F.col("usable") / F.col("attempts")).alias("usable_share"), "mean_latency_ms")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ELIGIBLE_PROVIDERS_SQL = """
+SELECT r.request_id, p.data_source, p.priority,
+       CASE WHEN p.data_source IS NULL THEN 'No provider satisfies the requested capabilities' END AS error
+FROM fetch_requests r LEFT JOIN provider_registry p ON (NOT r.require_ohlc OR p.supports_ohlc)
+"""
+
+PROVIDER_HEALTH_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts
+           WHERE fetched_at <= TIMESTAMPTZ '2026-08-25 06:30:00+00'),
+s AS (SELECT data_source, max(fetched_at) FILTER (WHERE error IS NULL) AS last_success_at,
+             max(fetched_at) FILTER (WHERE error IS NOT NULL) AS last_failure_at
+      FROM a GROUP BY data_source),
+f AS (SELECT a.data_source, count(*) FILTER (WHERE a.error IS NOT NULL
+             AND (s.last_success_at IS NULL OR a.fetched_at > s.last_success_at)) AS n
+      FROM a JOIN s USING (data_source) GROUP BY a.data_source)
+SELECT p.data_source, s.last_success_at, coalesce(f.n, 0)::BIGINT AS failures_since_success, s.last_failure_at,
+       coalesce(f.n, 0) >= 3 AND coalesce(epoch_us(TIMESTAMPTZ '2026-08-25 06:30:00+00')
+                                          - epoch_us(s.last_failure_at) <= 3600000000, false) AS is_down
+FROM provider_registry p LEFT JOIN s USING (data_source) LEFT JOIN f USING (data_source)
+"""
+
+LATENCY_COUNTS_SQL = """
+SELECT data_source, count(*)::BIGINT AS attempts
+FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts) GROUP BY data_source
+"""

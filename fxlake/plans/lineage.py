@@ -42,3 +42,26 @@ def log_return_stats(spark, tables_dir) -> DataFrame:
 def scenario_bands(spark, tables_dir, paths=10_000, horizon=30, seed=0) -> DataFrame:
     stats = risk.log_return_stats(stage_rates(spark, tables_dir))
     return risk.scenario_bands(stats, paths, horizon, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LEAF_HASHES_SQL = """
+WITH l AS (
+  SELECT data_source, currency_pair, timestamp,
+         strftime(timezone('UTC', timestamp), '%Y-%m-%d') || '|' || split_part(currency_pair, '/', 1) || '|'
+           || split_part(currency_pair, '/', 2) || '|' || printf('%.10f', close) || '|ECB_REFERENCE_RATE'
+           AS leaf_text
+  FROM stored_rates WHERE source_kind = 'reference_rate')
+SELECT *, sha256(leaf_text) AS leaf_hash FROM l
+"""
+
+LOG_RETURN_STATS_SQL = """
+WITH p AS (SELECT *, lag(close) OVER (PARTITION BY data_source, currency_pair ORDER BY timestamp) AS prev
+           FROM stored_rates),
+l AS (SELECT *, CASE WHEN close > 0 AND prev > 0 THEN ln(close / prev) END AS log_return FROM p)
+SELECT data_source, currency_pair, count(*)::BIGINT AS observations, avg(log_return) AS mu,
+       stddev_samp(log_return) AS sigma, arg_max(close, timestamp) AS latest_close,
+       max(timestamp) AS latest_timestamp
+FROM l GROUP BY data_source, currency_pair HAVING count(*) >= 5
+"""

@@ -150,3 +150,86 @@ def daily_batch_run(spark, tables_dir, as_of=AS_OF, run_id="daily-1",
             F.lit(name).alias("output"), F.lit(locations.get(name, f"{out}/{name}")).alias("location"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what these jobs return; the tests compare each job with it.
+
+_HASH_TEXT = """concat_ws('|', coalesce(source_kind, '\\N'),
+    coalesce(printf('%.10f', open), '\\N'), coalesce(printf('%.10f', high), '\\N'),
+    coalesce(printf('%.10f', low), '\\N'), coalesce(printf('%.10f', close), '\\N'),
+    coalesce(printf('%.10f', volume), '\\N'))"""
+
+CONTENT_HASH_SQL = f"""
+SELECT data_source, currency_pair, timestamp, sha256({_HASH_TEXT}) AS computed_hash,
+       CASE WHEN provider_payload_hash IS NOT NULL THEN provider_payload_hash = sha256({_HASH_TEXT}) END
+           AS matches
+FROM stored_rates
+"""
+
+PLAN_EXTRACTION_SQL = """
+WITH s AS (SELECT data_source, currency_pair FROM stored_rates
+           UNION SELECT data_source, currency_pair FROM ingestion_watermarks),
+w AS (SELECT data_source, currency_pair, max(watermark) AS watermark FROM ingestion_watermarks GROUP BY ALL)
+SELECT s.data_source, s.currency_pair, w.watermark, w.watermark - INTERVAL '259200 seconds' AS since
+FROM s LEFT JOIN w USING (data_source, currency_pair)
+"""
+
+CURSOR_CONSISTENCY_SQL = """
+WITH n AS (SELECT data_source, currency_pair, max(timestamp) AS newest_stored FROM stored_rates GROUP BY ALL),
+w AS (SELECT data_source, currency_pair, max(watermark) AS watermark FROM ingestion_watermarks GROUP BY ALL)
+SELECT coalesce(n.data_source, w.data_source) AS data_source,
+       coalesce(n.currency_pair, w.currency_pair) AS currency_pair, w.watermark, n.newest_stored,
+       CASE WHEN w.watermark IS NULL THEN 'no_cursor' WHEN n.newest_stored IS NULL THEN 'no_rows'
+            WHEN w.watermark < n.newest_stored THEN 'behind' WHEN w.watermark > n.newest_stored THEN 'ahead'
+            ELSE 'ok' END AS status
+FROM n FULL OUTER JOIN w ON n.data_source = w.data_source AND n.currency_pair = w.currency_pair
+"""
+
+
+def _clean_landing_sql() -> str:
+    from fxlake.plans.landing import CLEAN_LANDING_RATES_SQL
+    return CLEAN_LANDING_RATES_SQL
+
+
+ADVANCE_WATERMARKS_SQL = f"""
+WITH p AS (SELECT data_source, currency_pair, max(timestamp) AS newest FROM ({_clean_landing_sql()}) GROUP BY ALL),
+j AS (SELECT coalesce(w.data_source, p.data_source) AS data_source,
+             coalesce(w.currency_pair, p.currency_pair) AS currency_pair,
+             w.watermark, w.last_successful_run_id, w.updated_at, p.newest,
+             p.newest IS NOT NULL AND (w.watermark IS NULL OR p.newest > w.watermark) AS moves
+      FROM ingestion_watermarks w FULL OUTER JOIN p
+        ON w.data_source = p.data_source AND w.currency_pair = p.currency_pair)
+SELECT data_source, currency_pair,
+       CASE WHEN moves THEN newest ELSE watermark END AS watermark,
+       CASE WHEN moves THEN 'load-1' ELSE last_successful_run_id END AS last_successful_run_id,
+       CASE WHEN moves THEN TIMESTAMPTZ '2026-09-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM j
+"""
+
+UPSERT_RATES_SQL = f"""
+WITH i AS (SELECT *, sha256({_HASH_TEXT}) AS h FROM ({_clean_landing_sql()})),
+j AS (SELECT s.*, i.data_source AS i_ds, i.currency_pair AS i_pair, i.timestamp AS i_ts,
+             i.source_kind AS i_kind, i.open AS i_open, i.high AS i_high, i.low AS i_low, i.close AS i_close,
+             i.volume AS i_volume, i.h AS i_h
+      FROM stored_rates s FULL OUTER JOIN i
+        ON s.data_source = i.data_source AND s.currency_pair = i.currency_pair AND s.timestamp = i.timestamp),
+a AS (SELECT *, CASE WHEN i_ds IS NULL THEN 'kept' WHEN data_source IS NULL THEN 'inserted'
+                     WHEN provider_payload_hash IS DISTINCT FROM i_h THEN 'updated' ELSE 'unchanged' END AS action
+      FROM j)
+SELECT coalesce(data_source, i_ds) AS data_source, coalesce(currency_pair, i_pair) AS currency_pair,
+       coalesce(timestamp, i_ts) AS timestamp,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_kind ELSE source_kind END AS source_kind,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_open ELSE open END AS open,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_high ELSE high END AS high,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_low ELSE low END AS low,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_close ELSE close END AS close,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_volume ELSE volume END AS volume,
+       CASE WHEN action IN ('inserted', 'updated') THEN i_h ELSE provider_payload_hash END
+           AS provider_payload_hash,
+       CASE WHEN action = 'inserted' THEN TIMESTAMPTZ '2026-09-01 00:00:00+00' ELSE ingested_at END AS ingested_at,
+       CASE WHEN action IN ('inserted', 'updated') THEN TIMESTAMPTZ '2026-09-01 00:00:00+00' ELSE updated_at END
+           AS updated_at,
+       action
+FROM a
+"""

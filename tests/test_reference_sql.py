@@ -40,6 +40,19 @@ CASES = [
     ("revised_observations", landing.revised_observations, landing.REVISED_OBSERVATIONS_SQL, K3),
     ("landing_currency_performance", landing.landing_currency_performance,
      landing.LANDING_CURRENCY_PERFORMANCE_SQL, K3),
+    ("content_hash", maintenance.content_hash, maintenance.CONTENT_HASH_SQL, K3),
+    ("plan_extraction", maintenance.plan_extraction, maintenance.PLAN_EXTRACTION_SQL, K2),
+    ("cursor_consistency", maintenance.cursor_consistency, maintenance.CURSOR_CONSISTENCY_SQL, K2),
+    ("advance_watermarks", maintenance.advance_watermarks, maintenance.ADVANCE_WATERMARKS_SQL, K2),
+    ("upsert_rates", maintenance.upsert_rates, maintenance.UPSERT_RATES_SQL, K3),
+    ("leaf_hashes", lineage.leaf_hashes, lineage.LEAF_HASHES_SQL, K3),
+    ("log_return_stats", lineage.log_return_stats, lineage.LOG_RETURN_STATS_SQL, K2),
+    ("with_fallback", dashboard.with_fallback, dashboard.WITH_FALLBACK_SQL, ["currency_pair", "timestamp"]),
+    ("recent_series_report", dashboard.recent_series_report, dashboard.RECENT_SERIES_REPORT_SQL,
+     ["currency_pair", "timestamp"]),
+    ("eligible_providers", extraction.eligible_providers, extraction.ELIGIBLE_PROVIDERS_SQL,
+     ["request_id", "data_source"]),
+    ("provider_health", extraction.provider_health, extraction.PROVIDER_HEALTH_SQL, ["data_source"]),
 ]
 
 
