@@ -69,3 +69,14 @@ def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     shuffle join.
     """
     return F.broadcast(df) if small_enough(df, limit) else df
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared root and return the written table.
+
+    Cuts lineage: every later branch reads the same rows, and a lost executor
+    re-reads them instead of recomputing a nondeterministic plan.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fxlake.config import maybe_broadcast
+from fxlake.config import materialize, maybe_broadcast
 
 CHUNK_ROWS = 1_000_000
 SERIES_KEY = ("data_source", "currency_pair")
@@ -77,8 +77,8 @@ def with_ordinal(df: DataFrame, keys, order) -> DataFrame:
     those numbers into series ordinals.
     """
     keys, order = list(keys), list(order)
-    sorted_ = df.orderBy(*[F.col(k) for k in keys], *order).withColumn(
-        "_mid", F.monotonically_increasing_id())
+    sorted_ = materialize(df.orderBy(*[F.col(k) for k in keys], *order).withColumn(
+        "_mid", F.monotonically_increasing_id()), "series-sorted")
     sorted_ = (sorted_.withColumn("_pid", F.shiftright("_mid", 33))
                .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     segments = sorted_.groupBy(*keys, "_pid").agg(
@@ -89,9 +89,12 @@ def with_ordinal(df: DataFrame, keys, order) -> DataFrame:
     joined = sorted_.alias("r").join(
         segments.alias("s"),
         _null_safe_on(sorted_.alias("r"), segments.alias("s"), [*keys, "_pid"]), "inner")
-    return joined.select(
+    ranked = joined.select(
         "r.*", (F.col("s._offset") + F.col("r._pos") - F.col("s._first_pos")).alias(_RN)
     ).drop("_mid", "_pid", "_pos")
+    # The ids depend on how the sorted rows fall into partitions; writing the
+    # numbered rows once makes every later branch see the same numbers.
+    return materialize(ranked, "series-ordinal")
 
 
 def layout(df: DataFrame, halo: int, keys=SERIES_KEY, order=("timestamp",),
@@ -118,29 +121,34 @@ def layout(df: DataFrame, halo: int, keys=SERIES_KEY, order=("timestamp",),
 
 
 def period_first(laid: DataFrame, lay: Layout, value: str, period: Column, name: str) -> DataFrame:
-    """Add ``name``: ``value`` on the first row (in series order) of the row's period."""
-    tmp = f"_period_{name}"
-    laid = laid.withColumn(tmp, period)
-    local = F.first(value).over(lay.window(tmp).rowsBetween(Window.unboundedPreceding, 0))
+    """Add ``name``: ``value`` on the first row (in series order) of the row's period.
+
+    The anchor is the last period start at or before the row, over the same
+    window as every other series frame, so no extra sort is needed.  In the
+    chunked layout a period whose first row lies before the visible part of a
+    chunk takes its anchor from a small per-period aggregate instead.
+    """
+    p, start, local_col = f"_period_{name}", f"_start_{name}", f"_local_{name}"
+    w = lay.window()
+    laid = laid.withColumn(p, period).withColumn(start, F.lag(p, 1).over(w))
+    laid = laid.withColumn(start, F.col(start).isNull() | (F.col(start) != F.col(p)))
+    marked = F.when(F.col(start), F.struct(F.col(value).alias("v")))
+    local = F.last(marked, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))["v"]
+    laid = laid.withColumn(local_col, local)
     if not lay.chunked:
-        return laid.withColumn(name, local).drop(tmp)
-    # Periods whose first row lies before the visible part of a later chunk
-    # need their anchor from the period aggregate; there is at most one such
-    # period per chunk boundary, so the carry table stays small.
+        return laid.withColumn(name, F.col(local_col)).drop(p, start, local_col)
+    # At most one period per chunk boundary starts before the chunk's visible
+    # rows, so the carry table stays small.
     own = laid.where(~F.col(_HALO))
-    firsts = own.groupBy(*lay.keys, tmp).agg(
+    firsts = own.groupBy(*lay.keys, p).agg(
         F.min_by(value, _RN).alias("_carry"), F.min(_RN).alias("_first_rn"),
         F.max(_RN).alias("_last_rn"))
     visible_start = F.floor(F.col("_last_rn") / lay.chunk_rows) * lay.chunk_rows - lay.halo
-    carry = maybe_broadcast(firsts.where(F.col("_first_rn") < visible_start)
-                            .select(*lay.keys, tmp, "_carry"))
-    local_col = f"_local_{name}"
-    laid = laid.withColumn(local_col, local)
+    carry = maybe_broadcast(firsts.where(F.col("_first_rn") < visible_start).select(*lay.keys, p, "_carry"))
     out = laid.alias("l").join(carry.alias("c"),
-                               _null_safe_on(laid.alias("l"), carry.alias("c"), [*lay.keys, tmp]),
-                               "left")
+                               _null_safe_on(laid.alias("l"), carry.alias("c"), [*lay.keys, p]), "left")
     return (out.select("l.*", F.coalesce(F.col("c._carry"), F.col(f"l.{local_col}")).alias(name))
-            .drop(tmp, local_col))
+            .drop(p, start, local_col))
 
 
 def finish(laid: DataFrame, lay: Layout) -> DataFrame:
