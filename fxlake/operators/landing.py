@@ -74,8 +74,12 @@ def newest_per_key(rows: DataFrame, columns, tie: str = "landing_id") -> DataFra
 
 
 def clean_landing_rates(landing: DataFrame) -> DataFrame:
-    """One current valid version per observation, pair normalised; invalid rows never win."""
-    rows = (validated(landing).where(F.col("failure_reason").isNull())
+    """One current valid version per observation, pair normalised; invalid rows never win.
+
+    Rows landed twice are identical, so the ``max_by`` choice needs no
+    de-duplication shuffle first.
+    """
+    rows = (validated_rows(landing).where(F.col("failure_reason").isNull())
             .withColumn("currency_pair", F.col("normalised_pair")))
     out = newest_per_key(rows, [*VALUES, "fetched_at", "landing_id", "run_id"])
     return out.select(*KEY, *VALUES, "fetched_at", "landing_id", "run_id")
@@ -83,8 +87,7 @@ def clean_landing_rates(landing: DataFrame) -> DataFrame:
 
 def latest_versions(landing: DataFrame) -> DataFrame:
     """The last arrival per idempotency key, valid or not; NULL pair or time left out."""
-    rows = (distinct_landings(landing)
-            .withColumn("currency_pair", normalize_pair(F.col("currency_pair")))
+    rows = (landing.withColumn("currency_pair", normalize_pair(F.col("currency_pair")))
             .where(F.col("currency_pair").isNotNull() & F.col("timestamp").isNotNull()))
     out = newest_per_key(rows, [*VALUES, "fetched_at", "landing_id"])
     return out.select(*KEY, *VALUES, "fetched_at", "landing_id")
@@ -101,8 +104,8 @@ def late_arrivals(landing: DataFrame, lookback_seconds: int) -> DataFrame:
 
 
 def revised_observations(landing: DataFrame) -> DataFrame:
-    """Valid observations landed with two or more distinct closes."""
-    rows = (validated(landing).where(F.col("failure_reason").isNull())
+    """Valid observations landed with two or more distinct closes (copies change no count)."""
+    rows = (validated_rows(landing).where(F.col("failure_reason").isNull())
             .withColumn("currency_pair", F.col("normalised_pair")))
     agg = rows.groupBy(*KEY).agg(
         F.count_distinct("close").alias("versions"),
