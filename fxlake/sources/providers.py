@@ -195,7 +195,6 @@ def parsed_attempts(attempts: DataFrame, dedup: bool = True) -> DataFrame:
                      .cast("bigint"))
     outcome = (F.when(F.col("error").isNotNull(), F.col("error"))
                .when(~usable_body, "invalid_json")
-               .when(~ds.isin(*SOURCES), "unknown_source")
                .when(F.col("_shape").isNotNull(), F.col("_shape"))
                .when(F.col("row_count") == 0, "empty_response")
                .when(F.col("valid_row_count") == 0, "no_valid_rows"))
