@@ -125,3 +125,24 @@ def series_checks(landing: DataFrame) -> DataFrame:
         (F.col("_distinct_ts") == F.col("row_count")).alias("keys_unique"),
         "rates_positive", "pairs_well_formed",
         (F.col("_present_ts") == F.col("row_count")).alias("timestamps_present"))
+
+
+def cross_source_divergence(rates: DataFrame, min_sources: int = 2) -> DataFrame:
+    """Per pair and UTC day: each source's last close against the median of all sources' closes.
+
+    Each source's day is first reduced to its last close (a partial aggregate),
+    so a ``(pair, day)`` group holds at most one row per provider and its
+    window is bounded however hot the pair is.  Days quoted by fewer than
+    ``min_sources`` sources are left out.
+    """
+    from pyspark.sql import Window
+    daily = rates.where(F.col("close").isNotNull()).groupBy(
+        "data_source", "currency_pair", F.to_date("timestamp").alias("day")).agg(
+        F.max_by("close", "timestamp").alias("close"))
+    w = Window.partitionBy("currency_pair", "day")
+    out = (daily.withColumn("sources", F.count(F.lit(1)).over(w))
+           .withColumn("median_close", F.median("close").over(w))
+           .where(F.col("sources") >= min_sources))
+    return out.select("data_source", "currency_pair", "day", "close", "median_close",
+                      (F.try_divide(F.col("close"), F.col("median_close")) - F.lit(1.0)).alias("deviation"),
+                      "sources")

@@ -82,6 +82,11 @@ def recent_series(spark, tables_dir, as_of=AS_OF, days=RECENT_DAYS, pairs=None)
     return returns.recent_series(stage_rates(spark, tables_dir), as_of, days, pairs)
 
 
+def cross_source_divergence(spark, tables_dir, min_sources: int = 2) -> DataFrame:
+    """How far each source's daily close sits from the median of all sources quoting the pair."""
+    return quality.cross_source_divergence(stage_rates(spark, tables_dir), min_sources)
+
+
 def freshness_breaches(spark, tables_dir, as_of=AS_OF,
                        allowed_lag_seconds=FRESHNESS_SLA_SECONDS) -> DataFrame:
     return quality.freshness_breaches(stage_rates(spark, tables_dir), as_of, allowed_lag_seconds)
@@ -215,3 +220,14 @@ FROM stored_rates
 GROUP BY data_source, currency_pair
 HAVING (epoch_us(TIMESTAMPTZ '2026-09-01 00:00:00+00') - epoch_us(max(timestamp))) > 2592000000000
 """
+
+CROSS_SOURCE_DIVERGENCE_SQL = """
+WITH d AS (SELECT data_source, currency_pair, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+                  arg_max(close, timestamp) AS close
+           FROM stored_rates WHERE close IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, count(*) OVER (PARTITION BY currency_pair, day) AS sources,
+             median(close) OVER (PARTITION BY currency_pair, day) AS median_close FROM d)
+SELECT data_source, currency_pair, day, close, median_close, close / NULLIF(median_close, 0) - 1 AS deviation,
+       sources::BIGINT AS sources
+FROM m WHERE sources >= 2
+"""

@@ -53,6 +53,8 @@ CASES = [
     ("eligible_providers", extraction.eligible_providers, extraction.ELIGIBLE_PROVIDERS_SQL,
      ["request_id", "data_source"]),
     ("provider_health", extraction.provider_health, extraction.PROVIDER_HEALTH_SQL, ["data_source"]),
+    ("cross_source_divergence", marts.cross_source_divergence, marts.CROSS_SOURCE_DIVERGENCE_SQL,
+     ["data_source", "currency_pair", "day"]),
 ]
 
 

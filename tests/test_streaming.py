@@ -7,6 +7,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fxlake.plans import extraction, landing, load
@@ -29,8 +30,8 @@ def _split_copy(spark, src, stream_table, order_col, parts, upto=None):
 
 def add_parts(spark, src, dst, stream_table, order_col, parts, which):
     rows = read_table(spark, src, stream_table)
-    ranked = rows.withColumn("_b", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col, rows.columns[0])))
+    # A single-partition window is fine here: the test splits a small table into files.
+    ranked = rows.withColumn("_b", F.ntile(parts).over(Window.orderBy(order_col, rows.columns[0])))
     for i in which:
         part = ranked.where(F.col("_b") == i + 1).drop("_b")
         part.coalesce(1).write.mode("overwrite").parquet(f"{dst}/{stream_table}.parquet/part={i:03d}-tmp")
@@ -94,7 +95,7 @@ def test_landing_monitors_equal_batch(spark):
     assert same_rows(q.collect(), landing.quarantine_rows(spark, src).collect())
     latest = jobs.streaming_latest_rates(spark, stream_src, max_files_per_trigger=1)
     clean = landing.clean_landing_rates(spark, src)
-    w = __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("data_source", "currency_pair")
+    w = Window.partitionBy("data_source", "currency_pair")
     want = (clean.withColumn("_m", F.max("timestamp").over(w)).where(F.col("timestamp") == F.col("_m"))
             .select("data_source", "currency_pair", "timestamp", "close", "fetched_at", "landing_id"))
     assert same_rows(latest.collect(), want.collect())
