@@ -13,7 +13,7 @@ cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.config import maybe_broadcast, ts_lit
@@ -24,20 +24,44 @@ MAX_ATTEMPTS = 3
 PROVIDER_LIMIT = 10_000  # registry rows above which the registry is not broadcast
 
 
-def _offers(registry: DataFrame) -> DataFrame:
-    """Registry rows by the need they satisfy: every provider serves 'any', OHLC ones 'ohlc'."""
-    needs = F.when(F.col("supports_ohlc"), F.array(F.lit("any"), F.lit("ohlc"))).otherwise(F.array(F.lit("any")))
-    offers = registry.select(F.explode(needs).alias("_need"), "data_source", "priority")
-    return maybe_broadcast(offers, PROVIDER_LIMIT)
+# Capabilities a request may require, the registry flag that grants each, and its bit.
+CAPABILITIES = (("require_ohlc", "supports_ohlc", 1), ("require_volume", "supports_volume", 2),
+                ("require_historical", "supports_historical", 4))
+
+
+def _mask(df: DataFrame, pairs) -> Column:
+    """Bit mask of the boolean columns in ``pairs`` that are true (absent columns count as false)."""
+    bits = [F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(bit)).otherwise(F.lit(0))
+            for c, bit in pairs if c in df.columns]
+    out = F.lit(0)
+    for b in bits:
+        out = out.bitwiseOR(b)
+    return out
+
 
+def _offers(registry: DataFrame) -> DataFrame:
+    """Each provider once per subset of its capabilities, keyed by that subset's bit mask.
 
-def _need(require_ohlc):
-    return F.when(F.coalesce(require_ohlc, F.lit(False)), F.lit("ohlc")).otherwise(F.lit("any"))
+    A request then joins on the mask of what it requires: an equi-join on a
+    registry of at most eight rows per provider, not a cross join.
+    """
+    supported = _mask(registry, [(grant, bit) for _, grant, bit in CAPABILITIES])
+    every = F.sequence(F.lit(0), F.lit(sum(bit for _, _, bit in CAPABILITIES)))
+    offers = (registry.select("data_source", "priority", supported.alias("_has"), F.explode(every).alias("_need"))
+              .where((F.col("_need").bitwiseAND(F.bitwise_not(F.col("_has")))) == 0)
+              .select("_need", "data_source", "priority"))
+    return maybe_broadcast(offers, PROVIDER_LIMIT)
 
 
 def eligible_providers(requests: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per eligible ``(request_id, data_source)`` with priority; an error row otherwise."""
-    req = requests.select("request_id", _need(F.col("require_ohlc")).alias("_need"))
+    """One row per eligible ``(request_id, data_source)`` with priority; an error row otherwise.
+
+    A provider is eligible when it has every capability the request requires:
+    ``require_ohlc``, and ``require_volume`` / ``require_historical`` when the
+    requests carry those columns.
+    """
+    need = _mask(requests, [(req, bit) for req, _, bit in CAPABILITIES])
+    req = requests.select("request_id", need.alias("_need"))
     joined = req.join(_offers(registry), "_need", "left")
     return joined.select(
         "request_id", "data_source", "priority",

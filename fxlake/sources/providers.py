@@ -146,14 +146,16 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
-def parsed_attempts(attempts: DataFrame, dedup: bool = True) -> DataFrame:
+def parsed_attempts(attempts: DataFrame, dedup: bool = True, strict: bool = False) -> DataFrame:
     """Distinct attempts with their parse, classification and row counts.
 
     Adds ``currency_pair`` (from the request), ``_rows`` (every parsed row),
     ``_kept`` (rows passing the ``since`` rule, each with ``failure_reason``),
     ``outcome`` (NULL when usable, else why not), ``row_count`` and
     ``valid_row_count``.  ``dedup=False`` skips the de-duplication for callers
-    whose aggregate already ignores copies.
+    whose aggregate already ignores copies.  By default a response is usable
+    when one valid row remains (invalid rows go to quarantine); ``strict=True``
+    fails the whole response on its first invalid row instead.
     """
     body, ds, quote = F.col("body"), F.col("data_source"), F.col("quote")
     # Parse each body once, by its own source's schema, in its own column;
@@ -198,12 +200,15 @@ def parsed_attempts(attempts: DataFrame, dedup: bool = True) -> DataFrame:
                .when(F.col("_shape").isNotNull(), F.col("_shape"))
                .when(F.col("row_count") == 0, "empty_response")
                .when(F.col("valid_row_count") == 0, "no_valid_rows"))
+    if strict:
+        first_bad = F.filter("_kept", lambda r: r["failure_reason"].isNotNull())[0]["failure_reason"]
+        outcome = outcome.when(F.col("valid_row_count") < F.col("row_count"), F.concat(F.lit("invalid_row: "), first_bad))
     return a.withColumn("outcome", outcome)
 
 
-def classify_attempts(attempts: DataFrame) -> DataFrame:
+def classify_attempts(attempts: DataFrame, strict: bool = False) -> DataFrame:
     """Every distinct attempt's outcome (NULL when usable) and row counts."""
-    return parsed_attempts(attempts).select("attempt_id", "data_source", "outcome", "row_count",
+    return parsed_attempts(attempts, strict=strict).select("attempt_id", "data_source", "outcome", "row_count",
                                             "valid_row_count")
 
 

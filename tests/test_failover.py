@@ -88,3 +88,22 @@ def test_late_attempts_and_lower_priority_do_not_win(spark):
     res, _ = _run(spark, ["failing", "good"], True,
                   [("good", 1, "ohlc"), ("failing", 1, "error"), ("failing", 2, "ohlc"), ("good", 4, "ohlc")])
     assert (res["data_source"], res["attempt"]) == ("failing", 2)
+
+
+def test_volume_and_history_requirements(spark):
+    registry = spark.createDataFrame([
+        ("alpha_vantage", 1, True, False, True, "daily", True),
+        ("twelve_data", 2, True, True, True, "configurable", True),
+        ("exchange_rate_api", 3, False, False, False, "latest_reference_rate", True),
+        ("ecb_via_frankfurter", 4, False, False, True, "daily_reference_rate", False)], schemas.PROVIDER_REGISTRY)
+    requests = spark.createDataFrame(
+        [(1, False, False, False), (2, True, False, False), (3, False, True, False), (4, False, False, True),
+         (5, True, True, True)],
+        "request_id bigint, require_ohlc boolean, require_volume boolean, require_historical boolean")
+    got = {}
+    for r in fo.eligible_providers(requests, registry).collect():
+        got.setdefault(r["request_id"], []).append(r["data_source"])
+    assert sorted(got[1]) == sorted(["alpha_vantage", "twelve_data", "exchange_rate_api", "ecb_via_frankfurter"])
+    assert sorted(got[2]) == ["alpha_vantage", "twelve_data"]
+    assert got[3] == ["twelve_data"] and got[5] == ["twelve_data"]
+    assert sorted(got[4]) == ["alpha_vantage", "ecb_via_frankfurter", "twelve_data"]

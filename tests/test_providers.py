@@ -85,3 +85,11 @@ def test_reference_rates_never_carry_ohlc(spark):
     rows = providers.canonical_rates(_attempts(spark)).where("source_kind = 'reference_rate'").collect()
     assert rows and all(r["open"] is None and r["high"] is None and r["low"] is None and r["volume"] is None
                         for r in rows)
+
+
+def test_strict_mode_fails_a_response_with_an_invalid_row(spark):
+    lax = {r["attempt_id"]: r["outcome"] for r in providers.classify_attempts(_attempts(spark)).collect()}
+    strict = {r["attempt_id"]: r["outcome"] for r in providers.classify_attempts(_attempts(spark), strict=True).collect()}
+    # attempt 1 has one valid and one malformed row
+    assert lax[1] is None and strict[1] == "invalid_row: malformed_value"
+    assert strict[3] is None and strict[5] is None
