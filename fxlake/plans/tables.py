@@ -49,22 +49,17 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, key):
-    cond = None
-    for c in key:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, key, schema,
-               staging_dir: str | None = None) -> DataFrame:
+               staging_dir: str | None = None, partition_by=()) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``table_dir``.
 
     The rows are first written to a staging folder (cutting their lineage, so
     the append cannot see a half-written table); only keys not yet present are
-    appended, so replays add nothing.  Returns the staged rows: this run's
-    entries, new or already present.
+    appended, so replays add nothing.  Key columns are never NULL.  When the
+    table is partitioned and the key includes the partition columns, the
+    presence check reads only the partitions the new rows fall in (dynamic
+    partition pruning).  Returns the staged rows: this run's entries, new or
+    already present.
     """
     from fxlake.config import fresh_dir
     key = list(key)
@@ -73,9 +68,12 @@ def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, key, schema
     existing = read_or_empty(spark, table_dir, schema).select(*key)
     keys = staged.select(*key)
     probe = F.broadcast(keys) if small_enough(keys, BROADCAST_ROW_LIMIT) else keys
-    present = existing.join(probe, _null_safe(existing, probe, key), "left_semi")
-    new = staged.join(present, _null_safe(staged, present, key), "left_anti")
-    new.write.mode("append").parquet(table_dir)
+    present = existing.join(probe, key, "left_semi")
+    new = staged.join(present, key, "left_anti")
+    writer = new.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_dir)
     return staged
 
 

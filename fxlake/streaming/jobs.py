@@ -236,10 +236,14 @@ class StreamingLoad:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         here = self.cycle_dir(batch_id)
-        append_new(spark, batch, self.seen, ["attempt_id"], schemas.FETCH_ATTEMPTS, f"{here}/landed")
-        touched = spark.read.parquet(f"{here}/landed").select("request_id").distinct()
+        # Attempts seen so far, partitioned by run: a request belongs to one run,
+        # so both the replay check and the gathering of a touched request's
+        # attempts read only the runs of this batch.
+        append_new(spark, batch, self.seen, ["run_id", "attempt_id"], schemas.FETCH_ATTEMPTS, f"{here}/landed",
+                   partition_by=["run_id"])
+        touched = spark.read.parquet(f"{here}/landed").select("run_id", "request_id").distinct()
         so_far = spark.read.schema(schemas.FETCH_ATTEMPTS).parquet(self.seen).join(
-            maybe_broadcast(touched), "request_id", "left_semi")
+            maybe_broadcast(touched), ["run_id", "request_id"], "left_semi")
         stored, cursors = self.state_before(batch_id)
         res = load.run_cycle(spark, self.tables_dir, here, as_of=self.as_of, run_id=f"stream-{batch_id}",
                              lookback_seconds=self.lookback, stored=stored, watermarks=cursors,
