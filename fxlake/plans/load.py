@@ -35,7 +35,11 @@ class LoadResult:
     rates: str
     watermarks: str
     quarantine: str
-    changes: str
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Keys the cycle inserted or updated (the merged table keeps each key's ``action``)."""
+        merged = spark.read.parquet(self.rates)
+        return merged.where(F.col("action").isin("inserted", "updated")).select(*inc.KEY, "action")
 
 
 def winner_rows(spark: SparkSession, tables_dir: str, watermarks: DataFrame,
@@ -79,16 +83,14 @@ def run_cycle(spark: SparkSession, tables_dir: str, out_dir: str, *, as_of, run_
     """One load cycle writing below ``out_dir``; returns where the outputs are."""
     stored = stored if stored is not None else read_table(spark, tables_dir, "stored_rates")
     watermarks = watermarks if watermarks is not None else read_table(spark, tables_dir, "ingestion_watermarks")
-    result = LoadResult(f"{out_dir}/rates", f"{out_dir}/watermarks", quarantine_dir or f"{out_dir}/quarantine",
-                        f"{out_dir}/changes")
+    result = LoadResult(f"{out_dir}/rates", f"{out_dir}/watermarks", quarantine_dir or f"{out_dir}/quarantine")
+    # Winner rows derive from the parsed attempts, which are written once, so
+    # recomputing them for rejects and incoming rows is cheap and repeatable.
     rows = winner_rows(spark, tables_dir, watermarks, lookback_seconds, attempts, f"{out_dir}/parsed_attempts")
-    staged = write_once(rows, f"{out_dir}/staged_rows")
-    append_quarantine(spark, rejects(staged, as_of), result.quarantine, f"{out_dir}/quarantine_staged")
-    new_rows = write_once(incoming(staged), f"{out_dir}/incoming")
+    append_quarantine(spark, rejects(rows, as_of), result.quarantine, f"{out_dir}/quarantine_staged")
+    new_rows = write_once(incoming(rows), f"{out_dir}/incoming")
     merged = inc.upsert(stored, new_rows, as_of)
-    merged = write_once(merged, result.rates, STORED_PARTITIONS)
-    write_once(merged.where(F.col("action").isin("inserted", "updated")).select(*inc.KEY, "action"),
-               result.changes)
+    write_once(merged, result.rates, STORED_PARTITIONS)
     cursors = inc.advance_watermarks(watermarks, new_rows, run_id, as_of)
     write_once(cursors.coalesce(1), result.watermarks)
     return result

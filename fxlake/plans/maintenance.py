@@ -81,7 +81,7 @@ def incremental_mart_refresh(spark, tables_dir, as_of=AS_OF, run_id="load-1",
     out = out_dir or fresh_dir(spark, "incremental_mart_refresh")
     res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
     rates = load.stored_table(spark, res.rates)
-    changes = spark.read.parquet(res.changes)
+    changes = res.changes(spark)
     return refresh_volatility_mart(spark, rates, changes, mart_dir or f"{out}/volatility_trends_mart")
 
 

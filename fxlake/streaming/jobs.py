@@ -284,7 +284,7 @@ def streaming_mart_refresh(spark, tables_dir, as_of=AS_OF, lookback_seconds=load
 
     def refresh(res):
         rates = load.stored_table(spark, res.rates)
-        refresh_volatility_mart(spark, rates, spark.read.parquet(res.changes), mart_dir)
+        refresh_volatility_mart(spark, rates, res.changes(spark), mart_dir)
 
     StreamingLoad(spark, tables_dir, out, as_of, lookback_seconds, on_cycle=refresh).run(max_files_per_trigger)
     cols = ["data_source", "currency_pair", "timestamp", "source_kind", "close", "intraday_spread_pct",
