@@ -146,3 +146,20 @@ def cross_source_divergence(rates: DataFrame, min_sources: int = 2) -> DataFrame
     return out.select("data_source", "currency_pair", "day", "close", "median_close",
                       (F.try_divide(F.col("close"), F.col("median_close")) - F.lit(1.0)).alias("deviation"),
                       "sources")
+
+
+def series_gaps(rates: DataFrame) -> DataFrame:
+    """Weekdays (UTC, Monday to Friday) inside each series' span that have no observation.
+
+    A series' span runs from its first to its last observation date.  The
+    calendar is generated per series from its span (bounded by its length in
+    days), and observed days are a per-(series, day) aggregate, so a hot series
+    only adds rows, never a larger group.
+    """
+    days = rates.where(F.col("timestamp").isNotNull()).select(
+        *SERIES, F.to_date("timestamp").alias("day")).distinct()
+    spans = days.groupBy(*SERIES).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = spans.select(*SERIES, F.explode(F.sequence("_first", "_last")).alias("day"))
+    weekdays = calendar.where(F.dayofweek("day").between(2, 6))
+    missing = weekdays.join(days, [*SERIES, "day"], "left_anti")
+    return missing.select(*SERIES, "day", F.date_format("day", "EEEE").alias("weekday"))

@@ -87,6 +87,11 @@ def cross_source_divergence(spark, tables_dir, min_sources: int = 2) -> DataFram
     return quality.cross_source_divergence(stage_rates(spark, tables_dir), min_sources)
 
 
+def series_gaps(spark, tables_dir) -> DataFrame:
+    """Weekdays inside each stored series' span with no observation."""
+    return quality.series_gaps(stage_rates(spark, tables_dir))
+
+
 def freshness_breaches(spark, tables_dir, as_of=AS_OF,
                        allowed_lag_seconds=FRESHNESS_SLA_SECONDS) -> DataFrame:
     return quality.freshness_breaches(stage_rates(spark, tables_dir), as_of, allowed_lag_seconds)
@@ -231,3 +236,13 @@ SELECT data_source, currency_pair, day, close, median_close, close / NULLIF(medi
        sources::BIGINT AS sources
 FROM m WHERE sources >= 2
 """
+
+SERIES_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT data_source, currency_pair, CAST(timezone('UTC', timestamp) AS DATE) AS day
+           FROM stored_rates WHERE timestamp IS NOT NULL),
+s AS (SELECT data_source, currency_pair, min(day) AS f, max(day) AS l FROM d GROUP BY ALL),
+c AS (SELECT data_source, currency_pair, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT c.data_source, c.currency_pair, c.day, dayname(c.day) AS weekday
+FROM c ANTI JOIN d USING (data_source, currency_pair, day)
+WHERE isodow(c.day) <= 5
+"""

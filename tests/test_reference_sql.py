@@ -55,6 +55,7 @@ CASES = [
     ("provider_health", extraction.provider_health, extraction.PROVIDER_HEALTH_SQL, ["data_source"]),
     ("cross_source_divergence", marts.cross_source_divergence, marts.CROSS_SOURCE_DIVERGENCE_SQL,
      ["data_source", "currency_pair", "day"]),
+    ("series_gaps", marts.series_gaps, marts.SERIES_GAPS_SQL, ["data_source", "currency_pair", "day"]),
 ]
 
 
