@@ -22,10 +22,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Column names found at a path, keyed by (path, modification time): a table that
+# is rewritten gets a new time and is probed again.
+_PROBED: dict = {}
+
+
+def _columns_at(spark: SparkSession, path: str) -> set:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (path, fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else None
+    if key is None or key not in _PROBED:
+        names = {f.name for f in spark.read.parquet(path).schema.fields}
+        if key is None:
+            return names
+        _PROBED[key] = names
+    return _PROBED[key]
+
+
 def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail if a declared column is absent."""
     use_utc(spark)
-    present = {f.name for f in spark.read.parquet(path).schema.fields}
+    present = _columns_at(spark, path)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{path} lacks declared columns {missing}")
