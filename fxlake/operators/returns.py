@@ -7,9 +7,12 @@ NULL rather than an error or infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.config import instant
 from fxlake.operators import series
 
 SERIES = list(series.SERIES_KEY)
@@ -143,9 +146,7 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
 def recent_series(rates: DataFrame, as_of, days: int = 120, pairs=None) -> DataFrame:
     """Positive rates from 00:00 UTC of the date ``days`` before ``as_of``'s date onward."""
-    from fxlake.config import instant
-    import datetime as _dt
-    start = (instant(as_of).date() - _dt.timedelta(days=days)).isoformat()
+    start = (instant(as_of).date() - dt.timedelta(days=days)).isoformat()
     out = rates.where((F.col("close") > 0) & (F.col("timestamp") >= F.lit(start).cast("timestamp")))
     if pairs:
         out = out.where(F.col("currency_pair").isin(list(pairs)))
