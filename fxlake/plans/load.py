@@ -92,7 +92,7 @@ def run_cycle(spark: SparkSession, tables_dir: str, out_dir: str, *, as_of, run_
     merged = inc.upsert(stored, new_rows, as_of)
     write_once(merged, result.rates, STORED_PARTITIONS)
     cursors = inc.advance_watermarks(watermarks, new_rows, run_id, as_of)
-    write_once(cursors.coalesce(1), result.watermarks)
+    write_once(cursors, result.watermarks)
     return result
 
 

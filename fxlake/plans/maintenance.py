@@ -54,7 +54,7 @@ def advance_watermarks(spark, tables_dir, run_id="load-1", as_of=AS_OF, out_dir=
     t = Tables(spark, tables_dir)
     persisted = landing_ops.clean_landing_rates(t.rate_landing)
     cursors = inc.advance_watermarks(t.ingestion_watermarks, persisted, run_id, as_of)
-    return write_table(cursors.coalesce(1), output_dir(spark, "ingestion_watermarks", out_dir))
+    return write_table(cursors, output_dir(spark, "ingestion_watermarks", out_dir))
 
 
 def refresh_volatility_mart(spark, rates: DataFrame, changes: DataFrame, mart_dir: str) -> DataFrame:

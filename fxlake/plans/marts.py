@@ -41,6 +41,7 @@ def volatility_trends_mart(spark, tables_dir, out_dir=None) -> DataFrame:
 def data_quality_mart(spark, tables_dir, as_of=AS_OF, out_dir=None) -> DataFrame:
     """Record, duplicate and invalid counts and freshness per source and kind, written as a table."""
     mart = quality.quality_metrics(stage_rates(spark, tables_dir), as_of)
+    # One row per (source, kind): a single file is enough.
     return write_table(mart.coalesce(1), output_dir(spark, "data_quality_mart", out_dir))
 
 

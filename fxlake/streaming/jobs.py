@@ -63,7 +63,7 @@ def _drain(query) -> None:
 def _snapshot_writer(root: str):
     """A ``foreachBatch`` sink keeping each batch's full result as version ``v=<batch>``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        write_once(df.coalesce(1), version_dir(root, batch_id))
+        write_once(df, version_dir(root, batch_id))
     return write
 
 
@@ -188,6 +188,7 @@ def streaming_provider_health(spark, tables_dir, as_of=AS_OF, threshold=HEALTH_T
         append_new(s, batch, seen, ["attempt_id"], compact, version_dir(f"{out}/staging", batch_id))
         state = s.read.schema(compact).parquet(seen).select("attempt_id", "data_source", "fetched_at", "error")
         health = fo.provider_health(state, registry, as_of, threshold, cooldown_seconds)
+        # One row per registered provider: a single file is enough.
         write_once(health.coalesce(1), version_dir(f"{out}/health", batch_id))
 
     attempts = stream_table(spark, tables_dir, "fetch_attempts", max_files_per_trigger).select(
