@@ -99,3 +99,17 @@ def test_landing_monitors_equal_batch(spark):
     want = (clean.withColumn("_m", F.max("timestamp").over(w)).where(F.col("timestamp") == F.col("_m"))
             .select("data_source", "currency_pair", "timestamp", "close", "fetched_at", "landing_id"))
     assert same_rows(latest.collect(), want.collect())
+
+
+def test_state_store_monitors_survive_a_restart(spark):
+    src = tables_dir("sf0.01")
+    partial = _split_copy(spark, src, "rate_landing", "landing_id", 3, upto=1)
+    out_m, out_l = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-out-")
+    jobs.streaming_quality_metrics(spark, partial, out_dir=out_m, max_files_per_trigger=1)
+    jobs.streaming_latest_rates(spark, partial, out_dir=out_l, max_files_per_trigger=1)
+    add_parts(spark, src, partial, "rate_landing", "landing_id", 3, [1, 2])
+    metrics = jobs.streaming_quality_metrics(spark, partial, out_dir=out_m, max_files_per_trigger=1)
+    assert same_rows(metrics.collect(), landing.landing_quality_metrics(spark, src).collect())
+    latest = jobs.streaming_latest_rates(spark, partial, out_dir=out_l, max_files_per_trigger=1)
+    fresh = jobs.streaming_latest_rates(spark, partial)
+    assert same_rows(latest.collect(), fresh.collect())
