@@ -74,7 +74,9 @@ def with_ordinal(df: DataFrame, keys, order) -> DataFrame:
     A global sort range-partitions the rows, so a long series is spread over
     many tasks; ``monotonically_increasing_id`` then numbers rows inside each
     sorted partition, and a small per-(series, partition) count table turns
-    those numbers into series ordinals.
+    those numbers into series ordinals.  The ids depend on how the sorted rows
+    fall into partitions, so the sorted rows are written once: every later
+    branch, and any recomputation after a lost executor, sees the same ids.
     """
     keys, order = list(keys), list(order)
     sorted_ = materialize(df.orderBy(*[F.col(k) for k in keys], *order).withColumn(
@@ -89,12 +91,9 @@ def with_ordinal(df: DataFrame, keys, order) -> DataFrame:
     joined = sorted_.alias("r").join(
         segments.alias("s"),
         _null_safe_on(sorted_.alias("r"), segments.alias("s"), [*keys, "_pid"]), "inner")
-    ranked = joined.select(
+    return joined.select(
         "r.*", (F.col("s._offset") + F.col("r._pos") - F.col("s._first_pos")).alias(_RN)
     ).drop("_mid", "_pid", "_pos")
-    # The ids depend on how the sorted rows fall into partitions; writing the
-    # numbered rows once makes every later branch see the same numbers.
-    return materialize(ranked, "series-ordinal")
 
 
 def layout(df: DataFrame, halo: int, keys=SERIES_KEY, order=("timestamp",),
