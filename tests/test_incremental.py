@@ -105,3 +105,13 @@ def test_repeating_a_cycle_in_place_repeats_nothing(spark):
     before = spark.read.parquet(a.quarantine).count()
     load.run_cycle(spark, path, out, as_of=AS_OF, run_id="load-1", lookback_seconds=load.LOOKBACK_SECONDS)
     assert spark.read.parquet(a.quarantine).count() == before
+
+
+def test_daily_run_reports_its_outputs(spark):
+    from fxlake.plans import maintenance
+    path = tables_dir("sf0.001")
+    summary = {r["output"]: r["rows"] for r in maintenance.daily_batch_run(spark, path).collect()}
+    assert set(summary) == {"rates", "currency_performance_mart", "volatility_trends_mart", "data_quality_mart",
+                            "sealed_roots", "ingestion_watermarks", "quarantine"}
+    loaded = load.incremental_rate_load(spark, path, run_id="daily-1").count()
+    assert summary["rates"] == loaded == summary["currency_performance_mart"] == summary["volatility_trends_mart"]

@@ -38,3 +38,24 @@ def test_halo_must_fit_in_a_chunk(spark):
     rates = read_table(spark, tables_dir("sf0.001"), "stored_rates")
     with pytest.raises(ValueError):
         returns.volatility_trends(rates, chunk_rows=50)
+
+
+def test_chunked_layout_bounds_every_window_group(spark):
+    # One made-up series holds most rows, as a hot pair would at scale.
+    import datetime as dt
+    from fxlake import schemas
+    from fxlake.operators import series
+    base = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("twelve_data", "EUR/USD", base + dt.timedelta(hours=i), "ohlc", 1.0, 1.0, 1.0, 1.0 + i * 1e-6, None,
+             None, base, base) for i in range(3000)]
+    rows += [("twelve_data", "GBP/USD", base + dt.timedelta(days=i), "ohlc", 1.0, 1.0, 1.0, 1.0, None, None, base, base)
+             for i in range(300)]
+    df = spark.createDataFrame(rows, schemas.STORED_RATES)
+    laid, lay = series.layout(df, 89, chunk_rows=400)
+    assert lay.chunked
+    sizes = [r["count"] for r in laid.groupBy("data_source", "currency_pair", "_chunk").count().collect()]
+    assert max(sizes) <= 400 + 89 and len(sizes) >= 9
+    mart = returns.volatility_trends(df, chunk_rows=400)
+    plain = returns.volatility_trends(df)
+    from tests.conftest import same_rows
+    assert same_rows(mart.collect(), plain.collect())
