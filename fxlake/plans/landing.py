@@ -62,9 +62,15 @@ def distinct_observations_approx(spark, tables_dir) -> DataFrame:
 
 
 def landing_currency_performance(spark, tables_dir) -> DataFrame:
-    """Currency-performance returns straight from the cleaned landing log."""
+    """Currency-performance returns straight from the cleaned landing log.
+
+    The cleaned rows are written once: the series-size check and the windows
+    then read them instead of aggregating the landing log twice.
+    """
+    from fxlake.config import materialize
     from fxlake.operators import returns
-    return returns.currency_performance(ops.clean_landing_rates(_landing(spark, tables_dir)))
+    clean = materialize(ops.clean_landing_rates(_landing(spark, tables_dir)), "clean_landing_rates")
+    return returns.currency_performance(clean)
 
 
 def quarantine_rows(spark, tables_dir, as_of=AS_OF, quarantine_dir=None) -> DataFrame:
