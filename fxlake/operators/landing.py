@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.config import ts_lit
+from fxlake.functions.hashing import NULL_MARK
 from fxlake.functions.pairs import normalize_pair
 from fxlake.functions.validation import row_failure_reason
 from fxlake.operators.quality import seconds_between
@@ -49,9 +50,9 @@ def validate_rates(landing: DataFrame) -> DataFrame:
 
 
 def quarantine_id(source, pair, timestamp, reason, payload):
-    """Deterministic digest of what was rejected and why; never of the clock."""
-    parts = [F.coalesce(c.cast("string"), F.lit("\\N")) for c in (source, pair, timestamp, reason, payload)]
-    return F.sha2(F.concat_ws("\u001f", *parts), 256)
+    """SHA-256 hex of ``source|pair|timestamp|reason|payload`` (NULL as backslash-N); never of the clock."""
+    parts = [F.coalesce(c.cast("string"), F.lit(NULL_MARK)) for c in (source, pair, timestamp, reason, payload)]
+    return F.sha2(F.concat_ws("|", *parts), 256)
 
 
 def quarantine_rows(landing: DataFrame, as_of) -> DataFrame:
