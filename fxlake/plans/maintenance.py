@@ -85,6 +85,45 @@ def incremental_mart_refresh(spark, tables_dir, as_of=AS_OF, run_id="load-1",
     return refresh_volatility_mart(spark, rates, changes, mart_dir or f"{out}/volatility_trends_mart")
 
 
+MART_VALUES = ["close", "intraday_spread_pct", "rolling_30_observation_volatility", "ma_7", "ma_30", "ma_90",
+               "rolling_sample_count"]
+
+
+def mart_changes(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    """Volatility-mart rows of touched series whose values differ between two stored tables.
+
+    ``changes`` holds the keys a load inserted or updated.  Both marts are
+    computed on the touched series only (filtered before the windows, so every
+    series stays whole).  A row is reported when any mart value differs
+    null-safely; ``cause`` says whether its own observation was inserted or
+    updated, or whether it moved because an earlier row of its series did.
+    """
+    from fxlake.config import maybe_broadcast
+    series = ["data_source", "currency_pair"]
+    touched = maybe_broadcast(changes.select(*series).distinct())
+    old = returns.volatility_trends(before.join(touched, series, "left_semi"))
+    new = returns.volatility_trends(after.join(touched, series, "left_semi"))
+    old = old.select(*inc.KEY, *[F.col(c).alias(f"old_{c}") for c in MART_VALUES])
+    new = new.select(*inc.KEY, *[F.col(c).alias(f"new_{c}") for c in MART_VALUES])
+    both = old.join(new, inc.KEY, "full").join(changes.select(*inc.KEY, "action"), inc.KEY, "left")
+    differs = None
+    for c in MART_VALUES:
+        term = ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        differs = term if differs is None else differs | term
+    cause = F.coalesce(F.col("action"), F.lit("downstream"))
+    return both.where(differs).select(*inc.KEY, cause.alias("cause"),
+                                      *[F.col(f"{p}_{c}") for c in MART_VALUES for p in ("old", "new")])
+
+
+def correction_impact(spark, tables_dir, as_of=AS_OF, run_id="load-1", lookback_seconds=load.LOOKBACK_SECONDS,
+                      out_dir=None) -> DataFrame:
+    """Run a load cycle and list the volatility-mart rows it changed, with old and new values."""
+    out = out_dir or fresh_dir(spark, "correction_impact")
+    res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
+    before = Tables(spark, tables_dir).stored_rates
+    return mart_changes(before, load.stored_table(spark, res.rates), res.changes(spark))
+
+
 def run_metrics(spark, tables_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_SECONDS) -> DataFrame:
     """Per run, provider and pair: attempts, failures, retries, latency, extracted, rejected and merged rows."""
     t = Tables(spark, tables_dir)

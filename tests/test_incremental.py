@@ -115,3 +115,23 @@ def test_daily_run_reports_its_outputs(spark):
                             "sealed_roots", "ingestion_watermarks", "quarantine"}
     loaded = load.incremental_rate_load(spark, path, run_id="daily-1").count()
     assert summary["rates"] == loaded == summary["currency_performance_mart"] == summary["volatility_trends_mart"]
+
+
+def test_correction_impact(spark):
+    from fxlake.plans import maintenance
+    from tests.fixtures import SAMPLE, sample_rates
+    before = sample_rates(spark)
+    after_rows = [(d, c + 0.0005 if d == "2026-08-11" else c) for d, c in SAMPLE] + [("2026-08-19", 1.16)]
+    after = sample_rates(spark, after_rows)
+    changes = spark.createDataFrame(
+        [("ecb_via_frankfurter", "EUR/USD", _day(11), "updated"), ("ecb_via_frankfurter", "EUR/USD", _day(19),
+                                                                    "inserted")],
+        "data_source string, currency_pair string, timestamp timestamp, action string")
+    got = {r["timestamp"].day: r for r in maintenance.mart_changes(before, after, changes).collect()}
+    # The corrected row, every later row (its averages and volatility move) and the new row.
+    assert set(got) == {11, 12, 13, 14, 17, 18, 19}
+    assert got[11]["cause"] == "updated" and got[19]["cause"] == "inserted" and got[12]["cause"] == "downstream"
+    assert got[19]["old_close"] is None and got[19]["new_close"] == 1.16
+    untouched = sample_rates(spark, SAMPLE, pair="GBP/USD")
+    assert maintenance.mart_changes(before.unionByName(untouched), after.unionByName(untouched), changes) \
+        .where("currency_pair = 'GBP/USD'").count() == 0
