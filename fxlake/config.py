@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 UTC = _dt.timezone.utc
 
-# Rows above which a side is never broadcast, whatever its estimated size.
+# A broadcast side may hold at most this many rows, and at most this many bytes
+# at its schema's nominal row width (see ``broadcast_rows``).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+# Nominal bytes per value by type name (Spark's default sizes); other types count 100.
+_NOMINAL_WIDTH = {
+    "string": 20, "binary": 20, "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+    "integer": 4, "float": 4, "date": 4, "short": 2, "byte": 1, "boolean": 1, "decimal": 16,
+}
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -57,13 +65,27 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/fxlake/{job}/{uuid.uuid4().hex}"
 
 
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (stops counting past the limit)."""
+def broadcast_rows(df: DataFrame) -> int:
+    """Rows of ``df`` that fit the broadcast byte limit at its schema's nominal row width.
+
+    Widths are Spark's default sizes per type (a string counts 20 bytes, a
+    nested value 100), plus 16 bytes of row overhead.
+    """
+    width = 16 + sum(_NOMINAL_WIDTH.get(f.dataType.typeName(), 100) for f in df.schema.fields)
+    return max(1, min(BROADCAST_ROW_LIMIT, BROADCAST_BYTE_LIMIT // width))
+
+
+def small_enough(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (default: :func:`broadcast_rows`).
+
+    Counting stops one row past the limit.
+    """
+    limit = broadcast_rows(df) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``limit``.
+def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its row count is proven to be within the limit.
 
     Larger inputs are returned as they are, so the planner falls back to a
     shuffle join.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.config import BROADCAST_ROW_LIMIT, maybe_broadcast, small_enough, ts_lit
+from fxlake.config import maybe_broadcast, small_enough, ts_lit
 from fxlake.functions.hashing import row_content_hash
 from fxlake.schemas import STORED_COLUMNS
 
@@ -47,8 +47,7 @@ def _merge_columns(now, stored_present, incoming_present):
     return cols, ingested, updated, action
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, as_of,
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, as_of, broadcast_limit: int | None = None) -> DataFrame:
     """Merge ``incoming`` (key, values and hash) into ``stored``; adds ``action``.
 
     ``incoming`` must hold one row per key.  Actions: kept, inserted, updated,
@@ -63,7 +62,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, as_of,
             now, F.lit(True), F.coalesce(F.col("_i_present"), F.lit(False)))
         kept_side = matched.select(*KEY, *cols, ingested, updated, action)
         hit_keys = base.select(*KEY).join(F.broadcast(inc.select(*KEY)), KEY, "left_semi")
-        new = inc.join(maybe_broadcast(hit_keys, broadcast_limit), KEY, "left_anti")
+        new = inc.join(maybe_broadcast(hit_keys), KEY, "left_anti")
         new = new.select(*KEY, *[F.col(f"_i_{c}").alias(c) for c in VALUES],
                          now.alias("ingested_at"), now.alias("updated_at"), F.lit("inserted").alias("action"))
         return kept_side.unionByName(new)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fxlake import schemas
-from fxlake.config import BROADCAST_ROW_LIMIT, small_enough
+from fxlake.config import small_enough
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -67,7 +67,7 @@ def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, key, schema
     staged = write_once(rows.dropDuplicates(key).select(*schema.fieldNames()), staging)
     existing = read_or_empty(spark, table_dir, schema).select(*key)
     keys = staged.select(*key)
-    probe = F.broadcast(keys) if small_enough(keys, BROADCAST_ROW_LIMIT) else keys
+    probe = F.broadcast(keys) if small_enough(keys) else keys
     present = existing.join(probe, key, "left_semi")
     new = staged.join(present, key, "left_anti")
     writer = new.write.mode("append")
