@@ -131,6 +131,28 @@ def extract_with_failover(spark, tables_dir, max_attempts=fo.MAX_ATTEMPTS) -> Da
         "failures", "error")
 
 
+def provider_win_share(spark, tables_dir, max_attempts=fo.MAX_ATTEMPTS) -> DataFrame:
+    """Per provider and pair: requests it was tried for, requests it won, and its usable attempts.
+
+    Counts only considered attempts (eligible provider, attempt within the cap),
+    so the shares say how each provider performs where failover actually
+    depends on it, which is what its priority should reflect.
+    """
+    ex = Extraction(spark, tables_dir, max_attempts)
+    pairs = ex.parsed.select("attempt_id", "currency_pair")
+    tried = ex.considered.join(pairs, "attempt_id")
+    wins = ex.resolved().where(F.col("status") == "ok").select("request_id", F.col("data_source").alias("_winner"))
+    per = tried.join(wins, "request_id", "left").groupBy("data_source", "currency_pair").agg(
+        F.count_distinct("request_id").alias("requests_tried"),
+        F.count_distinct(F.when(F.col("_winner") == F.col("data_source"), F.col("request_id")))
+        .alias("requests_won"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("outcome").isNull()).alias("usable_attempts"))
+    return per.select("data_source", "currency_pair", "requests_tried", "requests_won", "attempts",
+                      "usable_attempts", (F.col("requests_won") / F.col("requests_tried")).alias("win_share"),
+                      (F.col("usable_attempts") / F.col("attempts")).alias("usable_share"))
+
+
 def latency_quantiles_approx(spark, tables_dir, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 call latency per provider (rank error about 1/accuracy)."""
     att = providers.distinct_attempts(_attempts(spark, tables_dir))

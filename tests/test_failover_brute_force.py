@@ -154,3 +154,28 @@ def test_cases_cover_every_outcome(truth):
         seen = {a["outcome"] for a in attempts.values()}
         assert {None, "no_series", "no_values", "no_quote", "wrong_shape"} <= seen
         assert {r["status"] for r in results.values()} >= {"ok", "all_failed"}
+
+
+def test_win_share(spark, truth):
+    path, attempts, results = truth
+    got = {(r["data_source"], r["currency_pair"]): r for r in extraction.provider_win_share(spark, path).collect()}
+    registry = {r["data_source"]: r for r in read_table(spark, path, "provider_registry").collect()}
+    requests = {r["request_id"]: r for r in read_table(spark, path, "fetch_requests").collect()}
+    want = {}
+    for a in attempts.values():
+        req = requests.get(a["request_id"])
+        reg = registry.get(a["data_source"])
+        if req is None or reg is None or not 1 <= a["attempt"] <= 3 or (req["require_ohlc"] and not reg["supports_ohlc"]):
+            continue
+        key = (a["data_source"], f"{a['base'].upper()}/{a['quote'].upper()}")
+        w = want.setdefault(key, {"tried": set(), "won": set(), "attempts": 0, "usable": 0})
+        w["tried"].add(a["request_id"])
+        w["attempts"] += 1
+        w["usable"] += a["outcome"] is None
+        if results[a["request_id"]]["data_source"] == a["data_source"]:
+            w["won"].add(a["request_id"])
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert (g["requests_tried"], g["requests_won"], g["attempts"], g["usable_attempts"]) == \
+            (len(w["tried"]), len(w["won"]), w["attempts"], w["usable"]), key
