@@ -30,7 +30,8 @@ def _utc(x):
     return None if x is None else x.replace(tzinfo=UTC)
 
 
-def expected_table(spark, path):
+def expected_table(spark, path, trace=None):
+    """The stored table after one load cycle; ``trace`` (a dict) collects per-group metrics if given."""
     attempts = {}
     for r in read_table(spark, path, "fetch_attempts").collect():
         a = r.asDict()
@@ -50,6 +51,7 @@ def expected_table(spark, path):
         if win is None:
             continue
         pair = f"{win['base'].upper()}/{win['quote'].upper()}"
+        group = (win["run_id"], win["data_source"], pair)
         _, rows = parse(win)
         for pos, (ts, kind, o, h, l, c, v) in enumerate(rows):
             if not keeps(win, ts):
@@ -57,19 +59,28 @@ def expected_table(spark, path):
             cursor = cursors.get((win["data_source"], pair))
             if cursor is not None and ts is not None and ts < cursor - LOOKBACK:
                 continue
+            if trace is not None:
+                trace.setdefault(group, {"extracted": 0, "rejected": 0})["extracted"] += 1
             if reason(pair, ts, kind, o, h, l, c, v) is not None:
+                if trace is not None:
+                    trace[group]["rejected"] += 1
                 continue
             key = (win["data_source"], pair, ts)
             rank = (win["fetched_at"], win["attempt_id"], pos)
             if key not in incoming or rank > incoming[key][0]:
-                incoming[key] = (rank, (kind, o, h, l, c, v))
+                incoming[key] = (rank, (kind, o, h, l, c, v), group)
     table = {}
     for r in read_table(spark, path, "stored_rates").collect():
         d = r.asDict()
         table[(d["data_source"], d["currency_pair"], _utc(d["timestamp"]))] = d
-    for key, (_, values) in incoming.items():
+    for key, (_, values, group) in incoming.items():
         new_hash = content_hash(*values)
         old = table.get(key)
+        if trace is not None:
+            action = "inserted" if old is None else (
+                "updated" if old["provider_payload_hash"] != new_hash else "unchanged")
+            counts = trace.setdefault(group, {"extracted": 0, "rejected": 0})
+            counts[action] = counts.get(action, 0) + 1
         if old is None:
             table[key] = dict(zip(["data_source", "currency_pair", "timestamp"], key),
                               **dict(zip(["source_kind", "open", "high", "low", "close", "volume"], values)),
@@ -96,3 +107,36 @@ def test_incremental_load_matches_plain_version(spark, data):
         for col in ("source_kind", "open", "high", "low", "close", "volume", "provider_payload_hash"):
             assert d[col] == w[col], (key, col)
         assert _utc(d["ingested_at"]) == _utc(w["ingested_at"]) and _utc(d["updated_at"]) == _utc(w["updated_at"]), key
+
+
+@pytest.mark.parametrize("data", ["sf0.1", "odd"])
+def test_run_metrics_match_plain_version(spark, data):
+    from fxlake.plans import maintenance
+    from tests.test_failover_brute_force import outcome as classify
+    path = tables_dir(data)
+    trace = {}
+    expected_table(spark, path, trace)
+    calls = {}
+    seen = set()
+    for r in read_table(spark, path, "fetch_attempts").collect():
+        if r["attempt_id"] in seen:
+            continue
+        seen.add(r["attempt_id"])
+        a = r.asDict()
+        a["since"], a["fetched_at"] = _utc(a["since"]), _utc(a["fetched_at"])
+        group = (a["run_id"], a["data_source"], f"{a['base'].upper()}/{a['quote'].upper()}")
+        c = calls.setdefault(group, [0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += classify(a)[0] is not None
+        c[2] += a["attempt"] > 1
+        c[3] += a["latency_ms"]
+        c[4] = max(c[4], a["latency_ms"])
+    got = {(r["run_id"], r["data_source"], r["currency_pair"]): r for r in maintenance.run_metrics(spark, path).collect()}
+    assert set(got) == set(calls)
+    for group, (n, failed, retries, total, peak) in calls.items():
+        g, t = got[group], trace.get(group, {})
+        assert (g["attempts"], g["failed_attempts"], g["retries"], g["total_latency_ms"], g["max_latency_ms"]) == \
+            (n, failed, retries, total, peak), group
+        assert (g["extracted_rows"], g["rejected_rows"], g["inserted_rows"], g["updated_rows"], g["unchanged_rows"]) == \
+            (t.get("extracted", 0), t.get("rejected", 0), t.get("inserted", 0), t.get("updated", 0),
+             t.get("unchanged", 0)), group
