@@ -44,7 +44,11 @@ def moment(s):
 
 
 def parse(a):
-    """(shape error, rows) of one attempt, rows as (timestamp, kind, open, high, low, close, volume)."""
+    """(shape error, rows) of one attempt, rows as (timestamp, kind, open, high, low, close, volume).
+
+    An ECB row also carries its index in the body's array (rows for other quotes are skipped but
+    still counted); see :func:`positions`.
+    """
     src, body, quote = a["data_source"], a["body"], a["quote"].upper()
     doc = json.loads(body)
     if src == "alpha_vantage":
@@ -73,6 +77,14 @@ def parse(a):
     return (None, rows) if rows else ("no_rows", [])
 
 
+def positions(a):
+    """Index of each parsed row within its body (ECB arrays also hold other quotes)."""
+    if a["data_source"] != "ecb_via_frankfurter":
+        return list(range(len(parse(a)[1])))
+    quote = a["quote"].upper()
+    return [i for i, v in enumerate(json.loads(a["body"])) if isinstance(v, dict) and v.get("quote") == quote]
+
+
 def keeps(a, ts):
     since = a["since"]
     if since is None or a["data_source"] == "exchange_rate_api":
@@ -179,3 +191,26 @@ def test_win_share(spark, truth):
         g = got[key]
         assert (g["requests_tried"], g["requests_won"], g["attempts"], g["usable_attempts"]) == \
             (len(w["tried"]), len(w["won"]), w["attempts"], w["usable"]), key
+
+
+def test_winning_rates(spark, truth):
+    path, attempts, results = truth
+    registry = {r["data_source"]: r for r in read_table(spark, path, "provider_registry").collect()}
+    requests = {r["request_id"]: r for r in read_table(spark, path, "fetch_requests").collect()}
+    want = {}
+    for rid, res in results.items():
+        if res["status"] != "ok":
+            continue
+        eligible = {s: r["priority"] for s, r in registry.items()
+                    if not requests[rid]["require_ohlc"] or r["supports_ohlc"]}
+        tried = sorted((a for a in attempts.values() if a["request_id"] == rid and a["data_source"] in eligible
+                        and 1 <= a["attempt"] <= 3 and a["outcome"] is None),
+                       key=lambda a: (eligible[a["data_source"]], a["attempt"], a["fetched_at"], a["attempt_id"]))
+        win = tried[0]
+        pair = f"{win['base'].upper()}/{win['quote'].upper()}"
+        for pos, row in zip(positions(win), parse(win)[1]):
+            if keeps(win, row[0]):
+                want[(win["attempt_id"], pos)] = (rid, row[5], reason(pair, *row))
+    got = {(r["attempt_id"], r["position"]): (r["request_id"], r["close"], r["failure_reason"])
+           for r in extraction.winning_rates(spark, path).collect()}
+    assert got == want

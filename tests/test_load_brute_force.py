@@ -10,7 +10,7 @@ import pytest
 from fxlake.plans import load
 from fxlake.sources.tables import read_table
 from tests.conftest import tables_dir
-from tests.test_failover_brute_force import UTC, keeps, outcome, parse
+from tests.test_failover_brute_force import UTC, keeps, outcome, parse, positions
 from tests.test_validation_properties import reason
 
 AS_OF = dt.datetime(2026, 9, 1, tzinfo=UTC)
@@ -53,7 +53,7 @@ def expected_table(spark, path, trace=None):
         pair = f"{win['base'].upper()}/{win['quote'].upper()}"
         group = (win["run_id"], win["data_source"], pair)
         _, rows = parse(win)
-        for pos, (ts, kind, o, h, l, c, v) in enumerate(rows):
+        for pos, (ts, kind, o, h, l, c, v) in zip(positions(win), rows):
             if not keeps(win, ts):
                 continue
             cursor = cursors.get((win["data_source"], pair))
