@@ -30,7 +30,7 @@ def _utc(x):
     return None if x is None else x.replace(tzinfo=UTC)
 
 
-def expected_table(spark, path, trace=None):
+def expected_table(spark, path, trace=None, lookback=LOOKBACK):
     """The stored table after one load cycle; ``trace`` (a dict) collects per-group metrics if given."""
     attempts = {}
     for r in read_table(spark, path, "fetch_attempts").collect():
@@ -57,7 +57,7 @@ def expected_table(spark, path, trace=None):
             if not keeps(win, ts):
                 continue
             cursor = cursors.get((win["data_source"], pair))
-            if cursor is not None and ts is not None and ts < cursor - LOOKBACK:
+            if lookback is not None and cursor is not None and ts is not None and ts < cursor - lookback:
                 continue
             if trace is not None:
                 trace.setdefault(group, {"extracted": 0, "rejected": 0})["extracted"] += 1
@@ -91,11 +91,12 @@ def expected_table(spark, path, trace=None):
     return table
 
 
-@pytest.mark.parametrize("data", ["sf0.1", "odd"])
-def test_incremental_load_matches_plain_version(spark, data):
+@pytest.mark.parametrize("data,backfill", [("sf0.1", False), ("odd", False), ("sf0.1", True)])
+def test_load_matches_plain_version(spark, data, backfill):
     path = tables_dir(data)
-    want = expected_table(spark, path)
-    got = load.incremental_rate_load(spark, path).collect()
+    want = expected_table(spark, path, lookback=None if backfill else LOOKBACK)
+    job = load.full_history_backfill if backfill else load.incremental_rate_load
+    got = job(spark, path).collect()
     assert len(got) == len(want)
     # The load really changes the table: new keys and updated ones.
     assert len(want) > read_table(spark, path, "stored_rates").count()
