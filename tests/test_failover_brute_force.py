@@ -214,3 +214,50 @@ def test_winning_rates(spark, truth):
     got = {(r["attempt_id"], r["position"]): (r["request_id"], r["close"], r["failure_reason"])
            for r in extraction.winning_rates(spark, path).collect()}
     assert got == want
+
+
+def test_provider_state_and_selection(spark, truth):
+    path, attempts, _ = truth
+    as_of = dt.datetime(2026, 8, 25, 6, 30, tzinfo=UTC)
+    registry = {r["data_source"]: r for r in read_table(spark, path, "provider_registry").collect()}
+    down = {}
+    for src in registry:
+        mine = [a for a in attempts.values() if a["data_source"] == src and a["fetched_at"] <= as_of]
+        ok = max((a["fetched_at"] for a in mine if a["error"] is None), default=None)
+        fails = [a["fetched_at"] for a in mine if a["error"] is not None and (ok is None or a["fetched_at"] > ok)]
+        last_fail = max((a["fetched_at"] for a in mine if a["error"] is not None), default=None)
+        down[src] = len(fails) >= 3 and last_fail is not None and (as_of - last_fail) <= dt.timedelta(hours=1)
+    got = {r["data_source"]: r["is_down"] for r in extraction.provider_health(spark, path).collect()}
+    assert got == down
+    picks = {r["request_id"]: (r["data_source"], r["status"]) for r in extraction.select_provider(spark, path).collect()}
+    for req in read_table(spark, path, "fetch_requests").collect():
+        eligible = sorted((r["priority"], s) for s, r in registry.items()
+                          if not req["require_ohlc"] or r["supports_ohlc"])
+        up = [s for _, s in eligible if not down[s]]
+        want = (up[0], "ok") if up else (None, "all_down" if eligible else "no_eligible_provider")
+        assert picks[req["request_id"]] == want
+
+
+def test_daily_success_and_latency(spark, truth):
+    path, attempts, _ = truth
+    days = {}
+    for a in attempts.values():
+        d = days.setdefault((a["data_source"], a["fetched_at"].date()), [0, 0, 0, 0])
+        d[0] += 1
+        d[1] += a["error"] is not None
+        d[2] += a["outcome"] is None
+        d[3] += a["latency_ms"]
+    got = {(r["data_source"], r["day"]): r for r in extraction.provider_daily_success(spark, path).collect()}
+    assert set(got) == set(days)
+    for key, (n, transport, usable, latency) in days.items():
+        g = got[key]
+        assert (g["attempts"], g["transport_failures"], g["usable"]) == (n, transport, usable), key
+        assert abs(g["mean_latency_ms"] - latency / n) < 1e-9 and abs(g["usable_share"] - usable / n) < 1e-12
+    for r in extraction.latency_quantiles_approx(spark, path).collect():
+        values = sorted(a["latency_ms"] for a in attempts.values() if a["data_source"] == r["data_source"])
+        assert r["attempts"] == len(values)
+        for col, p in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
+            assert r[col] in values
+            below = sum(v <= r[col] for v in values) / len(values)
+            at_most = sum(v < r[col] for v in values) / len(values)
+            assert at_most - 0.01 <= p <= below + 0.01, (r["data_source"], col)
