@@ -18,7 +18,7 @@ RATE_BODY = '[{"date":"2026-08-18","base":"EUR","quote":"USD","rate":1.15}]'
 
 
 def _setup(spark, providers_in_order, require_ohlc, attempts):
-    """Stub providers: 'failing' errors, 'good' serves OHLC, 'rate_only' serves reference rates."""
+    """Stub providers, made up for the test: 'failing' errors, 'good' serves OHLC, 'rate_only' rates."""
     caps = {"failing": True, "good": True, "rate_only": False, "empty": True}
     registry = spark.createDataFrame(
         [(p, i + 1, caps[p], False, True, "daily", False) for i, p in enumerate(providers_in_order)],

@@ -24,6 +24,7 @@ def _day(d):
     return dt.datetime(2026, 8, d, tzinfo=UTC)
 
 
+# Stored and incoming rows below are made up for the test.
 def _stored(spark, rows):
     return spark.createDataFrame(
         [("ecb", "EUR/USD", _day(d), "reference_rate", None, None, None, c, None, h, OLD, OLD) for d, c, h in rows],

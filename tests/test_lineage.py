@@ -62,6 +62,7 @@ def test_many_series_and_levels_match_a_plain_build(spark):
 
 def test_verify_statuses(spark):
     rates = sample_rates(spark).unionByName(sample_rates(spark, SAMPLE[:3], pair="GBP/USD"))
+    # Sealed roots made up for the test: one right, one wrong, one for a series with no rows.
     sealed = spark.createDataFrame([
         ("b1", "ecb_via_frankfurter", "EUR/USD", 11, ROOTS[11], None),
         ("b1", "ecb_via_frankfurter", "GBP/USD", 3, "0" * 64, None),

@@ -11,6 +11,7 @@ from fxlake import schemas
 from fxlake.operators import landing
 
 TS = dt.datetime(2026, 8, 18, tzinfo=dt.timezone.utc)
+# A good OHLC row and deliberately broken variants of it, made up for the test.
 GOOD = dict(pair="EUR/USD", kind="ohlc", open=1.1, high=1.2, low=1.0, close=1.15, volume=None, ts=TS)
 
 CASES = [

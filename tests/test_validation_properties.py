@@ -51,6 +51,7 @@ def reason(pair, ts, kind, o, h, l, c, v):
     return None
 
 
+# Pair spellings and prices, many deliberately malformed, made up for the test.
 pairs = st.one_of(st.none(), st.sampled_from(["EUR/USD", "eurusd", "eur-usd", "EUR_USD", " EUR/USD", "EUR/USD\n",
                                               "EURO/USD", "EUR USD", "abcdef", "GBP/usd", "é/USD", ""]),
                   st.text(alphabet="AEUSDRGBP/-_ ", max_size=8))
