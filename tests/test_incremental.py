@@ -136,3 +136,16 @@ def test_correction_impact(spark):
     untouched = sample_rates(spark, SAMPLE, pair="GBP/USD")
     assert maintenance.mart_changes(before.unionByName(untouched), after.unionByName(untouched), changes) \
         .where("currency_pair = 'GBP/USD'").count() == 0
+
+
+def test_resealing_and_requarantining_add_nothing(spark):
+    from fxlake.plans import landing as landing_jobs
+    from fxlake.plans import lineage as lineage_jobs
+    path = tables_dir("sf0.01")
+    roots_dir, quarantine_dir = tempfile.mkdtemp(prefix="roots-"), tempfile.mkdtemp(prefix="quarantine-")
+    first = lineage_jobs.merkle_seal(spark, path, roots_dir=f"{roots_dir}/t").count()
+    lineage_jobs.merkle_seal(spark, path, roots_dir=f"{roots_dir}/t")
+    assert first > 0 and spark.read.parquet(f"{roots_dir}/t").count() == first
+    rejected = landing_jobs.quarantine_rows(spark, path, quarantine_dir=f"{quarantine_dir}/q").count()
+    landing_jobs.quarantine_rows(spark, path, quarantine_dir=f"{quarantine_dir}/q")
+    assert rejected > 0 and spark.read.parquet(f"{quarantine_dir}/q").count() == rejected
