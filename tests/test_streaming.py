@@ -113,3 +113,12 @@ def test_state_store_monitors_survive_a_restart(spark):
     latest = jobs.streaming_latest_rates(spark, partial, out_dir=out_l, max_files_per_trigger=1)
     fresh = jobs.streaming_latest_rates(spark, partial)
     assert same_rows(latest.collect(), fresh.collect())
+
+
+def test_mart_refresh_equals_mart_over_final_table(spark, attempts_dir):
+    from fxlake.operators import returns
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    mart = jobs.streaming_mart_refresh(spark, attempts_dir, out_dir=out, max_files_per_trigger=1)
+    final = jobs.StreamingLoad(spark, attempts_dir, out).final_rates()
+    assert len(jobs.committed_versions(spark, f"{out}/cycles", "done")) >= 2
+    assert same_rows(mart.collect(), returns.volatility_trends(final).collect())
