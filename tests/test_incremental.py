@@ -149,3 +149,17 @@ def test_resealing_and_requarantining_add_nothing(spark):
     rejected = landing_jobs.quarantine_rows(spark, path, quarantine_dir=f"{quarantine_dir}/q").count()
     landing_jobs.quarantine_rows(spark, path, quarantine_dir=f"{quarantine_dir}/q")
     assert rejected > 0 and spark.read.parquet(f"{quarantine_dir}/q").count() == rejected
+
+
+def test_mart_refresh_equals_full_mart_on_touched_series(spark):
+    from fxlake.operators import returns
+    from fxlake.plans import maintenance
+    path = tables_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="refresh-")
+    refreshed = maintenance.incremental_mart_refresh(spark, path, out_dir=out)
+    res = load.LoadResult(f"{out}/rates", f"{out}/watermarks", f"{out}/quarantine")
+    touched = res.changes(spark).select("data_source", "currency_pair").distinct()
+    full = returns.volatility_trends(load.stored_table(spark, res.rates))
+    want = full.join(touched, ["data_source", "currency_pair"], "left_semi")
+    assert touched.count() > 0
+    assert same_rows(refreshed.collect(), want.collect())
