@@ -25,6 +25,8 @@ from fxlake.plans.tables import append_quarantine, write_once
 from fxlake.sources.tables import read_declared, read_table
 
 LOOKBACK_SECONDS = 3 * 86_400
+# The stored table as a cycle writes it: the stored columns plus each key's merge action.
+MERGED_RATES = schemas.StructType([*schemas.STORED_RATES.fields, schemas.StructField("action", schemas.S, True)])
 STORED_PARTITIONS = ["data_source"]
 
 
@@ -38,7 +40,7 @@ class LoadResult:
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Keys the cycle inserted or updated (the merged table keeps each key's ``action``)."""
-        merged = spark.read.parquet(self.rates)
+        merged = read_declared(spark, self.rates, MERGED_RATES)
         return merged.where(F.col("action").isin("inserted", "updated")).select(*inc.KEY, "action")
 
 

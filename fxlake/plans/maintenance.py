@@ -14,7 +14,7 @@ from fxlake.plans import load
 from fxlake.plans.common import output_dir, write_table
 from fxlake.plans.extraction import Extraction
 from fxlake.plans.marts import AS_OF, stage_rates
-from fxlake.sources.tables import Tables
+from fxlake.sources.tables import Tables, read_declared
 
 MART_PARTITIONS = ["data_source", "currency_pair"]
 
@@ -178,7 +178,7 @@ def daily_batch_run(spark, tables_dir, as_of=AS_OF, run_id="daily-1",
                                          f"{out}/data_quality_mart"),
         "sealed_roots": append_new(spark, lineage.seal(rates, f"seal-{run_id}", as_of), f"{out}/sealed_roots",
                                    ["batch_id", "data_source", "currency_pair"], schemas.SEALED_ROOTS),
-        "ingestion_watermarks": spark.read.parquet(res.watermarks),
+        "ingestion_watermarks": read_declared(spark, res.watermarks, schemas.INGESTION_WATERMARKS),
         "quarantine": spark.read.schema(schemas.QUARANTINE).parquet(res.quarantine),
     }
     locations = {"rates": res.rates, "ingestion_watermarks": res.watermarks, "quarantine": res.quarantine,

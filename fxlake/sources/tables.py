@@ -9,6 +9,7 @@ column with NULLs and quietly change every count downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from fxlake import schemas
 from fxlake.config import use_utc
@@ -33,7 +34,14 @@ def _columns_at(spark: SparkSession, path: str) -> set:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     key = (path, fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else None
     if key is None or key not in _PROBED:
-        names = {f.name for f in spark.read.parquet(path).schema.fields}
+        try:
+            names = {f.name for f in spark.read.parquet(path).schema.fields}
+        except AnalysisException as err:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            # A committed write of no rows leaves a folder without data files:
+            # an empty table, with no columns to contradict the declared ones.
+            names = None
         if key is None:
             return names
         _PROBED[key] = names
@@ -44,6 +52,8 @@ def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail if a declared column is absent."""
     use_utc(spark)
     present = _columns_at(spark, path)
+    if present is None:
+        return spark.createDataFrame([], schema)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{path} lacks declared columns {missing}")

@@ -34,7 +34,16 @@ from fxlake.plans.tables import (
     append_new, committed, committed_versions, is_directory, read_or_empty, version_dir, write_once,
 )
 from fxlake.sources import providers
-from fxlake.sources.tables import Tables, read_table, table_path
+from fxlake.sources.tables import Tables, read_declared, read_table, table_path
+
+# Output schemas of the provider-health snapshots and the volatility mart.
+HEALTH = schemas.StructType([schemas.StructField(n, t, True) for n, t in (
+    ("data_source", schemas.S), ("last_success_at", schemas.T), ("failures_since_success", schemas.L),
+    ("last_failure_at", schemas.T), ("is_down", schemas.B))])
+MART = schemas.StructType([schemas.StructField(n, t, True) for n, t in (
+    ("data_source", schemas.S), ("currency_pair", schemas.S), ("timestamp", schemas.T), ("source_kind", schemas.S),
+    ("close", schemas.D), ("intraday_spread_pct", schemas.D), ("rolling_30_observation_volatility", schemas.D),
+    ("ma_7", schemas.D), ("ma_30", schemas.D), ("ma_90", schemas.D), ("rolling_sample_count", schemas.L))])
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -201,7 +210,7 @@ def streaming_provider_health(spark, tables_dir, as_of=AS_OF, threshold=HEALTH_T
         empty = registry.limit(0).select("data_source")
         return fo.provider_health(empty.withColumn("attempt_id", F.lit(None).cast("bigint")), registry, as_of,
                                   threshold, cooldown_seconds)
-    return spark.read.parquet(version_dir(f"{out}/health", versions[-1]))
+    return read_declared(spark, version_dir(f"{out}/health", versions[-1]), HEALTH)
 
 
 # -- the load cycle -------------------------------------------------------------------------
@@ -242,7 +251,8 @@ class StreamingLoad:
         # attempts read only the runs of this batch.
         append_new(spark, batch, self.seen, ["run_id", "attempt_id"], schemas.FETCH_ATTEMPTS, f"{here}/landed",
                    partition_by=["run_id"])
-        touched = spark.read.parquet(f"{here}/landed").select("run_id", "request_id").distinct()
+        touched = read_declared(spark, f"{here}/landed", schemas.FETCH_ATTEMPTS).select(
+            "run_id", "request_id").distinct()
         so_far = spark.read.schema(schemas.FETCH_ATTEMPTS).parquet(self.seen).join(
             maybe_broadcast(touched), ["run_id", "request_id"], "left_semi")
         stored, cursors = self.state_before(batch_id)
@@ -290,4 +300,4 @@ def streaming_mart_refresh(spark, tables_dir, as_of=AS_OF, lookback_seconds=load
     StreamingLoad(spark, tables_dir, out, as_of, lookback_seconds, on_cycle=refresh).run(max_files_per_trigger)
     cols = ["data_source", "currency_pair", "timestamp", "source_kind", "close", "intraday_spread_pct",
             "rolling_30_observation_volatility", "ma_7", "ma_30", "ma_90", "rolling_sample_count"]
-    return spark.read.parquet(mart_dir).select(*cols)
+    return read_declared(spark, mart_dir, MART).select(*cols)

@@ -163,3 +163,18 @@ def test_mart_refresh_equals_full_mart_on_touched_series(spark):
     want = full.join(touched, ["data_source", "currency_pair"], "left_semi")
     assert touched.count() > 0
     assert same_rows(refreshed.collect(), want.collect())
+
+
+def test_jobs_run_on_empty_tables(spark):
+    from fxlake.plans import maintenance
+    from fxlake.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for t in ["stored_rates", "rate_landing", "fetch_attempts", "fetch_requests", "provider_registry",
+              "ingestion_watermarks", "sealed_roots", "fallback_rates"]:
+        src = read_table(spark, tables_dir("sf0.001"), t)
+        (src if t == "provider_registry" else src.limit(0)).write.parquet(f"{folder}/{t}.parquet")
+    for job in (load.incremental_rate_load, load.full_history_backfill, maintenance.incremental_mart_refresh,
+                maintenance.correction_impact, maintenance.daily_batch_run, jobs.streaming_rate_ingest,
+                jobs.streaming_mart_refresh):
+        rows = job(spark, folder).collect()
+        assert job is maintenance.daily_batch_run or rows == [], job.__name__
