@@ -80,8 +80,9 @@ def intraday_spread(df: DataFrame) -> DataFrame:
         F.when(F.col("source_kind") == "ohlc", F.try_divide(F.col("high") - F.col("low"), F.col("low"))))
 
 
-def _framed(df: DataFrame, halo: int, build, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
-    laid, lay = series.layout(df, halo, chunk_rows=chunk_rows)
+def _framed(df: DataFrame, halo: int, build, chunk_rows: int = series.CHUNK_ROWS,
+            largest: int | None = None) -> DataFrame:
+    laid, lay = series.layout(df, halo, chunk_rows=chunk_rows, largest=largest)
     return series.finish(build(laid, lay), lay)
 
 
@@ -117,21 +118,23 @@ def moving_averages(rates: DataFrame, sizes=MA_SIZES, chunk_rows: int = series.C
     return out
 
 
-def currency_performance(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+def currency_performance(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS,
+                         largest: int | None = None) -> DataFrame:
     """Mart: daily, week-to-date and month-to-date returns per observation."""
     def build(d, l):
         return add_period_returns(add_daily_return(d, l), l)
-    out = _framed(rates.select(*SERIES, "timestamp", "close"), 1, build, chunk_rows)
+    out = _framed(rates.select(*SERIES, "timestamp", "close"), 1, build, chunk_rows, largest)
     return out.select(*SERIES, "timestamp", "close", "daily_return", "weekly_return", "monthly_return")
 
 
-def volatility_trends(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+def volatility_trends(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS,
+                      largest: int | None = None) -> DataFrame:
     """Mart: spread, 30-row volatility and 7/30/90-row moving averages per observation."""
     def build(d, l):
         d = add_rolling_volatility(add_daily_return(d, l), l)
         return add_moving_averages(d, l)
     base = intraday_spread(rates.select(*SERIES, "timestamp", "source_kind", "close", "high", "low"))
-    out = _framed(base.drop("high", "low"), MART_HALO, build, chunk_rows)
+    out = _framed(base.drop("high", "low"), MART_HALO, build, chunk_rows, largest)
     return out.select(*SERIES, "timestamp", "source_kind", "close", "intraday_spread_pct",
                       "rolling_30_observation_volatility", "ma_7", "ma_30", "ma_90",
                       "rolling_sample_count")

@@ -97,9 +97,11 @@ def with_ordinal(df: DataFrame, keys, order) -> DataFrame:
 
 
 def layout(df: DataFrame, halo: int, keys=SERIES_KEY, order=("timestamp",),
-           chunk_rows: int = CHUNK_ROWS) -> tuple[DataFrame, Layout]:
+           chunk_rows: int = CHUNK_ROWS, largest: int | None = None) -> tuple[DataFrame, Layout]:
     """Lay out ``df`` for windows reaching at most ``halo`` rows back.
 
+    ``largest`` is the size of the largest series when the caller already
+    knows it (several marts over one table need the check only once).
     Returns the laid-out frame and its :class:`Layout`; pass both to
     :func:`finish` after adding window columns.
     """
@@ -107,7 +109,8 @@ def layout(df: DataFrame, halo: int, keys=SERIES_KEY, order=("timestamp",),
         raise ValueError("halo must be smaller than chunk_rows")
     keys = list(keys)
     order = [F.col(o) if isinstance(o, str) else o for o in order]
-    if largest_series(df, keys) <= chunk_rows:
+    largest = largest_series(df, keys) if largest is None else largest
+    if largest <= chunk_rows:
         return df.repartition(*[F.col(k) for k in keys]), Layout(keys, order, False, halo, chunk_rows)
     ranked = with_ordinal(df, keys, order)
     in_tail = (F.col(_RN) % chunk_rows) >= (chunk_rows - halo)

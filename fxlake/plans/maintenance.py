@@ -168,11 +168,13 @@ def daily_batch_run(spark, tables_dir, as_of=AS_OF, run_id="daily-1",
     out = out_dir or fresh_dir(spark, "daily_batch_run")
     res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
     rates = load.stored_table(spark, res.rates)
+    from fxlake.operators import series
+    largest = series.largest_series(rates, series.SERIES_KEY)  # one check for both marts
     outputs = {
         "rates": rates,
-        "currency_performance_mart": write_table(returns.currency_performance(rates),
+        "currency_performance_mart": write_table(returns.currency_performance(rates, largest=largest),
                                                  f"{out}/currency_performance_mart", ["data_source"]),
-        "volatility_trends_mart": write_table(returns.volatility_trends(rates),
+        "volatility_trends_mart": write_table(returns.volatility_trends(rates, largest=largest),
                                               f"{out}/volatility_trends_mart", MART_PARTITIONS),
         "data_quality_mart": write_table(quality.quality_metrics(rates, as_of).coalesce(1),
                                          f"{out}/data_quality_mart"),
