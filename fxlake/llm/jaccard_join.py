@@ -4,7 +4,8 @@ The join is exact.  Tokens (hashed 5-grams) have one global order, rare ones
 first.  Two documents with a Jaccard similarity of 0.75 or more share at least
 k tokens among the first n/4 + k of each, for every k, so only these prefixes
 are compared.  A document whose prefix holds frequent tokens gets a longer one
-and must share correspondingly more tokens before a pair is verified.
+and must share correspondingly more tokens before a pair is verified; how many
+exactly follows from both sizes and both prefix lengths.
 
 Large groups of near copies would give pairs without end.  So documents are
 first compared with one pivot per shared token, which joins such groups with a
@@ -29,7 +30,7 @@ SIZE = 5
 MAX_MATCHES = 6
 #: Counters over all tokens of the corpus; frequent tokens stand out of their bucket's average.
 BUCKETS = 1 << 18
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 
 
 def shingles(words: Column, size: int = SIZE) -> Column:
@@ -56,8 +57,8 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return np.where(counts > usual + 6 * np.sqrt(usual) + 1, counts - usual, 0).astype(np.float32)
 
 
-def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: int = MAX_MATCHES) -> tuple[np.ndarray, np.ndarray, int]:
-    """A document's prefix tokens, the number of matches from which each belongs to it, and the number asked for.
+def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: int = MAX_MATCHES) -> tuple[np.ndarray, int]:
+    """A document's prefix tokens and the number of matches it asks for.
 
     With k matches asked for, the prefix has k - 1 more tokens than the
     shortest.  Each token costs its frequency in candidates to list, and about
@@ -70,20 +71,19 @@ def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: in
     ks = np.arange(1, min(max_matches, n - shortest + 1) + 1)
     listed = np.cumsum(hot[order])[shortest + ks - 2]
     k = int(ks[np.argmin(listed + 10 * listed / ks**2)])
-    chosen = order[:shortest + k - 1]
-    return tokens[chosen], np.maximum(1, np.arange(len(chosen)) - shortest + 2), k
+    return tokens[order[:shortest + k - 1]], k
 
 
 def _prefixes(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Rows (token, node, info); ``info`` packs set size, matches asked for and the token's level."""
+    """Rows (token, node, info) for each prefix token; ``info`` is 16 * set size + matches asked for."""
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)  # of fixed size, one number a bucket
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for node, tokens in zip(batch["node"], batch["tokens"]):
-                chosen, levels, k = adaptive_prefix(np.asarray(tokens, np.int64), shared.value)
-                parts.append((chosen, np.full(len(chosen), node), len(tokens) << 8 | k << 4 | levels))
+                chosen, k = adaptive_prefix(np.asarray(tokens, np.int64), shared.value)
+                parts.append((chosen, np.full(len(chosen), node), np.full(len(chosen), 16 * len(tokens) + k)))
             if parts:
                 yield pd.DataFrame(dict(zip(("token", "node", "info"), map(np.concatenate, zip(*parts)))))
 
@@ -91,17 +91,29 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
             .mapInPandas(choose, "token long, node long, info long"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of 0.75 or more."""
+def _enough(matches: Column, info_a: Column, info_b: Column) -> Column:
+    """Whether a pair with so many common prefix tokens can reach the similarity.
+
+    All other common tokens lie behind one of the two prefixes, which leaves
+    room for ``rest`` of them at most.
+    """
+    a, b = F.shiftright(info_a, 4), F.shiftright(info_b, 4)
+    rest = F.greatest(*[F.ceil(3 * n / 4) - info.bitwiseAND(F.lit(15)) for n, info in ((a, info_a), (b, info_b))])
+    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (matches >= F.ceil(3 * (a + b) / 7) - rest)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.75 or more."""
+    pairs = materialize(pairs, "jaccard-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
+    asked = materialize(asked.select(F.col("node").alias("asked"), "first_id"), "jaccard-nodes")
+    sets = materialize(
+        texts.join(maybe_broadcast(asked), (F.col("node") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
+                   "left_semi").select("node", shingles(F.col("words")).alias("tokens")), "jaccard-sets")
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     near = 100 * both >= 75 * (F.size("tokens_a") + F.size("tokens_b") - both)
-    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
-
-
-def _near_sizes(a: Column, b: Column) -> Column:
-    a, b = F.shiftright(a, 8), F.shiftright(b, 8)
-    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+    return materialize(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "jaccard-links")
 
 
 def _labelled(shared: DataFrame, edges: DataFrame | None) -> DataFrame:
@@ -129,36 +141,29 @@ def linked_components(docs: DataFrame) -> DataFrame:
         _prefixes(texts, _frequencies(texts))
         .select("*", F.min("node").over(token).alias("lo"), F.max("node").over(token).alias("hi"))
         .where("lo <> hi").select("token", "node", "info").distinct(), "jaccard-tokens")
-    first = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    asked = shared.select("node").distinct().join(first, "node").select(F.col("node").alias("asked"), F.col("doc_id").alias("first_id"))
-    sets = materialize(
-        texts.join(maybe_broadcast(materialize(asked, "jaccard-nodes")),
-                   (F.col("node") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .select("node", shingles(F.col("words")).alias("tokens")), "jaccard-sets")
+    first = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     edges = None
     for turn in range(PIVOT_ROUNDS):
         rows = _labelled(shared, edges)
-        pivots = rows.groupBy("token").agg(F.min_by(F.struct("node", "info", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        pairs = (rows.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
-                 .where(_near_sizes(F.col("info"), F.col("pivot.info")))
-                 .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-        new = materialize(_verified(pairs, sets), "jaccard-links")
+        pivots = rows.groupBy("token").agg(
+            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        met = (rows.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
+               .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
+        one, other = (rows.select("token", F.col("node").alias(c), F.col("info").alias(f"info_{c}")) for c in "ab")
+        pairs = (met.join(other, "b").join(one, ["a", "token"]).groupBy("a", "b", "info_a", "info_b").count()
+                 .where(_enough(F.col("count"), F.col("info_a"), F.col("info_b"))).select("a", "b"))
+        new = _verified(pairs, texts, first)
         edges = new if edges is None else edges.unionByName(new)
 
     rows = _labelled(shared, edges)
     cells = rows.select("token", "component").distinct()
     met = cells.join(cells.select("token", F.col("component").alias("other")), "token").where("component < other")
-    right = rows.select("token", F.col("component").alias("other"), F.col("node").alias("b"), F.col("info").alias("info_b"))
-    matches = lambda info: F.shiftright(info, 4).bitwiseAND(F.lit(15))
-    level = lambda info: info.bitwiseAND(F.lit(15))
-    asked_for = F.least(matches(F.col("info")), matches(F.col("info_b")))
-    pairs = (rows.join(met, ["token", "component"]).join(right, ["token", "other"])
-             .where(_near_sizes(F.col("info"), F.col("info_b")))
-             .where(F.greatest(level(F.col("info")), level(F.col("info_b"))) <= asked_for)
-             .groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("matches"), F.first(asked_for).alias("asked_for"))
-             .where("matches >= asked_for").select("a", "b"))
-    labels = components(edges.unionByName(materialize(_verified(pairs, sets), "jaccard-links")))
+    other = rows.select("token", F.col("component").alias("other"), F.col("node").alias("b"), F.col("info").alias("info_b"))
+    pairs = (rows.join(met, ["token", "component"]).join(other, ["token", "other"])
+             .groupBy(F.col("node").alias("a"), "b", "info", "info_b").count()
+             .where(_enough(F.col("count"), F.col("info"), F.col("info_b"))).select("a", "b"))
+    labels = components(edges.unionByName(_verified(pairs, texts, first)))
 
     placed = members.join(maybe_broadcast(labels), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.xxhash64("doc_id")))
@@ -170,3 +175,13 @@ def linked_components(docs: DataFrame) -> DataFrame:
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every row of ``documents``."""
     return linked_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, with all columns, without those linked to one of a smaller id.
+
+    Rows without an id stay, and so do rows that repeat the id of a kept document.
+    """
+    linked = materialize(linked_components(docs), "jaccard-components")
+    again = linked.where("component_id < doc_id").select(F.col("doc_id").alias("again")).distinct()
+    return docs.join(maybe_broadcast(again), docs["doc_id"] == F.col("again"), "left_anti")
