@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fxlake.config import materialize, maybe_broadcast
 from fxlake.llm.components import components
-from fxlake.llm.text import let, lower_ascii, spaced_words
+from fxlake.llm.text import lower_ascii, spaced_words
 
 SIZE = 5
 MAX_MATCHES = 6
@@ -33,11 +33,14 @@ BUCKETS = 1 << 18
 PIVOT_ROUNDS = 1
 
 
-def shingles(words: Column, size: int = SIZE) -> Column:
-    """The distinct hashes of all runs of ``size`` words; of the whole text if it has fewer."""
-    runs = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, size)])),
+def word_runs(words: Column, size: int = SIZE) -> Column:
+    """The hashes of all runs of ``size`` words, in order; of the whole text if it has fewer."""
+    return F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, size)])),
                    F.lit(1), F.greatest(F.size(words) - (size - 1), F.least(F.size(words), F.lit(1))))
-    return F.array_distinct(runs)
+
+
+def shingles(words: Column) -> Column:
+    return F.array_distinct(word_runs(words))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
     """For each bucket, how many tokens it holds above the average of all: an estimate of its hot ones."""
-    tokens = texts.select(F.explode(shingles(F.col("words"))).alias("token"))
+    tokens = texts.select(F.explode(word_runs(F.col("words"))).alias("token"))
     rows = tokens.groupBy(F.pmod("token", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
     counts = np.zeros(BUCKETS)
     for bucket, count in rows:
@@ -102,14 +105,17 @@ def _enough(matches: Column, info_a: Column, info_b: Column) -> Column:
     return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (matches >= F.ceil(3 * (a + b) / 7) - rest)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.75 or more."""
+def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.75 or more.
+
+    Documents are picked by id before their texts are taken apart.
+    """
     pairs = materialize(pairs, "jaccard-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     asked = materialize(asked.select(F.col("node").alias("asked"), "first_id"), "jaccard-nodes")
-    sets = materialize(
-        texts.join(maybe_broadcast(asked), (F.col("node") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
-                   "left_semi").select("node", shingles(F.col("words")).alias("tokens")), "jaccard-sets")
+    picked = docs.select("doc_id", "text").join(maybe_broadcast(asked), F.col("doc_id").eqNullSafe(F.col("first_id")))
+    sets = materialize(_texts(picked.select(F.struct("doc_id", "asked").alias("doc_id"), "text"))
+                       .where("node = doc_id.asked").select("node", shingles(F.col("words")).alias("tokens")), "jaccard-sets")
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     near = 100 * both >= 75 * (F.size("tokens_a") + F.size("tokens_b") - both)
@@ -153,7 +159,7 @@ def linked_components(docs: DataFrame) -> DataFrame:
         one, other = (rows.select("token", F.col("node").alias(c), F.col("info").alias(f"info_{c}")) for c in "ab")
         pairs = (met.join(other, "b").join(one, ["a", "token"]).groupBy("a", "b", "info_a", "info_b").count()
                  .where(_enough(F.col("count"), F.col("info_a"), F.col("info_b"))).select("a", "b"))
-        new = _verified(pairs, texts, first)
+        new = _verified(pairs, docs, first)
         edges = new if edges is None else edges.unionByName(new)
 
     rows = _labelled(shared, edges)
@@ -163,7 +169,7 @@ def linked_components(docs: DataFrame) -> DataFrame:
     pairs = (rows.join(met, ["token", "component"]).join(other, ["token", "other"])
              .groupBy(F.col("node").alias("a"), "b", "info", "info_b").count()
              .where(_enough(F.col("count"), F.col("info"), F.col("info_b"))).select("a", "b"))
-    labels = components(edges.unionByName(_verified(pairs, texts, first)))
+    labels = components(edges.unionByName(_verified(pairs, docs, first)))
 
     placed = members.join(maybe_broadcast(labels), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.xxhash64("doc_id")))
