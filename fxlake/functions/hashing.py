@@ -10,9 +10,10 @@ REFERENCE_TAG = "ECB_REFERENCE_RATE"  # last field of every Merkle leaf text
 def fixed10(x: Column) -> Column:
     """A number in plain notation with exactly ten decimals, ties away from zero; NULL stays NULL.
 
-    (``format_string`` alone would write a NULL as the text ``null``.)
+    (``format_string`` alone would write a NULL as the text ``null``, and a
+    negative zero with its sign, though it equals zero.)
     """
-    return F.when(x.isNotNull(), F.format_string("%.10f", x))
+    return F.when(x.isNotNull(), F.format_string("%.10f", F.when(x == 0, F.lit(0.0)).otherwise(x)))
 
 
 def content_hash(kind: Column, open_: Column, high: Column, low: Column, close: Column,

@@ -70,8 +70,8 @@ def freshness_breaches(rates: DataFrame, as_of, allowed_lag_seconds: int) -> Dat
     """Series whose newest observation is more than the allowed lag older than ``as_of``."""
     newest = rates.groupBy(*SERIES).agg(F.max("timestamp").alias("latest_timestamp"))
     lag = seconds_between(ts_lit(as_of), F.col("latest_timestamp"))
-    return (newest.withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > allowed_lag_seconds))
+    exact = F.unix_micros(ts_lit(as_of)) - F.unix_micros("latest_timestamp")
+    return newest.withColumn("lag_seconds", lag).where(exact > allowed_lag_seconds * 1_000_000)
 
 
 def constraint_violations(landing: DataFrame) -> DataFrame:

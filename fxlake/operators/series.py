@@ -143,13 +143,15 @@ def period_first(laid: DataFrame, lay: Layout, value: str, period: Column, name:
     # rows, so the carry table stays small.
     own = laid.where(~F.col(_HALO))
     firsts = own.groupBy(*lay.keys, p).agg(
-        F.min_by(value, _RN).alias("_carry"), F.min(_RN).alias("_first_rn"),
+        F.min_by(F.struct(F.col(value).alias("v")), _RN).alias("_carry"), F.min(_RN).alias("_first_rn"),
         F.max(_RN).alias("_last_rn"))
     visible_start = F.floor(F.col("_last_rn") / lay.chunk_rows) * lay.chunk_rows - lay.halo
     carry = maybe_broadcast(firsts.where(F.col("_first_rn") < visible_start).select(*lay.keys, p, "_carry"))
     out = laid.alias("l").join(carry.alias("c"),
                                _null_safe_on(laid.alias("l"), carry.alias("c"), [*lay.keys, p]), "left")
-    return (out.select("l.*", F.coalesce(F.col("c._carry"), F.col(f"l.{local_col}")).alias(name))
+    # A carried first value counts even where it is NULL.
+    anchor = F.when(F.col("c._carry").isNotNull(), F.col("c._carry.v")).otherwise(F.col(f"l.{local_col}"))
+    return (out.select("l.*", anchor.alias(name))
             .drop(p, start, local_col))
 
 

@@ -34,12 +34,16 @@ AV_SERIES = "Time Series FX (Daily)"
 AV_FIELDS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close"}
 
 _S = StringType()
-AV_SCHEMA = StructType([StructField(AV_SERIES, MapType(_S, MapType(_S, _S)))])
-TD_SCHEMA = StructType([StructField("values", ArrayType(StructType(
-    [StructField(n, _S) for n in ("datetime", "open", "high", "low", "close", "volume")])))])
+# Entries are read as JSON text first and parsed one by one, so an entry of the
+# wrong shape costs its own fields and not the body.
+AV_SCHEMA = StructType([StructField(AV_SERIES, MapType(_S, _S))])
+AV_ENTRY = MapType(_S, _S)
+TD_SCHEMA = StructType([StructField("values", ArrayType(_S))])
+TD_ENTRY = StructType([StructField(n, _S) for n in ("datetime", "open", "high", "low", "close", "volume")])
 ERA_SCHEMA = StructType([StructField("time_last_update_unix", _S),
                          StructField("conversion_rates", MapType(_S, _S))])
-ECB_SCHEMA = ArrayType(StructType([StructField(n, _S) for n in ("date", "base", "quote", "rate")]))
+ECB_SCHEMA = ArrayType(_S)
+ECB_ENTRY = StructType([StructField(n, _S) for n in ("date", "base", "quote", "rate")])
 
 PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -68,9 +72,20 @@ def _date(text: Column) -> Column:
 
 
 def _datetime(text: Column) -> Column:
-    return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-                      F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
-                      _date(text))
+    """An ISO date, or date and time with an optional fraction and offset (``Z``, ``+02:00`` or ``+0200``)."""
+    full = text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:?\d\d)?$")
+    with_colon = F.regexp_replace(text, r"(:\d\d(?:\.\d+)?[+-]\d\d)(\d\d)$", "$1:$2")
+    return F.when(full, with_colon.try_cast("timestamp")).otherwise(_date(text))
+
+
+def _is_json(body: Column) -> Column:
+    """Whether a body is one JSON value; repeated keys are allowed.
+
+    Inside brackets it must be the only element, and inside braces a value:
+    either wrapping alone would let a stray closing sign of its own kind pass.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull(), F.lit(False))
 
 
 def _is_object(body: Column) -> Column:
@@ -83,16 +98,18 @@ def _is_array(body: Column) -> Column:
 
 def _alpha_vantage(body: Column, series: Column):
     shape = F.when(~_is_object(body) | F.coalesce(F.size(series) <= 0, F.lit(True)), "no_series")
-    rows = F.transform(F.map_entries(series), lambda e, i: _row(
-        i, _date(e["key"]), "ohlc",
-        *[number(F.try_element_at(e["value"], F.lit(AV_FIELDS[f]))) for f in ("open", "high", "low", "close")],
+    entries = F.transform(F.map_entries(series), lambda e: F.struct(
+        e["key"].alias("day"), F.from_json(e["value"], AV_ENTRY).alias("bar")))
+    rows = F.transform(entries, lambda e, i: _row(
+        i, _date(e["day"]), "ohlc",
+        *[number(F.try_element_at(e["bar"], F.lit(AV_FIELDS[f]))) for f in ("open", "high", "low", "close")],
         None))
     return shape, rows
 
 
 def _twelve_data(body: Column, values: Column):
     shape = F.when(~_is_object(body) | F.coalesce(F.size(values) <= 0, F.lit(True)), "no_values")
-    rows = F.transform(values, lambda v, i: _row(
+    rows = F.transform(F.transform(values, lambda v: F.from_json(v, TD_ENTRY)), lambda v, i: _row(
         i, _datetime(v["datetime"]), "ohlc", number(v["open"]), number(v["high"]),
         number(v["low"]), number(v["close"]), number(v["volume"])))
     return shape, rows
@@ -111,7 +128,7 @@ def _exchange_rate_api(body: Column, parsed: Column, quote: Column, fetched_at:
 
 def _ecb(body: Column, items: Column, quote: Column):
     want = F.upper(quote)
-    tagged = F.transform(items, lambda v, i: F.struct(
+    tagged = F.transform(F.transform(items, lambda v: F.from_json(v, ECB_ENTRY)), lambda v, i: F.struct(
         (v["quote"] == want).alias("_keep"),
         _row(i, _date(v["date"]), "reference_rate", None, None, None, number(v["rate"]), None).alias("_r")))
     rows = F.transform(F.filter(tagged, lambda t: F.coalesce(t["_keep"], F.lit(False))), lambda t: t["_r"])
@@ -161,7 +178,7 @@ def parsed_attempts(attempts: DataFrame, dedup: bool = True, strict: bool = Fals
     # Parse each body once, by its own source's schema, in its own column;
     # everything below reads these columns.
     a = (distinct_attempts(attempts) if dedup else attempts).withColumn(
-        "_ok", F.col("error").isNull() & F.try_parse_json(body).isNotNull())
+        "_ok", F.col("error").isNull() & _is_json(body))
     ok = F.col("_ok")
     a = a.select(
         "*",

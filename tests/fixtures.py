@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
+from collections import namedtuple
 
 from fxlake import schemas
 
@@ -30,3 +33,29 @@ def rates_frame(spark, rows):
     """Canonical rate rows ``(source, pair, timestamp, kind, open, high, low, close, volume)``."""
     return spark.createDataFrame(rows, schemas.StructType(
         [f for f in schemas.STORED_RATES.fields if f.name in schemas.RATE_COLUMNS]))
+
+
+Rate = namedtuple("Rate", "pair time kind open high low close volume")
+
+
+def _prices(r):
+    return [p for p in (r.open, r.high, r.low, r.close) if p is not None]
+
+
+# What can be wrong with a rate row whose pair is already normalised, in the order in which faults are named.
+FAULTS = {
+    "invalid_pair": lambda r: not re.fullmatch("[A-Z]{3}/[A-Z]{3}", r.pair or ""),
+    "malformed_value": lambda r: None in (r.time, r.close) or r.kind not in {"ohlc", "reference_rate"}
+    or not all(map(math.isfinite, [*_prices(r), r.volume or 0])),
+    "non_positive_close": lambda r: r.close <= 0,
+    "ohlc_missing": lambda r: r.kind == "ohlc" and len(_prices(r)) < 4,
+    "ohlc_non_positive": lambda r: r.kind == "ohlc" and min(_prices(r)) <= 0,
+    "high_inconsistent": lambda r: r.kind == "ohlc" and r.high != max(_prices(r)),
+    "low_inconsistent": lambda r: r.kind == "ohlc" and r.low != min(_prices(r)),
+    "negative_volume": lambda r: (r.volume or 0) < 0,
+}
+
+
+def first_fault(*fields):
+    rate = Rate(*fields)
+    return next((name for name, applies in FAULTS.items() if applies(rate)), None)

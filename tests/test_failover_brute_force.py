@@ -11,7 +11,7 @@ import pytest
 from fxlake.plans import extraction
 from fxlake.sources.tables import read_table
 from tests.conftest import tables_dir
-from tests.test_validation_properties import reason
+from tests.fixtures import first_fault
 
 NUM = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 UTC = dt.timezone.utc
@@ -51,18 +51,17 @@ def parse(a):
     """
     src, body, quote = a["data_source"], a["body"], a["quote"].upper()
     doc = json.loads(body)
-    if src == "alpha_vantage":
-        series = doc.get("Time Series FX (Daily)") if isinstance(doc, dict) else None
-        if not isinstance(series, dict) or not series:
-            return "no_series", []
-        return None, [(day(k), "ohlc", *(num(v.get(f)) for f in ("1. open", "2. high", "3. low", "4. close")), None)
-                      for k, v in series.items()]
-    if src == "twelve_data":
-        values = doc.get("values") if isinstance(doc, dict) else None
-        if not isinstance(values, list) or not values:
-            return "no_values", []
-        return None, [(moment(v.get("datetime")), "ohlc", num(v.get("open")), num(v.get("high")), num(v.get("low")),
-                       num(v.get("close")), num(v.get("volume"))) for v in values]
+    if src in ("alpha_vantage", "twelve_data"):
+        name, empty, missing = {"alpha_vantage": ("Time Series FX (Daily)", {}, "no_series"),
+                                "twelve_data": ("values", [], "no_values")}[src]
+        found = doc.get(name) if isinstance(doc, dict) else None
+        if type(found) is not type(empty) or found == empty:
+            return missing, []
+        if src == "alpha_vantage":
+            bars = [(day(k), v, ("1. open", "2. high", "3. low", "4. close")) for k, v in found.items()]
+        else:
+            bars = [(moment(v.get("datetime")), v, ("open", "high", "low", "close", "volume")) for v in found]
+        return None, [(ts, "ohlc", *([num(v.get(f)) for f in fields] + [None])[:5]) for ts, v, fields in bars]
     if src == "exchange_rate_api":
         rates = doc.get("conversion_rates") if isinstance(doc, dict) else None
         if not isinstance(rates, dict) or quote not in rates:
@@ -107,7 +106,7 @@ def outcome(a):
         return shape, 0
     pair = f"{a['base'].upper()}/{a['quote'].upper()}"
     kept = [r for r in rows if keeps(a, r[0])]
-    valid = [r for r in kept if reason(pair, r[0], *r[1:]) is None]
+    valid = [r for r in kept if first_fault(pair, r[0], *r[1:]) is None]
     if not kept:
         return "empty_response", 0
     return (None if valid else "no_valid_rows"), len(valid)
@@ -210,7 +209,7 @@ def test_winning_rates(spark, truth):
         pair = f"{win['base'].upper()}/{win['quote'].upper()}"
         for pos, row in zip(positions(win), parse(win)[1]):
             if keeps(win, row[0]):
-                want[(win["attempt_id"], pos)] = (rid, row[5], reason(pair, *row))
+                want[(win["attempt_id"], pos)] = (rid, row[5], first_fault(pair, *row))
     got = {(r["attempt_id"], r["position"]): (r["request_id"], r["close"], r["failure_reason"])
            for r in extraction.winning_rates(spark, path).collect()}
     assert got == want

@@ -11,7 +11,7 @@ from fxlake.plans import load
 from fxlake.sources.tables import read_table
 from tests.conftest import tables_dir
 from tests.test_failover_brute_force import UTC, keeps, outcome, parse, positions
-from tests.test_validation_properties import reason
+from tests.fixtures import first_fault
 
 AS_OF = dt.datetime(2026, 9, 1, tzinfo=UTC)
 LOOKBACK = dt.timedelta(days=3)
@@ -61,7 +61,7 @@ def expected_table(spark, path, trace=None, lookback=LOOKBACK):
                 continue
             if trace is not None:
                 trace.setdefault(group, {"extracted": 0, "rejected": 0})["extracted"] += 1
-            if reason(pair, ts, kind, o, h, l, c, v) is not None:
+            if first_fault(pair, ts, kind, o, h, l, c, v) is not None:
                 if trace is not None:
                     trace[group]["rejected"] += 1
                 continue

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fxlake import schemas
 from fxlake.sources import providers
 
@@ -38,6 +40,14 @@ CASES = [
     (12, "twelve_data", None, "Timeout: read timed out after 15s", "USD", "Timeout: read timed out after 15s", 0),
     (13, "alpha_vantage", '{"Time Series FX (Daily)":{"2026-08-18":{"1. open":"1.1"', None, "USD",
      "invalid_json", 0),
+    # Bodies with one fault of their own: a repeated key, trailing text, stray brackets, entries of the wrong shape.
+    (14, "exchange_rate_api", '{"result":"ok","result":"ok","conversion_rates":{"USD":1.15}}', None, "USD", None, 1),
+    (15, "exchange_rate_api", '{"conversion_rates":{"USD":1.15}}<html>', None, "USD", "invalid_json", 0),
+    (16, "exchange_rate_api", '{"conversion_rates":{"USD":1.15}}]', None, "USD", "invalid_json", 0),
+    (17, "exchange_rate_api", '{"conversion_rates":{"USD":1.15}}}', None, "USD", "invalid_json", 0),
+    (18, "alpha_vantage", AV_OK.replace('"2026-08-17":', '"2026-08-16":"N/A","2026-08-17":'), None, "USD", None, 3),
+    (19, "ecb_via_frankfurter", ECB_OK[:-1] + ',"x"]', None, "USD", None, 1),
+    (20, "twelve_data", TD_OK.replace('"values":[', '"values":["x",'), None, "USD", None, 3),
 ]
 
 
@@ -59,7 +69,7 @@ def test_outcomes_and_counts(spark):
 def test_canonical_rows(spark):
     rows = providers.canonical_rates(_attempts(spark)).collect()
     by = {(r["attempt_id"], r["position"]): r for r in rows}
-    assert len(rows) == 7
+    assert len(rows) == sum(n for *_, n in CASES)
     av = by[(1, 0)]
     assert av["currency_pair"] == "EUR/USD" and av["timestamp"] == dt.datetime(2026, 8, 18)
     assert (av["open"], av["high"], av["low"], av["close"], av["volume"]) == (1.1, 1.2, 1.0, 1.15, None)
@@ -74,7 +84,7 @@ def test_canonical_rows(spark):
 
 def test_since_rules(spark):
     since = dt.datetime(2026, 8, 18, 10, 0, tzinfo=UTC)
-    rows = providers.filter_since(_attempts(spark, since=since)).collect()
+    rows = providers.filter_since(_attempts(spark, CASES[:13], since=since)).collect()
     kept = {(r["attempt_id"], r["position"]) for r in rows}
     # Alpha Vantage compares instants (both rows are before 10:00); Twelve Data and ECB compare
     # dates; ExchangeRate-API is never bounded.
@@ -93,3 +103,11 @@ def test_strict_mode_fails_a_response_with_an_invalid_row(spark):
     # attempt 1 has one valid and one malformed row
     assert lax[1] is None and strict[1] == "invalid_row: malformed_value"
     assert strict[3] is None and strict[5] is None
+
+
+def test_twelve_data_times(spark):
+    texts = {"2026-08-18T04:00:00": 4, "2026-08-18 04:00:00+0200": 2, "2026-08-18T04:00:00.000+02:00": 2,
+             "2026-08-18 04:00:00Z": 4, "2026-08-18": 0, "2026-8-18T4": None, "soon": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", providers._datetime(F.col("t")).alias("at"))
+    got = {r["t"]: r["at"] and r["at"].astimezone(UTC).hour for r in rows.collect()}
+    assert got == texts

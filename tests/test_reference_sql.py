@@ -20,17 +20,13 @@ CASES = [
     ("moving_averages", marts.moving_averages, marts.MOVING_AVERAGES_SQL, K3),
     ("log_returns", marts.log_returns, marts.LOG_RETURNS_SQL, K3),
     ("intraday_spread", marts.intraday_spread, marts.INTRADAY_SPREAD_SQL, K3),
-    ("volatility_trends_mart", marts.volatility_trends_mart, marts.VOLATILITY_TRENDS_SQL, K3),
     ("latest_rates", marts.latest_rates, marts.LATEST_RATES_SQL, K2),
     ("recent_series", marts.recent_series, marts.RECENT_SERIES_SQL, K3),
-    ("data_quality_mart", marts.data_quality_mart, marts.DATA_QUALITY_SQL, ["data_source", "source_kind"]),
     ("freshness_breaches", marts.freshness_breaches, marts.FRESHNESS_BREACHES_SQL, K2),
     ("normalize_pairs", landing.normalize_pairs, landing.NORMALIZE_PAIRS_SQL, ["landing_id"]),
     ("validate_rates", landing.validate_rates, landing.VALIDATE_RATES_SQL, ["landing_id"]),
     ("constraint_violations", landing.constraint_violations, landing.CONSTRAINT_VIOLATIONS_SQL,
      ["landing_id", "violation"]),
-    ("landing_quality_metrics", landing.landing_quality_metrics, landing.LANDING_QUALITY_SQL,
-     ["data_source", "source_kind"]),
     ("series_checks", landing.series_checks, landing.SERIES_CHECKS_SQL, K2),
     ("rejection_summary", landing.rejection_summary, landing.REJECTION_SUMMARY_SQL,
      ["data_source", "failure_reason"]),

@@ -1,71 +1,37 @@
-"""Validation rules against a plain-Python statement of the same rules, on generated rows."""
+"""Validation outcomes as a table: each row names what is wrong with it, and the first fault counts."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-import re
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 
 from fxlake import schemas
 from fxlake.operators import landing
 
 TS = dt.datetime(2026, 8, 18, tzinfo=dt.timezone.utc)
-PAIR = re.compile(r"[A-Z]{3}/[A-Z]{3}")
-
-
-def normalise(pair):
-    if pair is None:
-        return None
-    p = pair.upper().replace("-", "/").replace("_", "/")
-    if "/" not in p and len(p) == 6:
-        p = p[:3] + "/" + p[3:]
-    return p
-
-
-def bad(x):
-    return x is not None and (math.isnan(x) or math.isinf(x))
-
-
-def reason(pair, ts, kind, o, h, l, c, v):
-    p = normalise(pair)
-    if p is None or not PAIR.fullmatch(p):
-        return "invalid_pair"
-    if ts is None or c is None or any(bad(x) for x in (o, h, l, c, v)) or kind not in ("ohlc", "reference_rate"):
-        return "malformed_value"
-    if c <= 0:
-        return "non_positive_close"
-    if kind == "ohlc":
-        if o is None or h is None or l is None:
-            return "ohlc_missing"
-        if min(o, h, l) <= 0:
-            return "ohlc_non_positive"
-        if h < max(o, c, l):
-            return "high_inconsistent"
-        if l > min(o, c, h):
-            return "low_inconsistent"
-    if v is not None and v < 0:
-        return "negative_volume"
-    return None
-
-
-# Pair spellings and prices, many deliberately malformed, made up for the test.
-pairs = st.one_of(st.none(), st.sampled_from(["EUR/USD", "eurusd", "eur-usd", "EUR_USD", " EUR/USD", "EUR/USD\n",
-                                              "EURO/USD", "EUR USD", "abcdef", "GBP/usd", "é/USD", ""]),
-                  st.text(alphabet="AEUSDRGBP/-_ ", max_size=8))
-prices = st.one_of(st.none(), st.sampled_from([0.0, -1.0, 1.0, 1.1, 1.2, float("nan"), float("inf")]),
-                   st.floats(min_value=-2, max_value=3, allow_nan=False))
-rows = st.tuples(pairs, st.sampled_from([TS, None]), st.sampled_from(["ohlc", "reference_rate", "tick", "OHLC", None]),
-                 prices, prices, prices, prices, prices)
-
-
-@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(rows, min_size=50, max_size=200))
-def test_rules_match_plain_statement(spark, batch):
-    data = [(i, "run", TS, "src", *r) for i, r in enumerate(batch)]
-    df = spark.createDataFrame(data, schemas.RATE_LANDING)
+NAN, INF = float("nan"), float("inf")
+
+# Made up for the test: pair, time, kind, open, high, low, close, volume -> normalised pair, reason.
+CASES = [
+    (("EUR/USD", TS, "ohlc", 1.1, 1.2, 1.0, 1.1, None), "EUR/USD", None),
+    (("eurusd", TS, "reference_rate", None, None, None, 1.1, None), "EUR/USD", None),
+    (("eur-usd", TS, "reference_rate", None, None, None, 1.1, 0.0), "EUR/USD", None),
+    ((" EUR/USD", TS, "ohlc", 1.1, 1.2, 1.0, 1.1, None), " EUR/USD", "invalid_pair"),
+    (("EUR/USD\n", None, "ohlc", 1.1, 1.2, 1.0, 1.1, None), "EUR/USD\n", "invalid_pair"),
+    ((None, TS, "ohlc", 1.1, 1.2, 1.0, 1.1, None), None, "invalid_pair"),
+    (("EUR/USD", None, "ohlc", 1.1, 1.2, 1.0, -1.0, None), "EUR/USD", "malformed_value"),
+    (("EUR/USD", TS, "OHLC", 1.1, 1.2, 1.0, 1.1, None), "EUR/USD", "malformed_value"),
+    (("EUR/USD", TS, "ohlc", NAN, 1.2, 1.0, 1.1, None), "EUR/USD", "malformed_value"),
+    (("EUR/USD", TS, "reference_rate", None, None, None, INF, None), "EUR/USD", "malformed_value"),
+    (("EUR/USD", TS, "ohlc", None, 1.2, 1.0, 0.0, -1.0), "EUR/USD", "non_positive_close"),
+    (("EUR/USD", TS, "ohlc", None, 1.2, 0.0, 1.1, None), "EUR/USD", "ohlc_missing"),
+    (("EUR/USD", TS, "ohlc", 1.1, 1.0, 0.0, 1.1, None), "EUR/USD", "ohlc_non_positive"),
+    (("EUR/USD", TS, "ohlc", 1.1, 1.0, 1.15, 1.1, None), "EUR/USD", "high_inconsistent"),
+    (("EUR/USD", TS, "ohlc", 1.1, 1.2, 1.15, 1.1, -1.0), "EUR/USD", "low_inconsistent"),
+    (("EUR/USD", TS, "ohlc", 1.1, 1.2, 1.0, 1.1, -1.0), "EUR/USD", "negative_volume"),
+]
+
+
+def test_first_fault_counts(spark):
+    df = spark.createDataFrame([(i, "run", TS, "src", *case) for i, (case, _, _) in enumerate(CASES)], schemas.RATE_LANDING)
     got = {r["landing_id"]: (r["normalised_pair"], r["failure_reason"]) for r in landing.validate_rates(df).collect()}
-    for i, (pair, ts, kind, o, h, l, c, v) in enumerate(batch):
-        assert got[i] == (normalise(pair), reason(pair, ts, kind, o, h, l, c, v)), batch[i]
+    assert got == {i: (pair, reason) for i, (_, pair, reason) in enumerate(CASES)}
