@@ -108,10 +108,11 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
 def _file_strings(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, raw in zip(batch["text_key"], batch["raw"]):
-                gram, at, first, last = anchors(raw)
-                if len(gram):
-                    yield pd.DataFrame({"gram": gram, "text_key": key, "at": at, "first": first, "last": last})
+            found = [anchors(raw) for raw in batch["raw"]]
+            if found:
+                gram, at, first, last = map(np.concatenate, zip(*found))
+                keys = batch["text_key"].repeat([len(f[0]) for f in found]).array
+                yield pd.DataFrame({"gram": gram, "text_key": keys, "at": at, "first": first, "last": last})
 
     return texts.select("text_key", "raw").mapInPandas(find, "gram long, text_key string, at int, first int, last int")
 
