@@ -30,7 +30,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _measured(line_dedup.dedup_lines(docs))
+    """Keep one of each line; documents made of such repeats alone go."""
+    return _measured(line_dedup.dedup_lines(docs, keep_emptied=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

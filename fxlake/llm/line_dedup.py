@@ -20,6 +20,8 @@ SHINGLE = 8
 SIMILAR_PERCENT = 80
 #: The signature is a square of this side; its rows, columns and both kinds of diagonals are the bands.
 SIDE = 4
+#: Found in every text with anything but white space.
+WORDED = r"[^\x20\x09-\x0D]"
 
 
 def _units(line: Column) -> Column:
@@ -43,7 +45,7 @@ def shingle_set(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, position, line, line_hash) of every line with anything but white space."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_hash", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(WORDED)).withColumn("line_hash", F.xxhash64("line"))
 
 
 def band_numbers() -> list[list[int]]:
@@ -92,13 +94,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(sizes & similar).select("a", "b")
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """The documents with all columns and without lines that repeat an earlier one, exactly or nearly.
 
     Earlier means a smaller doc_id, then a smaller text hash, then further up in
-    the text.  Lines of white space stay.  A document of which nothing is left
-    keeps its row with empty text; NULL text stays NULL.  Rows with the same id
-    and text are one document and keep the same lines.
+    the text.  Lines of white space stay.  A document that loses its last line
+    with words keeps its row, or is dropped unless ``keep_emptied``; one that had
+    none stays as it is, and so does NULL text.  Rows with the same id and text
+    are one document and keep the same lines.
     """
     lines = _lines(docs)
     labels = components(similar_lines(lines))
@@ -115,6 +118,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     both = rows.join(maybe_broadcast(materialize(removed, "line-removals")), key.eqNullSafe(F.col("changed")), "left")
     left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(left)
+    if not keep_emptied:
+        both = both.where(F.col("removed").isNull() | left.rlike(WORDED))
     return both.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
