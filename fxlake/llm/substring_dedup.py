@@ -15,10 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize
+from fxlake.config import materialize, maybe_broadcast
 from fxlake.llm.suffixes import prefix_classes
 
 LENGTH = 200
@@ -127,10 +127,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                                   F.col("text").cast("binary").alias("raw"))
     kept_by = materialize(texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                                                         F.max(F.length("raw")).alias("size")), "text-copies")
-    gram = Window.partitionBy("gram")
-    place = F.struct("text_key", "at")
-    shared = (_file_strings(texts).select("*", F.min(place).over(gram).alias("lo"), F.max(place).over(gram).alias("hi"))
-              .where("lo <> hi").groupBy("text_key").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("grams")))
+    filed = materialize(_file_strings(texts), "filed-strings")
+    place = F.xxhash64("text_key", "at")
+    repeated = materialize(filed.groupBy("gram").agg(F.min(place).alias("lo"), F.max(place).alias("hi"))
+                           .where("lo <> hi").select("gram"), "repeated-grams")
+    shared = (filed.join(maybe_broadcast(repeated), "gram", "left_semi").groupBy("text_key")
+              .agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("grams")))
     asked = materialize(shared.join(kept_by.where("copies = 1 OR size >= 200"), "text_key")
                         .select(F.col("text_key").alias("asked"), "first_id", "grams"), "shared-grams")
     near = (texts.join(asked, (F.col("text_key") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
