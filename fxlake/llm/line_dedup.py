@@ -108,8 +108,9 @@ def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     places = materialize(lines.select("doc_id", "text_hash", "position", "line_hash"), "line-places")
     named = places.join(maybe_broadcast(labels), places["line_hash"] == labels["node"], "left").select(
         F.struct("doc_id", "text_hash", "position").alias("place"), F.coalesce("component", "line_hash").alias("component"))
-    first = named.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    again = named.join(first, "component").where(~F.col("place").eqNullSafe(F.col("first")))
+    first = materialize(named.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+                        .where("lines > 1"), "line-firsts")
+    again = named.join(maybe_broadcast(first), "component").where(~F.col("place").eqNullSafe(F.col("first")))
     removed = again.groupBy(F.struct("place.doc_id", "place.text_hash").alias("changed")).agg(
         F.sort_array(F.collect_set("place.position")).alias("removed"))
 
