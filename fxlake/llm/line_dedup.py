@@ -1,9 +1,10 @@
 """Line deduplication: keep one of all lines that are the same or nearly so, across the corpus.
 
 Distinct lines get a MinHash signature over their character shingles.  Lines
-that agree on a whole band of it become candidates, their exact Jaccard
-similarity decides, and a distributed union-find joins what is linked.  Only
-the first line of each component stays.  Everything runs in Spark's own
+that agree on a whole band of it become candidates, first with one pivot per
+band and then, where that leaves several components, with each other.  Their
+exact Jaccard similarity decides, and a distributed union-find joins what is
+linked.  Only the first line of each component stays.  Everything runs in Spark's own
 functions; texts move between tasks once, as distinct lines.
 """
 
@@ -56,13 +57,11 @@ def band_numbers() -> list[list[int]]:
     return square + turned + falling + rising
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line hashes that agree on a band.
+def _bands(lines: DataFrame) -> DataFrame:
+    """Rows (band, line_hash, pivot) of every band that holds several lines; the pivot is its shortest one.
 
     The k-th number of a signature is the least shingle hash after flipping the
-    bits of the k-th constant, which orders hashes anew each time.  In each band
-    a line is paired with the least hash there, so that a large group gives a
-    pair for each line and not for each two.
+    bits of the k-th constant, which orders hashes anew each time.
     """
     distinct = lines.groupBy("line_hash").agg(F.first("line").alias("line")).select("line_hash", _units(F.col("line")).alias("units"))
     hashes = (distinct.select("line_hash", "units", F.explode(_starts(F.col("units"))).alias("start"))
@@ -70,20 +69,19 @@ def _candidates(lines: DataFrame) -> DataFrame:
     count = SIDE * SIDE
     constants = [((k << 60) | (k * 0x9E3779B97F4A7C15 & (1 << 60) - 1)) for k in range(count)]
     signed = [c - (1 << 64) if c >> 63 else c for c in constants]
-    signature = hashes.groupBy("line_hash").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(signed)])
+    signature = hashes.groupBy("line_hash").agg(
+        F.count("*").alias("length"), *[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(signed)])
     bands = F.array(*[F.xxhash64(F.lit(n), *[f"m{k}" for k in band]) for n, band in enumerate(band_numbers())])
-    placed = signature.select("line_hash", F.explode(bands).alias("band"))
-    least = placed.withColumn("a", F.min("line_hash").over(Window.partitionBy("band")))
-    return least.where("a <> line_hash").select("a", F.col("line_hash").alias("b")).distinct()
+    placed = signature.select("line_hash", "length", F.explode(bands).alias("band"))
+    band = Window.partitionBy("band")
+    met = placed.select("band", "line_hash", F.min(F.struct("length", "line_hash")).over(band).alias("least"),
+                        F.count("*").over(band).alias("lines"))
+    return met.where("lines > 1").select("band", "line_hash", F.col("least.line_hash").alias("pivot"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Candidate pairs whose exact similarity is at least :data:`SIMILAR_PERCENT` %."""
-    pairs = materialize(_candidates(lines), "line-pairs")
-    asked = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "line-hashes")
-    sets = materialize(lines.join(maybe_broadcast(asked), "line_hash", "left_semi").groupBy("line_hash")
-                       .agg(F.first("line").alias("line")), "line-texts")
-    a, b = (sets.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose exact similarity is at least :data:`SIMILAR_PERCENT` %."""
+    a, b = (texts.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
 
     def near(x, y):
         both = F.size(F.array_intersect(x, y))
@@ -91,7 +89,69 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     similar = let(shingle_set(F.col("line_a")), lambda x: let(shingle_set(F.col("line_b")), lambda y: near(x, y)))
     sizes = F.least(F.length("line_a"), F.length("line_b")) * 4 >= F.greatest(F.length("line_a"), F.length("line_b"))
-    return pairs.join(a, "a").join(b, "b").where(sizes & similar).select("a", "b")
+    return materialize(pairs.join(a, "a").join(b, "b").where(sizes & similar).select("a", "b"), "line-links")
+
+
+def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows (line_hash, component) of the lines in bands that still hold several components."""
+    labels = components(links)
+    rows = bands.join(maybe_broadcast(labels), bands["line_hash"] == labels["node"], "left").select(
+        "band", "line_hash", F.coalesce("component", "line_hash").alias("component"))
+    mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("band")
+    return materialize(rows.join(maybe_broadcast(materialize(mixed, "line-bands")), "band", "left_semi")
+                       .select("line_hash", "component").distinct(), "line-rest")
+
+
+def _rare_matches(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar, by their rarest shingles.
+
+    With the shingles of each line in one order, rare ones first, ``room`` is how
+    many a line has from a given one on.  From the first shingle that two lines
+    share, both need room for all that similar lines of their sizes share.  So a
+    shingle far back in the shorter line is never the first, and what all lines
+    of a template have in common pairs none of them.
+    """
+    each = (texts.join(maybe_broadcast(rest), "line_hash").select("line_hash", "component", shingle_set(F.col("line")).alias("shingles"))
+            .select("line_hash", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    shared = materialize(each.groupBy("shingle").count().where("count > 1"), "line-shared")
+    # Shingles of a single line are the rarest and match nothing, so the others' order alone gives their room.
+    ranked = each.join(maybe_broadcast(shared), "shingle").groupBy("line_hash", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+    early = ranked.select("line_hash", "component", "size", F.size("ranked").alias("n"), F.posexplode("ranked").alias("position", "s")).select(
+        "line_hash", "component", "size", (F.col("n") - F.col("position")).alias("room"), "s.shingle")
+    longer = materialize(early.where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("size")), "line-prefixes")
+    shorter = longer.where((100 + SIMILAR_PERCENT) * F.col("room") >= 2 * SIMILAR_PERCENT * F.col("size"))
+
+    # Components meet first, so that a large one is not paired with itself.
+    cells = shorter.groupBy("shingle", "component").agg(F.max("room").alias("most"), F.min("size").alias("least"))
+    others = longer.groupBy("shingle", F.col("component").alias("other")).agg(
+        F.max("room").alias("other_most"), F.min("size").alias("other_least"), F.max("size").alias("other_size"))
+    met = cells.join(others, "shingle").where(
+        (F.col("component") != F.col("other")) & (F.col("least") <= F.col("other_size"))
+        & ((100 + SIMILAR_PERCENT) * F.least("most", "other_most") >= SIMILAR_PERCENT * (F.col("least") + F.greatest("least", "other_least"))))
+    other = longer.select("shingle", F.col("component").alias("other"), F.col("line_hash").alias("b"),
+                          F.col("size").alias("size_b"), F.col("room").alias("room_b"))
+    enough = (100 + SIMILAR_PERCENT) * F.least("room", "room_b") >= SIMILAR_PERCENT * (F.col("size") + F.col("size_b"))
+    return (shorter.join(met.select("shingle", "component", "other"), ["shingle", "component"]).join(other, ["shingle", "other"])
+            .where((F.col("size") <= F.col("size_b")) & enough)
+            .select(F.least("line_hash", "b").alias("a"), F.greatest("line_hash", "b").alias("b")).distinct())
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar lines among those that share a band with others.
+
+    In each band lines are first compared with the pivot alone, so that a large
+    group of near copies gives a pair for each line and not for each two.  Lines
+    of bands that this leaves in several components are then compared with all
+    they can be similar to.
+    """
+    bands = materialize(_bands(lines), "line-bands")
+    asked = materialize(bands.select("line_hash").distinct(), "line-hashes")
+    texts = materialize(lines.join(maybe_broadcast(asked), "line_hash", "left_semi").groupBy("line_hash")
+                        .agg(F.first("line").alias("line")), "line-texts")
+    links = _verified(bands.where("pivot <> line_hash").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct(), texts)
+    rest = _unsettled(bands, links)
+    return links if rest.isEmpty() else links.unionByName(_verified(_rare_matches(rest, texts), texts))
 
 
 def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:

@@ -106,6 +106,20 @@ def test_lines(docs):
     assert got.columns == docs.columns and {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_similar_lines_of_one_template(spark):
+    """Most lines have about 0.75 in common with any other, and each has one that is nearer."""
+    draw, lines = random.Random(30), []
+    template = prose(31, 40)[:100]
+    for _ in range(150):  # Made up for the test.
+        slot = "".join(draw.choices("abcdefghij", k=16))
+        lines += [template + slot, template + slot[:6] + "".join(draw.choices("klmnop", k=10))]
+    parts = [{x[i:i + 8] for i in range(len(x) - 7)} for x in lines]
+    near = lambda a, b: 100 * len(parts[a] & parts[b]) >= 80 * len(parts[a] | parts[b])
+    to = groups(range(len(lines)), near)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == set(to.values())
+
+
 @pytest.mark.parametrize("most", [None, 0])  # 0: every gram goes the way of those with many surroundings
 def test_repeated_substrings(docs, monkeypatch, most):
     if most is not None:
