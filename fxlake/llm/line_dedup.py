@@ -88,8 +88,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return 100 * both >= SIMILAR_PERCENT * (F.size(x) + F.size(y) - both)
 
     similar = let(shingle_set(F.col("line_a")), lambda x: let(shingle_set(F.col("line_b")), lambda y: near(x, y)))
-    sizes = F.least(F.length("line_a"), F.length("line_b")) * 4 >= F.greatest(F.length("line_a"), F.length("line_b"))
-    return materialize(pairs.join(a, "a").join(b, "b").where(sizes & similar).select("a", "b"), "line-links")
+    return materialize(pairs.join(a, "a").join(b, "b").where(similar).select("a", "b"), "line-links")
 
 
 def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:

@@ -120,6 +120,11 @@ def test_similar_lines_of_one_template(spark):
     assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == set(to.values())
 
 
+def test_lines_that_repeat_themselves_are_similar_at_any_length(spark):
+    docs = spark.createDataFrame([(1, "-" * 20), (2, "-" * 100), (3, "=" * 100)], "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("most", [None, 0])  # 0: every gram goes the way of those with many surroundings
 def test_repeated_substrings(docs, monkeypatch, most):
     if most is not None:
