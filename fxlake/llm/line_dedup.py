@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize, maybe_broadcast
+from fxlake.config import materialize, maybe_broadcast, small_enough
 from fxlake.llm.components import components
 from fxlake.llm.text import let, positions
 
@@ -153,6 +153,12 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return links if rest.isEmpty() else links.unionByName(_verified(_rare_matches(rest, texts), texts))
 
 
+def _sized_for_join(removed: DataFrame) -> DataFrame:
+    """Broadcast the removals only if both their rows and all positions in them are few; else they are shuffled."""
+    few = small_enough(removed) and small_enough(removed.select(F.explode("removed")))
+    return F.broadcast(removed) if few else removed.hint("merge")
+
+
 def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """The documents with all columns and without lines that repeat an earlier one, exactly or nearly.
 
@@ -175,7 +181,7 @@ def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash"))
-    both = rows.join(maybe_broadcast(materialize(removed, "line-removals")), key.eqNullSafe(F.col("changed")), "left")
+    both = rows.join(_sized_for_join(materialize(removed, "line-removals")), key.eqNullSafe(F.col("changed")), "left")
     left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(left)
     if not keep_emptied:

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fxlake import config
 from fxlake.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, substring_dedup
 from tests.llm.plain import LOWER, SPACED, WORDS, covered, groups, repeated_bytes, windows
 
@@ -125,6 +126,14 @@ def test_lines_that_repeat_themselves_are_similar_at_any_length(spark):
     assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == {1, 3}
 
 
+def test_long_lists_of_removed_lines_are_not_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "the same line\n" * 300), (2, "another line")], "doc_id long, text string")
+    monkeypatch.setattr(config, "BROADCAST_BYTE_LIMIT", 2000)  # room for nine rows, or for 100 positions
+    left = line_dedup.dedup_lines(docs)
+    assert "BroadcastHashJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: "the same line\n", 2: "another line"}
+
+
 @pytest.mark.parametrize("most", [None, 0])  # 0: every gram goes the way of those with many surroundings
 def test_repeated_substrings(docs, monkeypatch, most):
     if most is not None:
