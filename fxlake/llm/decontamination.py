@@ -36,11 +36,10 @@ def _hash(words: Column, start: Column, size: int) -> Column:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Rows (listed_hash, window_size, window, items): each distinct window and the ids of the items that hold it.
 
-    An item of fewer than 13 words is one window; one without words, or without
-    an id, has none.
+    An item of fewer than 13 words is one window; one without words has none.
+    Windows of items without an id count too, with no id to list.
     """
-    items = (benchmark.where(F.col("item_id").isNotNull())
-             .select(F.col("item_id"), normal_words(F.col("text")).alias("words"))
+    items = (benchmark.select("item_id", normal_words(F.col("text")).alias("words"))
              .withColumn("size", F.least(F.size("words"), F.lit(WINDOW))).where("size > 0"))
     starts = items.select("item_id", "words", "size",
                           F.explode(positions(F.size("words") - F.col("size") + 1)).alias("start"))

@@ -180,3 +180,10 @@ def test_missing_ids_and_repeated_rows(spark, benchmark):
     assert line_dedup.dedup_lines(rows).count() == 4
     assert [r["n_removed"] > 0 for r in substring_dedup.remove_repeats(rows).orderBy(F.desc("n_bytes")).collect()] == [True] * 3 + [False]
     assert packing.pack(rows, path).agg(F.sum("length")).first()[0] > 3
+
+
+def test_passages_of_items_without_id_are_found(spark):
+    docs = spark.createDataFrame([(1, ITEM), (2, prose(40, 30))], "doc_id long, text string")
+    unnamed = spark.createDataFrame([(None, ITEM)], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.decontaminate(docs, unnamed).collect()] == [2]
+    assert all(r["items"] == [] for r in decontamination.benchmark_hits(docs, unnamed).collect())
