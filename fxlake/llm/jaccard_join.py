@@ -44,9 +44,9 @@ def shingles(words: Column) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, node, words) of documents with words; equal word sequences share a node."""
-    worded = docs.select("doc_id", spaced_words(lower_ascii(F.col("text"))).alias("words"))
-    return worded.select("doc_id", F.when(F.size("words") > 0, F.xxhash64("words")).alias("node"), "words")
+    """Rows (doc_id, text_hash, node, words) of all documents, with a node if they have words; equal word sequences share a node."""
+    worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), spaced_words(lower_ascii(F.col("text"))).alias("words"))
+    return worded.select("doc_id", "text_hash", F.when(F.size("words") > 0, F.xxhash64("words")).alias("node"), "words")
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
@@ -132,15 +132,10 @@ def _labelled(shared: DataFrame, edges: DataFrame | None) -> DataFrame:
     return materialize(rows.join(mixed, "token", "left_semi"), "jaccard-tokens")
 
 
-def linked_components(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one per document.
-
-    ``component_id`` is the least id that links lead to.  Documents without
-    words, with NULL text too, have an empty set and are linked with nothing.
-    Repeated rows each get their row.
-    """
+def _placed(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_hash, node, n_shingles, component), one per document."""
     texts = _texts(docs)
-    members = materialize(texts.select("doc_id", "node", F.size(shingles(F.col("words"))).cast("long").alias("n_shingles")),
+    members = materialize(texts.select("doc_id", "text_hash", "node", F.size(shingles(F.col("words"))).cast("long").alias("n_shingles")),
                           "jaccard-members")
     token = Window.partitionBy("token")
     shared = materialize(
@@ -171,8 +166,18 @@ def linked_components(docs: DataFrame) -> DataFrame:
              .where(_enough(F.col("count"), F.col("info"), F.col("info_b"))).select("a", "b"))
     labels = components(edges.unionByName(_verified(pairs, docs, first)))
 
-    placed = members.join(maybe_broadcast(labels), "node", "left").withColumn(
+    return members.join(maybe_broadcast(labels), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.xxhash64("doc_id")))
+
+
+def linked_components(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id), one per document.
+
+    ``component_id`` is the least id that links lead to.  Documents without
+    words, with NULL text too, have an empty set and are linked with nothing.
+    Repeated rows each get their row.
+    """
+    placed = _placed(docs)
     least = placed.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
@@ -184,10 +189,23 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, with all columns, without those linked to one of a smaller id.
+    """One document of each linked group, with all columns: that of the least id, then of the least text hash.
 
-    Rows without an id stay, and so do rows that repeat the id of a kept document.
+    Rows without an id are kept only where no other of the group has one.  Of
+    rows that repeat both id and text one stays.  Documents without words are in
+    no group and all stay.
     """
-    linked = materialize(linked_components(docs), "jaccard-components")
-    again = linked.where("component_id < doc_id").select(F.col("doc_id").alias("again")).distinct()
-    return docs.join(maybe_broadcast(again), docs["doc_id"] == F.col("again"), "left_anti")
+    placed = materialize(_placed(docs).where("node IS NOT NULL"), "jaccard-components")
+    best = placed.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("best"), F.count("*").alias("rows"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash"))
+    grouped = placed.join(maybe_broadcast(materialize(best.where("rows > 1"), "jaccard-best")), "component")
+    surplus = materialize(grouped.groupBy(F.struct("doc_id", "text_hash").alias("again")).agg(
+        F.max(chosen).alias("chosen"), F.count("*").alias("copies")).where("NOT chosen OR copies > 1"), "jaccard-surplus")
+
+    same = F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")).eqNullSafe(F.col("again"))
+    rest = docs.join(maybe_broadcast(surplus.select("again")), same, "left_anti")
+    repeated = surplus.where("chosen").select("again")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(maybe_broadcast(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))

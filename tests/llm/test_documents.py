@@ -187,3 +187,10 @@ def test_passages_of_items_without_id_are_found(spark):
     unnamed = spark.createDataFrame([(None, ITEM)], "item_id long, text string")
     assert [r["doc_id"] for r in decontamination.decontaminate(docs, unnamed).collect()] == [2]
     assert all(r["items"] == [] for r in decontamination.benchmark_hits(docs, unnamed).collect())
+
+
+def test_one_row_of_each_group_stays(spark):
+    other, third = prose(41, 60), prose(42, 60)
+    rows = [(None, LONG), (7, LONG), (7, LONG), (7, LONG + " "), (8, LONG), (8, other), (None, third), (None, third), (None, None)]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").strip()) for r in kept) == sorted([(7, LONG), (8, other), (0, third), (0, "")])
