@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bytes that quicksort compares before blind tries take over.
+#: Bytes that sorting by words compares before blind tries take over.
 SHALLOW = 64
 
 
@@ -70,8 +70,8 @@ def _common(a: bytes, b: bytes) -> int:
 def deep_shallow_order(table: np.ndarray) -> np.ndarray:
     """The row numbers of a byte matrix in lexicographic order of the rows.
 
-    Multikey quicksort orders eight bytes at a time, each time only within rows
-    that agree so far.  Groups that still agree at :data:`SHALLOW` bytes have
+    The rows are sorted by eight bytes at a time, each time within groups that
+    agree so far.  Groups that still agree at :data:`SHALLOW` bytes have
     long common prefixes, which a blind trie skips.
     """
     count, width = table.shape
