@@ -78,10 +78,9 @@ def broadcast_rows(df: DataFrame) -> int:
 def small_enough(df: DataFrame, limit: int | None = None) -> bool:
     """Whether ``df`` has at most ``limit`` rows (default: :func:`broadcast_rows`).
 
-    Counting stops one row past the limit.
+    Every task counts its own rows; for a table just read, Parquet footers suffice.
     """
-    limit = broadcast_rows(df) if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= (broadcast_rows(df) if limit is None else limit)
 
 
 def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
