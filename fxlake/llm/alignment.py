@@ -27,14 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.config import materialize
-from fxlake.llm.word_encoder import WordEncoder, word_encoder
+from fxlake.llm.word_encoder import PieceWords, TokenizerWords, word_encoder
 
 FIRST = "byte_bpe_50k.json"
 SECOND = "piece_bpe_32k.model"
 #: Text whose links are counted together, and text that is aligned at once.
 BLOCK_BYTES = 16 << 20
 _AT_ONCE_BYTES = 2 << 20
-_CACHED_WORDS = 1_000_000
 
 #: A block's documents, and after them its linked pairs of ids; ``code`` numbers the pairs and is NULL for a document.
 _BLOCK = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, "
@@ -44,7 +43,7 @@ _ARROW = pa.schema([*[(c, pa.int64()) for c in ("block", "doc_id", "n_a", "n_b",
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
-def _byte_tokens(encoder: WordEncoder) -> pa.Array:
+def _byte_tokens(encoder: TokenizerWords) -> pa.Array:
     """The bytes of each id of a byte-level vocabulary, whose pieces write a byte as a visible character."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
@@ -55,43 +54,16 @@ def _byte_tokens(encoder: WordEncoder) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
-class PieceEncoder:
-    """Encodes texts by a ``sentencepiece`` model, each word once where no piece can reach over its space."""
-
-    def __init__(self, model: str):
-        import sentencepiece
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = pa.array([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
-                               for i, p in enumerate(pieces)], pa.binary())
-        self.apart = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.words: dict[str, bytes] = {}
-
-    def _raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        parted = [t.split(" ") if self.apart and "▁" not in t else [""] for t in texts]
-        parted = [p if all(p) else None for p in parted]
-        words = set().union(*(p for p in parted if p))
-        if len(self.words) + len(words) > _CACHED_WORDS:
-            self.words.clear()
-        new = list(words.difference(self.words))
-        self.words.update(zip(new, self._raw(new)))
-        whole = iter(self._raw([t for t, p in zip(texts, parted) if not p]))
-        return [b"".join(map(self.words.__getitem__, p)) if p else next(whole) for p in parted]
+def _piece_bytes(encoder: PieceWords) -> pa.Array:
+    """The bytes of each id of a piece vocabulary, which writes a space as U+2581 and odd bytes by their number."""
+    return pa.array([bytes([int(p[3:5], 16)]) if encoder.model.is_byte(i) else p.replace("▁", " ").encode()
+                     for i, p in enumerate(encoder.pieces)], pa.binary())
 
 
 @lru_cache(maxsize=1)
-def _encoders(first: str, second: str) -> tuple[WordEncoder, pa.Array, PieceEncoder]:
-    a = word_encoder(first)
-    return a, _byte_tokens(a), PieceEncoder(second)
-
-
-def _lists(ids: list[bytes]) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(i) // 4 for i in ids]))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+def _encoders(first: str, second: str) -> tuple[TokenizerWords, pa.Array, PieceWords, pa.Array]:
+    a, b = word_encoder(first), word_encoder(second)
+    return a, _byte_tokens(a), b, _piece_bytes(b)
 
 
 def _joined(lists: pa.ListArray, pieces: pa.Array) -> pa.Array:
@@ -148,18 +120,18 @@ class _Block:
 
     def __init__(self, number: int, first: str, second: str, digest: bool):
         self.number, self.bytes, self.digest = number, 0, digest
-        self.a, self.a_bytes, self.b = _encoders(first, second)
+        self.a, self.a_bytes, self.b, self.b_bytes = _encoders(first, second)
         self.parts: list[tuple[pa.Array, list[np.ndarray], pa.Array]] = []
         self.links: list[pa.Array] = []
 
     def add(self, doc_ids: pa.Array, texts: list[str]) -> None:
         spaced = pa.array([(" " + t).encode() for t in texts], pa.binary())
-        a, b = _lists(self.a.encode_all(texts)), _lists(self.b.encode_all(texts))
-        whole = pc.and_(pc.equal(_joined(a, self.a_bytes), spaced), pc.equal(_joined(b, self.b.bytes), spaced))
+        a, b = self.a.encode_all(texts), self.b.encode_all(texts)
+        whole = pc.and_(pc.equal(_joined(a, self.a_bytes), spaced), pc.equal(_joined(b, self.b_bytes), spaced))
         whole = np.flatnonzero(pc.and_(whole, pc.greater(pc.binary_length(spaced), 1)).to_numpy(zero_copy_only=False))
         a, b, count = a.take(pa.array(whole)), b.take(pa.array(whole)), len(texts)
-        links = align(a, b, self.a_bytes, self.b.bytes)
-        groups = group_texts(links, len(whole), max(len(self.a_bytes), len(self.b.bytes)))
+        links = align(a, b, self.a_bytes, self.b_bytes)
+        groups = group_texts(links, len(whole), max(len(self.a_bytes), len(self.b_bytes)))
         groups = _sha256(groups) if self.digest else groups
         doc = links["doc"].to_numpy()
         shared = doc[pc.and_(links["a_ends"], links["b_ends"]).to_numpy()]

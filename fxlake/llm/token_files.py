@@ -27,7 +27,7 @@ END_ID = 1
 SHARD_IDS = 1 << 22
 #: Text that one task encodes on average, some three shards.
 TASK_BYTES = 32 << 20
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 2000
 
 SHARD = ("shard long, length long, levels int, planes binary, ranks binary, "
          "doc_ids array<long>, doc_ends array<long>")
@@ -61,10 +61,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 some = batch.slice(at, _TEXTS_AT_ONCE)
-                texts = encoder.encode_all([t or "" for t in some.column(1).to_pylist()])
-                for doc_id, text in zip(some.column(0).to_pylist(), texts):
+                lists = encoder.encode_all([t or "" for t in some.column(1).to_pylist()])
+                raw, ends = lists.values.to_numpy().tobytes(), lists.offsets.to_pylist()
+                for doc_id, first, last in zip(some.column(0).to_pylist(), ends, ends[1:]):
                     doc_ids.append(doc_id)
-                    ids.append(text + end)
+                    ids.append(raw[4 * first:4 * last] + end)
                     held += len(ids[-1]) // 4
                     if held >= shard_ids:
                         yield _shard(number, doc_ids, ids)

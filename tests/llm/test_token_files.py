@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from fxlake.config import fresh_dir
 from fxlake.llm import token_files
 from fxlake.llm.wavelet import WaveletMatrix
-from fxlake.llm.word_encoder import WordEncoder
+from fxlake.llm.word_encoder import word_encoder
 from tests.llm.test_documents import TEXTS
 
 
@@ -28,13 +28,13 @@ def test_wavelet_matrix_answers_like_the_sequence(length, top):
         assert matrix.count(token, length // 3) == (ids[length // 3:] == token).sum()
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_words_encode_as_whole_texts_do(name):
-    draw, encoder = random.Random(3), WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    draw, encoder = random.Random(3), word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     texts = [t or "" for t in TEXTS] + ["don't we'll 'tis a.b,c...", "ǅ İstanbul ΣΑΣ. éte ́x", "a\x1fb"]
     texts += ["".join(draw.choices(" \n.,'sabÉ1é\t-<|>　", k=draw.randint(1, 25))) for _ in range(3000)]
-    want = [encoder.encode(encoder.space + t) for t in texts]
-    assert encoder.encode_all(texts) == want and encoder.encode_all(texts[::-1]) == want[::-1]
+    want = [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts]
+    assert encoder.encode_all(texts).to_pylist() == want and encoder.encode_all(texts[::-1]).to_pylist() == want[::-1]
 
 
 def test_documents_come_back_in_order(spark):
