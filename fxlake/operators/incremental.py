@@ -3,10 +3,7 @@
 The merge follows the stored table's upsert rule: a new key is inserted; a
 known key is updated only when its content hash differs null-safely (one NULL
 and one value differ, two NULLs are equal); ingestion time is kept; nothing is
-deleted.  A daily increment is tiny next to the stored history, so when the
-incoming rows are provably few they are broadcast and the stored table is
-streamed through once without a shuffle; otherwise a sort-merge full outer
-join on the key does the same.
+deleted.  One full outer join on the key reads either side once.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.config import maybe_broadcast, small_enough, ts_lit
+from fxlake.config import maybe_broadcast, ts_lit
 from fxlake.functions.hashing import row_content_hash
 from fxlake.schemas import STORED_COLUMNS
 
@@ -47,28 +44,16 @@ def _merge_columns(now, stored_present, incoming_present):
     return cols, ingested, updated, action
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, as_of, broadcast_limit: int | None = None) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, as_of) -> DataFrame:
     """Merge ``incoming`` (key, values and hash) into ``stored``; adds ``action``.
 
     ``incoming`` must hold one row per key.  Actions: kept, inserted, updated,
     unchanged.  Upserting the same incoming twice equals upserting it once.
     """
-    now = ts_lit(as_of)
-    inc = incoming.select(*KEY, *[F.col(c).alias(f"_i_{c}") for c in VALUES], F.lit(True).alias("_i_present"))
-    base = stored.select(*STORED_COLUMNS)
-    if small_enough(incoming, broadcast_limit):
-        matched = base.join(F.broadcast(inc), KEY, "left")
-        cols, ingested, updated, action = _merge_columns(
-            now, F.lit(True), F.coalesce(F.col("_i_present"), F.lit(False)))
-        kept_side = matched.select(*KEY, *cols, ingested, updated, action)
-        hit_keys = base.select(*KEY).join(F.broadcast(inc.select(*KEY)), KEY, "left_semi")
-        new = inc.join(maybe_broadcast(hit_keys), KEY, "left_anti")
-        new = new.select(*KEY, *[F.col(f"_i_{c}").alias(c) for c in VALUES],
-                         now.alias("ingested_at"), now.alias("updated_at"), F.lit("inserted").alias("action"))
-        return kept_side.unionByName(new)
-    both = base.withColumn("_s_present", F.lit(True)).join(inc, KEY, "full")
+    new = incoming.select(*KEY, *[F.col(c).alias(f"_i_{c}") for c in VALUES], F.lit(True).alias("_i_present"))
+    both = stored.select(*STORED_COLUMNS).withColumn("_s_present", F.lit(True)).join(new, KEY, "full")
     cols, ingested, updated, action = _merge_columns(
-        now, F.coalesce(F.col("_s_present"), F.lit(False)), F.coalesce(F.col("_i_present"), F.lit(False)))
+        ts_lit(as_of), F.coalesce(F.col("_s_present"), F.lit(False)), F.coalesce(F.col("_i_present"), F.lit(False)))
     return both.select(*KEY, *cols, ingested, updated, action)
 
 

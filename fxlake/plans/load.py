@@ -3,56 +3,25 @@
 One cycle reads landed responses, keeps each request's failover winner,
 bounds rows by the provider's ``since`` rule and by the series cursor minus a
 lookback, validates them, quarantines rejects, merges the rest into the
-stored rates and advances the cursors.  Outputs are written in the order
-quarantine, rates, cursors, each to a path the cycle is not reading; a rerun
-with the same output folder redoes only the steps that did not finish.
+stored rates and advances the cursors.  What it changes lasts in a
+:class:`~fxlake.plans.store.RateStore`, from which the next cycle goes on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake import schemas
 from fxlake.config import fresh_dir, ts_lit
 from fxlake.operators import incremental as inc
 from fxlake.operators.landing import quarantine_id
 from fxlake.plans.extraction import Extraction
 from fxlake.plans.marts import AS_OF
-from fxlake.plans.tables import append_quarantine, write_once
-from fxlake.sources.tables import read_declared, read_table
+from fxlake.plans.store import Load, RateStore
+from fxlake.plans.tables import write_once
+from fxlake.sources.tables import Tables
 
 LOOKBACK_SECONDS = 3 * 86_400
-# The stored table as a cycle writes it: the stored columns plus each key's merge action.
-MERGED_RATES = schemas.StructType([*schemas.STORED_RATES.fields, schemas.StructField("action", schemas.S, True)])
-STORED_PARTITIONS = ["data_source"]
-
-
-@dataclass
-class LoadResult:
-    """Where one cycle wrote its outputs."""
-
-    rates: str
-    watermarks: str
-    quarantine: str
-
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """Keys the cycle inserted or updated (the merged table keeps each key's ``action``)."""
-        merged = read_declared(spark, self.rates, MERGED_RATES)
-        return merged.where(F.col("action").isin("inserted", "updated")).select(*inc.KEY, "action")
-
-
-def winner_rows(spark: SparkSession, tables_dir: str, watermarks: DataFrame,
-                lookback_seconds: int | None, attempts: DataFrame | None = None,
-                work_dir: str | None = None) -> DataFrame:
-    """Rows of failover winners after the since rule and, if given, the cursor lookback."""
-    ex = Extraction(spark, tables_dir, attempts=attempts, work_dir=work_dir)
-    rows = ex.winning_rows()
-    if lookback_seconds is not None:
-        rows = inc.bound_by_cursor(rows, watermarks, lookback_seconds)
-    return rows
 
 
 def rejects(rows: DataFrame, as_of) -> DataFrame:
@@ -78,41 +47,31 @@ def incoming(rows: DataFrame) -> DataFrame:
     return inc.with_content_hash(best.select(*inc.KEY, *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
-def run_cycle(spark: SparkSession, tables_dir: str, out_dir: str, *, as_of, run_id: str,
-              lookback_seconds: int | None, stored: DataFrame | None = None,
-              watermarks: DataFrame | None = None, quarantine_dir: str | None = None,
-              attempts: DataFrame | None = None) -> LoadResult:
-    """One load cycle writing below ``out_dir``; returns where the outputs are."""
-    stored = stored if stored is not None else read_table(spark, tables_dir, "stored_rates")
-    watermarks = watermarks if watermarks is not None else read_table(spark, tables_dir, "ingestion_watermarks")
-    result = LoadResult(f"{out_dir}/rates", f"{out_dir}/watermarks", quarantine_dir or f"{out_dir}/quarantine")
-    # Winner rows derive from the parsed attempts, which are written once, so
-    # recomputing them for rejects and incoming rows is cheap and repeatable.
-    rows = winner_rows(spark, tables_dir, watermarks, lookback_seconds, attempts, f"{out_dir}/parsed_attempts")
-    append_quarantine(spark, rejects(rows, as_of), result.quarantine, f"{out_dir}/quarantine_staged")
-    new_rows = write_once(incoming(rows), f"{out_dir}/incoming")
-    merged = inc.upsert(stored, new_rows, as_of)
-    write_once(merged, result.rates, STORED_PARTITIONS)
-    cursors = inc.advance_watermarks(watermarks, new_rows, run_id, as_of)
-    write_once(cursors, result.watermarks)
-    return result
+def load_rows(store: RateStore, rows: DataFrame, run_id: str, as_of, lookback_seconds: int | None) -> Load:
+    """Load the winners' rows of one run, those before a cursor minus the lookback left out."""
+    if run_id not in store.runs and lookback_seconds is not None:
+        rows = inc.bound_by_cursor(rows, store.cursors(), lookback_seconds)
+    return store.load(run_id, as_of, incoming(rows), rejects(rows, as_of))
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored rates table written by a cycle, with its declared columns only."""
-    return read_declared(spark, path, schemas.STORED_RATES).select(*schemas.STORED_COLUMNS)
+def run_cycle(store: RateStore, tables_dir: str, *, as_of, run_id: str, lookback_seconds: int | None,
+              attempts: DataFrame | None = None) -> Load:
+    """One load cycle over all landed responses, or the given ``attempts``, on top of what ``store`` holds."""
+    return load_rows(store, Extraction(store.spark, tables_dir, attempts=attempts).winning_rows(), run_id, as_of,
+                     lookback_seconds)
 
 
 def incremental_rate_load(spark, tables_dir, as_of=AS_OF, run_id="load-1",
                           lookback_seconds=LOOKBACK_SECONDS, out_dir=None) -> DataFrame:
     """One idempotent load cycle; returns the new stored rates table."""
-    out = out_dir or fresh_dir(spark, "incremental_rate_load")
-    res = run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
-    return stored_table(spark, res.rates)
+    store = RateStore.over(spark, out_dir or fresh_dir(spark, "incremental_rate_load"), tables_dir)
+    run_cycle(store, tables_dir, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
+    return store.rates()
 
 
 def full_history_backfill(spark, tables_dir, as_of=AS_OF, run_id="backfill-1", out_dir=None) -> DataFrame:
     """The load cycle with no cursor lookback, so old corrections land too."""
-    out = out_dir or fresh_dir(spark, "full_history_backfill")
-    res = run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=None)
-    return stored_table(spark, res.rates)
+    store = RateStore.over(spark, out_dir or fresh_dir(spark, "full_history_backfill"), tables_dir)
+    run_cycle(store, tables_dir, as_of=as_of, run_id=run_id, lookback_seconds=None)
+    return store.rates()
+

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake import schemas
-from fxlake.config import fresh_dir
+from fxlake.config import fresh_dir, materialize
 from fxlake.operators import incremental as inc
 from fxlake.operators import landing as landing_ops
 from fxlake.operators import returns
@@ -14,7 +16,9 @@ from fxlake.plans import load
 from fxlake.plans.common import output_dir, write_table
 from fxlake.plans.extraction import Extraction
 from fxlake.plans.marts import AS_OF, stage_rates
-from fxlake.sources.tables import Tables, read_declared
+from fxlake.plans.store import RateStore
+from fxlake.plans.tables import write_once
+from fxlake.sources.tables import Tables
 
 MART_PARTITIONS = ["data_source", "currency_pair"]
 
@@ -39,7 +43,6 @@ def upsert_rates(spark, tables_dir, as_of=AS_OF, out_dir=None) -> DataFrame:
     The incoming rows are written first, so the size check that picks the
     join and the merge itself read them instead of recomputing them.
     """
-    from fxlake.plans.tables import write_once
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "upsert_rates", out_dir)
     incoming = inc.with_content_hash(landing_ops.clean_landing_rates(t.rate_landing)).select(
@@ -79,10 +82,9 @@ def incremental_mart_refresh(spark, tables_dir, as_of=AS_OF, run_id="load-1",
                              lookback_seconds=load.LOOKBACK_SECONDS, out_dir=None, mart_dir=None) -> DataFrame:
     """Run a load cycle, then recompute the volatility mart for the touched series only."""
     out = out_dir or fresh_dir(spark, "incremental_mart_refresh")
-    res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
-    rates = load.stored_table(spark, res.rates)
-    changes = res.changes(spark)
-    return refresh_volatility_mart(spark, rates, changes, mart_dir or f"{out}/volatility_trends_mart")
+    store = RateStore.over(spark, out, tables_dir)
+    done = load.run_cycle(store, tables_dir, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
+    return refresh_volatility_mart(spark, store.rates(), done.changes(), mart_dir or f"{out}/volatility_trends_mart")
 
 
 MART_VALUES = ["close", "intraday_spread_pct", "rolling_30_observation_volatility", "ma_7", "ma_30", "ma_90",
@@ -118,10 +120,10 @@ def mart_changes(before: DataFrame, after: DataFrame, changes: DataFrame) -> Dat
 def correction_impact(spark, tables_dir, as_of=AS_OF, run_id="load-1", lookback_seconds=load.LOOKBACK_SECONDS,
                       out_dir=None) -> DataFrame:
     """Run a load cycle and list the volatility-mart rows it changed, with old and new values."""
-    out = out_dir or fresh_dir(spark, "correction_impact")
-    res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
-    before = Tables(spark, tables_dir).stored_rates
-    return mart_changes(before, load.stored_table(spark, res.rates), res.changes(spark))
+    store = RateStore.over(spark, out_dir or fresh_dir(spark, "correction_impact"), tables_dir)
+    before = store.rates()
+    done = load.run_cycle(store, tables_dir, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
+    return mart_changes(before, store.rates(), done.changes())
 
 
 def run_metrics(spark, tables_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_SECONDS) -> DataFrame:
@@ -138,10 +140,11 @@ def run_metrics(spark, tables_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_S
     runs = ex.parsed.select("attempt_id", "run_id")
     rows = ex.winning_rows()
     rows = inc.bound_by_cursor(rows, t.ingestion_watermarks, lookback_seconds).join(runs, "attempt_id")
+    rows = materialize(rows, "winning_rows")
     extracted = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("extracted_rows"),
         F.count_if(F.col("failure_reason").isNotNull()).alias("rejected_rows"))
-    incoming = load.incoming(rows)
+    incoming = materialize(load.incoming(rows), "incoming")
     merged = inc.upsert(t.stored_rates, incoming.drop("attempt_id"), as_of).where(F.col("action") != "kept")
     actions = (incoming.select(*inc.KEY, "attempt_id").join(runs, "attempt_id")
                .join(merged.select(*inc.KEY, "action"), inc.KEY)
@@ -159,38 +162,32 @@ def run_metrics(spark, tables_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_S
 
 def daily_batch_run(spark, tables_dir, as_of=AS_OF, run_id="daily-1",
                     lookback_seconds=load.LOOKBACK_SECONDS, out_dir=None) -> DataFrame:
-    """The scheduled run: load, rebuild the three marts on the new table, seal lineage roots.
+    """The scheduled run: load, seal lineage roots, rebuild the three marts on the new table.
 
-    Returns one row per output table with its location and row count.
+    With the ``out_dir`` of an earlier day it goes on from the tables that day
+    left; a day that is already there is not loaded again.  Returns one row per
+    output table with its location and row count.
     """
-    from fxlake.operators import lineage, quality
-    from fxlake.plans.tables import append_new
-    out = out_dir or fresh_dir(spark, "daily_batch_run")
-    res = load.run_cycle(spark, tables_dir, out, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
-    rates = load.stored_table(spark, res.rates)
-    from fxlake.operators import series
+    from fxlake.operators import quality, series
+    store = RateStore.over(spark, out_dir or fresh_dir(spark, "daily_batch_run"), tables_dir)
+    done = load.run_cycle(store, tables_dir, as_of=as_of, run_id=run_id, lookback_seconds=lookback_seconds)
+    rates = store.rates()
     largest = series.largest_series(rates, series.SERIES_KEY)  # one check for both marts
+    marts = {
+        "currency_performance_mart": (returns.currency_performance(rates, largest=largest), ["data_source"]),
+        "volatility_trends_mart": (returns.volatility_trends(rates, largest=largest), MART_PARTITIONS),
+        "data_quality_mart": (quality.quality_metrics(rates, as_of).coalesce(1), []),
+    }
     outputs = {
-        "rates": rates,
-        "currency_performance_mart": write_table(returns.currency_performance(rates, largest=largest),
-                                                 f"{out}/currency_performance_mart", ["data_source"]),
-        "volatility_trends_mart": write_table(returns.volatility_trends(rates, largest=largest),
-                                              f"{out}/volatility_trends_mart", MART_PARTITIONS),
-        "data_quality_mart": write_table(quality.quality_metrics(rates, as_of).coalesce(1),
-                                         f"{out}/data_quality_mart"),
-        "sealed_roots": append_new(spark, lineage.seal(rates, f"seal-{run_id}", as_of), f"{out}/sealed_roots",
-                                   ["batch_id", "data_source", "currency_pair"], schemas.SEALED_ROOTS),
-        "ingestion_watermarks": read_declared(spark, res.watermarks, schemas.INGESTION_WATERMARKS),
-        "quarantine": spark.read.schema(schemas.QUARANTINE).parquet(res.quarantine),
+        "rates": (rates, f"{store.root}/loads"),
+        **{name: (write_once(mart, f"{done.folder}/{name}", parts), f"{done.folder}/{name}") for name, (mart, parts) in marts.items()},
+        "sealed_roots": (store.seal(done, run_id, as_of), store.lineage),
+        "ingestion_watermarks": (store.cursors(), f"{done.folder}/cursors"),
+        "quarantine": (spark.read.schema(schemas.QUARANTINE).parquet(store.quarantine), store.quarantine),
     }
-    locations = {"rates": res.rates, "ingestion_watermarks": res.watermarks, "quarantine": res.quarantine,
-                 "sealed_roots": f"{out}/sealed_roots"}
-    summary = None
-    for name, df in outputs.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), F.lit(locations.get(name, f"{out}/{name}")).alias("location"), "rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), F.lit(at).alias("location"), "rows")
+              for name, (df, at) in outputs.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -8,12 +8,11 @@ ids already present.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fxlake import schemas
-from fxlake.config import small_enough
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -49,27 +48,31 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def rate_part(source: str = "data_source", moment: str = "timestamp") -> Column:
+    """The partition of a rate: its source, as a checksum that is safe in a path, and its month if it has one."""
+    crc = F.hex(F.crc32(F.encode(F.coalesce(F.col(source), F.lit("")), "UTF-8")))
+    return F.concat(crc, F.lit("-"), F.coalesce(F.date_format(moment, "yyyyMM"), F.lit("none")))
+
+
 def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, key, schema,
                staging_dir: str | None = None, partition_by=()) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``table_dir``.
 
     The rows are first written to a staging folder (cutting their lineage, so
     the append cannot see a half-written table); only keys not yet present are
-    appended, so replays add nothing.  Key columns are never NULL.  When the
-    table is partitioned and the key includes the partition columns, the
-    presence check reads only the partitions the new rows fall in (dynamic
-    partition pruning).  Returns the staged rows: this run's entries, new or
-    already present.
+    appended, so replays add nothing.  Key columns are never NULL.  A
+    partitioned table's partition columns belong to its key, and the presence
+    check reads only the partitions that the new rows fall in.  Returns the
+    staged rows: this run's entries, new or already present.
     """
     from fxlake.config import fresh_dir
     key = list(key)
     staging = staging_dir or fresh_dir(spark, "append-staging")
     staged = write_once(rows.dropDuplicates(key).select(*schema.fieldNames()), staging)
     existing = read_or_empty(spark, table_dir, schema).select(*key)
-    keys = staged.select(*key)
-    probe = F.broadcast(keys) if small_enough(keys) else keys
-    present = existing.join(probe, key, "left_semi")
-    new = staged.join(present, key, "left_anti")
+    for column in partition_by:
+        existing = existing.where(F.col(column).isin([r[0] for r in staged.select(column).distinct().collect()]))
+    new = staged.join(existing, key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,8 +82,13 @@ def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, key, schema
 
 def append_quarantine(spark: SparkSession, rows: DataFrame, quarantine_dir: str,
                       staging_dir: str | None = None) -> DataFrame:
-    """Append rejected rows to the quarantine table, skipping ids already quarantined."""
-    return append_new(spark, rows, quarantine_dir, ["quarantine_id"], schemas.QUARANTINE, staging_dir)
+    """Append rejected rows to the quarantine table, skipping ids already quarantined.
+
+    The table has the partitions of the rates, by source and month of the observation.
+    """
+    keyed = schemas.StructType([*schemas.QUARANTINE.fields, schemas.StructField("part", schemas.S, True)])
+    return append_new(spark, rows.withColumn("part", rate_part("data_source", "source_timestamp")), quarantine_dir,
+                      ["part", "quarantine_id"], keyed, staging_dir, ["part"]).drop("part")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -52,6 +52,10 @@ QUARANTINE = _schema(
     ("quarantine_id", S), ("data_source", S), ("currency_pair", S), ("source_timestamp", T),
     ("failure_reason", S), ("payload", S), ("quarantined_at", T))
 
+RUN_REPORT = _schema(
+    ("run", L), ("run_id", S), ("requests", L), ("failed_requests", L), ("rejected_rows", L),
+    ("inserted_rows", L), ("updated_rows", L), ("stored_rows", L), ("changed_series", L))
+
 FALLBACK_RATES = _schema(("currency_pair", S), ("timestamp", T), ("close", D))
 
 TABLES = {

@@ -30,8 +30,9 @@ from fxlake.operators import returns
 from fxlake.plans import load
 from fxlake.plans.extraction import HEALTH_COOLDOWN_SECONDS, HEALTH_THRESHOLD
 from fxlake.plans.marts import AS_OF
+from fxlake.plans.store import RateStore
 from fxlake.plans.tables import (
-    append_new, committed, committed_versions, is_directory, read_or_empty, version_dir, write_once,
+    append_new, append_quarantine, committed, committed_versions, is_directory, read_or_empty, version_dir, write_once,
 )
 from fxlake.sources import providers
 from fxlake.sources.tables import Tables, read_declared, read_table, table_path
@@ -138,14 +139,13 @@ def streaming_quarantine(spark, tables_dir, as_of=AS_OF, out_dir=None, max_files
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = landing_ops.quarantine_rows(batch, as_of)
-        append_new(batch.sparkSession, rows, target, ["quarantine_id"], schemas.QUARANTINE,
-                   version_dir(f"{out}/staging", batch_id))
+        append_quarantine(batch.sparkSession, rows, target, version_dir(f"{out}/staging", batch_id))
 
     query = (stream_table(spark, tables_dir, "rate_landing", max_files_per_trigger).writeStream
              .foreachBatch(each).option("checkpointLocation", f"{out}/checkpoints/quarantine")
              .trigger(availableNow=True).start())
     _drain(query)
-    return read_or_empty(spark, target, schemas.QUARANTINE)
+    return read_or_empty(spark, target, schemas.QUARANTINE).select(*schemas.QUARANTINE.fieldNames())
 
 
 # -- attempts -----------------------------------------------------------------------------
@@ -219,9 +219,8 @@ class StreamingLoad:
     """The load cycle run on each batch of newly landed attempts.
 
     Batch ``n`` sees every attempt landed so far for the requests it touches,
-    and the stored table and cursors left by the last committed batch before
-    it (the starting tables for the first one).  Its outputs live in
-    ``<out>/cycles/v=<n>``; quarantine is one table appended with skip-if-present.
+    and goes on from the rates and cursors that the batch before it left in one
+    lasting store.  A batch that is replayed after a failure loads nothing twice.
     """
 
     def __init__(self, spark, tables_dir, out_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_SECONDS,
@@ -230,38 +229,25 @@ class StreamingLoad:
         self.as_of, self.lookback, self.on_cycle = as_of, lookback_seconds, on_cycle
         self.seen = f"{out_dir}/attempts"
 
-    def cycle_dir(self, batch_id: int) -> str:
-        return version_dir(f"{self.out}/cycles", batch_id)
-
-    def state_before(self, batch_id: int):
-        """Stored rates and cursors left by the newest committed cycle before ``batch_id``."""
-        done = [v for v in committed_versions(self.spark, f"{self.out}/cycles", "done") if v < batch_id]
-        if not done:
-            return (read_table(self.spark, self.tables_dir, "stored_rates"),
-                    read_table(self.spark, self.tables_dir, "ingestion_watermarks"))
-        prev = self.cycle_dir(done[-1])
-        return (load.stored_table(self.spark, f"{prev}/rates"),
-                self.spark.read.schema(schemas.INGESTION_WATERMARKS).parquet(f"{prev}/watermarks"))
+    def store(self, spark) -> RateStore:
+        return RateStore.over(spark, f"{self.out}/store", self.tables_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        here = self.cycle_dir(batch_id)
+        landed = version_dir(f"{self.out}/landed", batch_id)
         # Attempts seen so far, partitioned by run: a request belongs to one run,
         # so both the replay check and the gathering of a touched request's
         # attempts read only the runs of this batch.
-        append_new(spark, batch, self.seen, ["run_id", "attempt_id"], schemas.FETCH_ATTEMPTS, f"{here}/landed",
+        append_new(spark, batch, self.seen, ["run_id", "attempt_id"], schemas.FETCH_ATTEMPTS, landed,
                    partition_by=["run_id"])
-        touched = read_declared(spark, f"{here}/landed", schemas.FETCH_ATTEMPTS).select(
-            "run_id", "request_id").distinct()
+        touched = read_declared(spark, landed, schemas.FETCH_ATTEMPTS).select("run_id", "request_id").distinct()
         so_far = spark.read.schema(schemas.FETCH_ATTEMPTS).parquet(self.seen).join(
             maybe_broadcast(touched), ["run_id", "request_id"], "left_semi")
-        stored, cursors = self.state_before(batch_id)
-        res = load.run_cycle(spark, self.tables_dir, here, as_of=self.as_of, run_id=f"stream-{batch_id}",
-                             lookback_seconds=self.lookback, stored=stored, watermarks=cursors,
-                             quarantine_dir=f"{self.out}/quarantine", attempts=so_far)
+        store = self.store(spark)
+        done = load.run_cycle(store, self.tables_dir, as_of=self.as_of, run_id=f"stream-{batch_id}",
+                              lookback_seconds=self.lookback, attempts=so_far)
         if self.on_cycle is not None:
-            self.on_cycle(res)
-        write_once(spark.createDataFrame([(batch_id,)], "batch BIGINT"), f"{here}/done")
+            self.on_cycle(done)
 
     def run(self, max_files_per_trigger=None) -> DataFrame:
         attempts = stream_table(self.spark, self.tables_dir, "fetch_attempts", max_files_per_trigger)
@@ -269,11 +255,7 @@ class StreamingLoad:
                  .option("checkpointLocation", f"{self.out}/checkpoints/load")
                  .trigger(availableNow=True).start())
         _drain(query)
-        return self.final_rates()
-
-    def final_rates(self) -> DataFrame:
-        stored, _ = self.state_before(1 << 62)
-        return stored
+        return self.store(self.spark).rates()
 
 
 def streaming_rate_ingest(spark, tables_dir, as_of=AS_OF, lookback_seconds=load.LOOKBACK_SECONDS,
@@ -293,9 +275,8 @@ def streaming_mart_refresh(spark, tables_dir, as_of=AS_OF, lookback_seconds=load
         initial = returns.volatility_trends(read_table(spark, tables_dir, "stored_rates"))
         write_once(initial, mart_dir, MART_PARTITIONS)
 
-    def refresh(res):
-        rates = load.stored_table(spark, res.rates)
-        refresh_volatility_mart(spark, rates, res.changes(spark), mart_dir)
+    def refresh(done):
+        refresh_volatility_mart(done.store.spark, done.store.rates(), done.changes(), mart_dir)
 
     StreamingLoad(spark, tables_dir, out, as_of, lookback_seconds, on_cycle=refresh).run(max_files_per_trigger)
     cols = ["data_source", "currency_pair", "timestamp", "source_kind", "close", "intraday_spread_pct",

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.operators import incremental as inc
 from fxlake.plans import load
+from fxlake.plans.store import RateStore
 from fxlake.sources.tables import read_table
 from tests.conftest import same_rows, tables_dir
 
@@ -38,13 +39,12 @@ def _incoming(spark, rows):
         [("ecb", "EUR/USD", _day(d), "reference_rate", None, None, None, c, None, h) for d, c, h in rows], schema)
 
 
-@pytest.mark.parametrize("limit", [2_000_000, 0])
-def test_upsert_rules(spark, limit):
+def test_upsert_rules(spark):
     stored = _stored(spark, [(2, 1.0, "h1"), (3, 1.0, "h1"), (4, 1.0, None), (5, 1.0, "h1"), (6, 1.0, None),
                              (7, 1.0, "h1")])
     incoming = _incoming(spark, [(1, 1.1, "h1"), (2, 1.2, "h1"), (3, 1.3, "h2"), (4, 1.4, "h1"),
                                  (5, 1.5, None), (6, 1.6, None)])
-    got = {r["timestamp"].day: r for r in inc.upsert(stored, incoming, AS_OF, broadcast_limit=limit).collect()}
+    got = {r["timestamp"].day: r for r in inc.upsert(stored, incoming, AS_OF).collect()}
     expect = {1: ("inserted", 1.1, NOW, NOW), 2: ("unchanged", 1.0, OLD, OLD), 3: ("updated", 1.3, OLD, NOW),
               4: ("updated", 1.4, OLD, NOW), 5: ("updated", 1.5, OLD, NOW), 6: ("unchanged", 1.0, OLD, OLD),
               7: ("kept", 1.0, OLD, OLD)}
@@ -78,34 +78,53 @@ def test_cursor_lookback_and_advance(spark):
     assert both["GBP/USD"]["watermark"].day == 9 and both["EUR/USD"]["last_successful_run_id"] == "r0"
 
 
+def _cycle(store, path, run_id):
+    return load.run_cycle(store, path, as_of=AS_OF, run_id=run_id, lookback_seconds=load.LOOKBACK_SECONDS)
+
+
 def test_cycle_rerun_on_its_outputs_changes_nothing(spark):
     path = tables_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="cycle-")
-    first = load.run_cycle(spark, path, f"{out}/a", as_of=AS_OF, run_id="load-1",
-                           lookback_seconds=load.LOOKBACK_SECONDS)
-    rates_a = load.stored_table(spark, first.rates)
-    wm_a = spark.read.parquet(first.watermarks)
-    second = load.run_cycle(spark, path, f"{out}/b", as_of=AS_OF, run_id="load-2",
-                            lookback_seconds=load.LOOKBACK_SECONDS, stored=rates_a, watermarks=wm_a,
-                            quarantine_dir=first.quarantine)
-    rates_b = load.stored_table(spark, second.rates)
-    assert same_rows(rates_a.collect(), rates_b.collect())
-    assert same_rows(wm_a.collect(), spark.read.parquet(second.watermarks).collect())
-    q = spark.read.parquet(first.quarantine)
+    store = RateStore.over(spark, tempfile.mkdtemp(prefix="cycle-"), path)
+    _cycle(store, path, "load-1")
+    rates, cursors, parts = store.rates().collect(), store.cursors().collect(), store.parts
+    second = _cycle(store, path, "load-2")
+    assert second.changes().isEmpty() and store.parts == parts and len(store.runs) == 2
+    assert same_rows(store.rates().collect(), rates) and same_rows(store.cursors().collect(), cursors)
+    q = spark.read.parquet(store.quarantine)
     assert q.count() == q.select("quarantine_id").distinct().count()
     # One row per key, and no stored row lost.
     stored = read_table(spark, path, "stored_rates")
-    assert rates_a.count() == rates_a.select(*inc.KEY).distinct().count()
-    assert stored.join(rates_a, inc.KEY, "left_anti").count() == 0
+    assert store.rates().count() == store.rates().select(*inc.KEY).distinct().count()
+    assert stored.join(store.rates(), inc.KEY, "left_anti").count() == 0
 
 
 def test_repeating_a_cycle_in_place_repeats_nothing(spark):
-    path = tables_dir("sf0.001")
-    out = tempfile.mkdtemp(prefix="cycle-")
-    a = load.run_cycle(spark, path, out, as_of=AS_OF, run_id="load-1", lookback_seconds=load.LOOKBACK_SECONDS)
-    before = spark.read.parquet(a.quarantine).count()
-    load.run_cycle(spark, path, out, as_of=AS_OF, run_id="load-1", lookback_seconds=load.LOOKBACK_SECONDS)
-    assert spark.read.parquet(a.quarantine).count() == before
+    path, out = tables_dir("sf0.001"), tempfile.mkdtemp(prefix="cycle-")
+    _cycle(RateStore.over(spark, out, path), path, "load-1")
+    before = sorted(str(p) for p in Path(out).rglob("*"))
+    _cycle(RateStore.over(spark, out, path), path, "load-1")
+    assert sorted(str(p) for p in Path(out).rglob("*")) == before
+
+
+def test_a_load_writes_only_the_months_it_changes(spark):
+    """Made-up rates of three months; the second load corrects one of them."""
+    days = [dt.datetime(2026, m, 3, tzinfo=UTC) for m in (5, 6, 7)]
+    rows = [("ecb", "EUR/USD", d, "reference_rate", None, None, None, 1.0, None) for d in days]
+    rates = spark.createDataFrame([(*r, None, OLD, OLD) for r in rows], schemas.STORED_RATES)
+    store = RateStore(spark, tempfile.mkdtemp(prefix="store-"), rates, spark.createDataFrame([], schemas.INGESTION_WATERMARKS))
+    none = spark.createDataFrame([], schemas.QUARANTINE)
+    new = lambda close, *ds: inc.with_content_hash(spark.createDataFrame(
+        [("ecb", "EUR/USD", d, "reference_rate", None, None, None, close, None) for d in ds],
+        schemas.StructType([f for f in schemas.STORED_RATES.fields if f.name in schemas.RATE_COLUMNS])))
+    store.load("a", NOW, new(1.5, days[1], days[2]), none)
+    first = dict(store.parts)
+    assert sorted(p[-6:] for p in first) == ["202606", "202607"]
+    # Of the months it reads again, one has no change and stays where it was.
+    load_b = store.load("b", NOW, new(1.5, days[1]).unionByName(new(1.7, days[2])), none)
+    assert {p[-6:]: store.parts[p] == first[p] for p in first} == {"202606": True, "202607": False}
+    assert [r["timestamp"].month for r in load_b.changes().collect()] == [7]
+    assert sorted((r["timestamp"].month, r["close"]) for r in store.rates().collect()) == [(5, 1.0), (6, 1.5), (7, 1.7)]
+    assert "202605" not in str(store.rates({p for p in first if p.endswith("06")}).inputFiles())
 
 
 def test_daily_run_reports_its_outputs(spark):
@@ -157,9 +176,9 @@ def test_mart_refresh_equals_full_mart_on_touched_series(spark):
     path = tables_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="refresh-")
     refreshed = maintenance.incremental_mart_refresh(spark, path, out_dir=out)
-    res = load.LoadResult(f"{out}/rates", f"{out}/watermarks", f"{out}/quarantine")
-    touched = res.changes(spark).select("data_source", "currency_pair").distinct()
-    full = returns.volatility_trends(load.stored_table(spark, res.rates))
+    store = RateStore.over(spark, out, path)
+    touched = _cycle(store, path, "load-1").changes().select("data_source", "currency_pair").distinct()
+    full = returns.volatility_trends(store.rates())
     want = full.join(touched, ["data_source", "currency_pair"], "left_semi")
     assert touched.count() > 0
     assert same_rows(refreshed.collect(), want.collect())

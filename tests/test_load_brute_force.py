@@ -30,8 +30,22 @@ def _utc(x):
     return None if x is None else x.replace(tzinfo=UTC)
 
 
-def expected_table(spark, path, trace=None, lookback=LOOKBACK):
-    """The stored table after one load cycle; ``trace`` (a dict) collects per-group metrics if given."""
+def stored_cursors(spark, path):
+    return {(r["data_source"], r["currency_pair"]): _utc(r["watermark"])
+            for r in read_table(spark, path, "ingestion_watermarks").collect()}
+
+
+def stored_rows(spark, path):
+    return {(r["data_source"], r["currency_pair"], _utc(r["timestamp"])): r.asDict()
+            for r in read_table(spark, path, "stored_rates").collect()}
+
+
+def expected_table(spark, path, trace=None, lookback=LOOKBACK, run_id=None, as_of=AS_OF, table=None, cursors=None):
+    """The stored table after one load cycle; ``trace`` (a dict) collects per-group metrics if given.
+
+    ``run_id`` limits the cycle to one run's requests; ``table`` and ``cursors``
+    are what an earlier cycle left, and are changed in place.
+    """
     attempts = {}
     for r in read_table(spark, path, "fetch_attempts").collect():
         a = r.asDict()
@@ -39,10 +53,11 @@ def expected_table(spark, path, trace=None, lookback=LOOKBACK):
         a["outcome"], _ = outcome(a)
         attempts[a["attempt_id"]] = a
     registry = {r["data_source"]: r for r in read_table(spark, path, "provider_registry").collect()}
-    cursors = {(r["data_source"], r["currency_pair"]): _utc(r["watermark"])
-               for r in read_table(spark, path, "ingestion_watermarks").collect()}
+    cursors = stored_cursors(spark, path) if cursors is None else cursors
     incoming = {}
     for req in read_table(spark, path, "fetch_requests").collect():
+        if run_id not in (None, req["run_id"]):
+            continue
         eligible = {s: r["priority"] for s, r in registry.items() if not req["require_ohlc"] or r["supports_ohlc"]}
         tried = sorted((a for a in attempts.values() if a["request_id"] == req["request_id"]
                         and a["data_source"] in eligible and 1 <= a["attempt"] <= 3),
@@ -69,13 +84,11 @@ def expected_table(spark, path, trace=None, lookback=LOOKBACK):
             rank = (win["fetched_at"], win["attempt_id"], pos)
             if key not in incoming or rank > incoming[key][0]:
                 incoming[key] = (rank, (kind, o, h, l, c, v), group)
-    table = {}
-    for r in read_table(spark, path, "stored_rates").collect():
-        d = r.asDict()
-        table[(d["data_source"], d["currency_pair"], _utc(d["timestamp"]))] = d
+    table = stored_rows(spark, path) if table is None else table
     for key, (_, values, group) in incoming.items():
         new_hash = content_hash(*values)
         old = table.get(key)
+        cursors[key[:2]] = max(key[2], cursors.get(key[:2], key[2]))
         if trace is not None:
             action = "inserted" if old is None else (
                 "updated" if old["provider_payload_hash"] != new_hash else "unchanged")
@@ -84,10 +97,10 @@ def expected_table(spark, path, trace=None, lookback=LOOKBACK):
         if old is None:
             table[key] = dict(zip(["data_source", "currency_pair", "timestamp"], key),
                               **dict(zip(["source_kind", "open", "high", "low", "close", "volume"], values)),
-                              provider_payload_hash=new_hash, ingested_at=AS_OF, updated_at=AS_OF)
+                              provider_payload_hash=new_hash, ingested_at=as_of, updated_at=as_of)
         elif old["provider_payload_hash"] != new_hash:
             old.update(zip(["source_kind", "open", "high", "low", "close", "volume"], values))
-            old.update(provider_payload_hash=new_hash, updated_at=AS_OF)
+            old.update(provider_payload_hash=new_hash, updated_at=as_of)
     return table
 
 
