@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.config import maybe_broadcast, ts_lit
+from fxlake.config import materialize, maybe_broadcast, ts_lit
 from fxlake.functions.hashing import hex_sha256, leaf_text
 from fxlake.operators import series
 
@@ -72,6 +72,46 @@ def merkle_roots(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataF
     return nodes.select(*SERIES, "leaf_count", F.col("h").alias("merkle_root"))
 
 
+def _sibling(level: Column, at: Column) -> Column:
+    """The partner of a node; a last node without one is its own, to its right."""
+    left = at % 2 == 1
+    return F.struct(F.when(left, "left").otherwise("right").alias("side"), F.when(left, F.get(level, at - 1)).otherwise(
+        F.coalesce(F.get(level, at + 1), F.get(level, at))).alias("hash"))
+
+
+def merkle_proofs(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+    """Every reference rate with its place among the leaves, its siblings up to the root, and the root.
+
+    The tree is built as for :func:`merkle_roots`, up to :data:`LEVELS_PER_ROUND`
+    levels at a time.  Each round keeps its levels; then proofs are handed down
+    from the root, each group of nodes adding the siblings inside it.
+    """
+    leaves = leaf_hashes(rates).select(*SERIES, "timestamp", "leaf_hash")
+    largest = series.largest_series(leaves, SERIES)
+    counts = maybe_broadcast(leaves.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("leaf_count")))
+    nodes = series.ordinal(leaves, SERIES, ["timestamp", "leaf_hash"], chunk_rows=chunk_rows, largest=largest).join(counts, SERIES)
+    nodes = nodes.select(*SERIES, "leaf_count", F.col("_rn").alias("idx"), F.col("leaf_hash").alias("h"), "timestamp")
+    depth, level, rounds = math.ceil(math.log2(largest)) if largest > 1 else 0, 0, []
+    while level < depth or not rounds:
+        step = min(LEVELS_PER_ROUND, max(depth - level, 1))
+        grouped = nodes.groupBy(*SERIES, "leaf_count", F.shiftright("idx", step).alias("idx")).agg(
+            F.array_sort(F.collect_list(F.struct("idx", "h", "timestamp"))).alias("nodes")).withColumn("a0", F.transform("nodes", lambda n: n["h"]))
+        for j in range(step):
+            paired = F.col("leaf_count") > 2 ** (level + j)  # the top node is never hashed again
+            grouped = grouped.withColumn(f"a{j + 1}", F.when(paired, _pair_level(F.col(f"a{j}"))).otherwise(F.col(f"a{j}")))
+        grouped = materialize(grouped, "merkle-levels")
+        rounds.append((grouped, level, step))
+        nodes = grouped.select(*SERIES, "leaf_count", "idx", F.get(f"a{step}", F.lit(0)).alias("h"), F.lit(None).cast("timestamp").alias("timestamp"))
+        level += step
+    above = nodes.select(*SERIES, "idx", F.array().cast("array<struct<side:string,hash:string>>").alias("above"), F.col("h").alias("merkle_root"))
+    for grouped, level, step in reversed(rounds):
+        node = grouped.join(above, [*SERIES, "idx"]).select("*", F.posexplode("nodes").alias("at", "node"))
+        inside = F.array(*[F.when(F.col("leaf_count") > 2 ** (level + j), _sibling(F.col(f"a{j}"), F.shiftright("at", j))) for j in range(step)])
+        above = node.select(*SERIES, F.col("node.idx").alias("idx"), F.concat(F.array_compact(inside), "above").alias("above"), "merkle_root",
+                            F.col("node.h").alias("leaf_hash"), F.col("node.timestamp").alias("timestamp"))
+    return above.select(*SERIES, "timestamp", F.col("idx").cast("long").alias("leaf_index"), "leaf_hash", F.col("above").alias("proof"), "merkle_root")
+
+
 def seal(rates: DataFrame, batch_id: str, created_at) -> DataFrame:
     roots = merkle_roots(rates)
     return roots.select(F.lit(batch_id).alias("batch_id"), *SERIES, "leaf_count", "merkle_root",

@@ -108,8 +108,8 @@ def constraint_violations(landing: DataFrame) -> DataFrame:
 def series_checks(landing: DataFrame) -> DataFrame:
     """Four pass/fail checks per landed series ``(data_source, normalised pair)``.
 
-    A NULL value makes its check fail; unfiltered rows are checked so that a
-    failing check is visible.
+    Two rows without a time have the same one; a NULL close or pair fails its
+    check.  Unfiltered rows are checked so that a failing check is visible.
     """
     rows = landing.dropDuplicates(["landing_id"]).withColumn(
         "_pair", normalize_pair(F.col("currency_pair")))
@@ -122,7 +122,8 @@ def series_checks(landing: DataFrame) -> DataFrame:
         F.bool_and(is_well_formed(F.col("currency_pair"))).alias("pairs_well_formed"))
     return agg.select(
         "data_source", F.col("_pair").alias("currency_pair"), "row_count",
-        (F.col("_distinct_ts") == F.col("row_count")).alias("keys_unique"),
+        (F.col("_distinct_ts") + (F.col("_present_ts") < F.col("row_count")).cast("int") == F.col("row_count"))
+        .alias("keys_unique"),
         "rates_positive", "pairs_well_formed",
         (F.col("_present_ts") == F.col("row_count")).alias("timestamps_present"))
 

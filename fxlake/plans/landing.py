@@ -139,7 +139,7 @@ UNION ALL SELECT landing_id, 'duplicate_key' FROM r JOIN dup USING (data_source,
 
 SERIES_CHECKS_SQL = f"""
 SELECT data_source, normalised_pair AS currency_pair, count(*)::BIGINT AS row_count,
-       count(DISTINCT timestamp) = count(*) AS keys_unique,
+       count(DISTINCT timestamp) + (count(timestamp) < count(*))::INT = count(*) AS keys_unique,
        bool_and(coalesce(close > 0 AND NOT isnan(close) AND NOT isinf(close), false)) AS rates_positive,
        bool_and({_WELL_FORMED}) AS pairs_well_formed,
        count(timestamp) = count(*) AS timestamps_present

@@ -33,6 +33,11 @@ def merkle_verify(spark, tables_dir) -> DataFrame:
     return lineage.verify_roots(stage_rates(spark, tables_dir), read_table(spark, tables_dir, "sealed_roots"))
 
 
+def merkle_proofs(spark, tables_dir) -> DataFrame:
+    """A proof for every stored reference rate that it belongs to its series' root, checkable without other rows."""
+    return lineage.merkle_proofs(stage_rates(spark, tables_dir))
+
+
 def log_return_stats(spark, tables_dir) -> DataFrame:
     stats = risk.log_return_stats(stage_rates(spark, tables_dir))
     return stats.select("data_source", "currency_pair", "observations", "mu", "sigma", "latest_close",

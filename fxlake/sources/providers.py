@@ -98,7 +98,11 @@ def _is_array(body: Column) -> Column:
 
 def _alpha_vantage(body: Column, series: Column):
     shape = F.when(~_is_object(body) | F.coalesce(F.size(series) <= 0, F.lit(True)), "no_series")
-    entries = F.transform(F.map_entries(series), lambda e: F.struct(
+    # A repeated date key counts once: in its first place, with its last value.
+    keys, all_entries = F.array_distinct(F.map_keys(series)), F.map_entries(series)
+    once = F.when(F.size(keys) == F.size(all_entries), all_entries).otherwise(F.transform(keys, lambda k: F.struct(
+        k.alias("key"), F.element_at(F.filter(all_entries, lambda e: e["key"] == k), -1)["value"].alias("value"))))
+    entries = F.transform(once, lambda e: F.struct(
         e["key"].alias("day"), F.from_json(e["value"], AV_ENTRY).alias("bar")))
     rows = F.transform(entries, lambda e, i: _row(
         i, _date(e["day"]), "ohlc",
@@ -254,7 +258,7 @@ def _source_rows(attempts: DataFrame, source: str, with_position: bool) -> DataF
 
 
 def parse_alpha_vantage(attempts: DataFrame) -> DataFrame:
-    return _source_rows(attempts, ALPHA_VANTAGE, with_position=False)
+    return _source_rows(attempts, ALPHA_VANTAGE, with_position=True)
 
 
 def parse_twelve_data(attempts: DataFrame) -> DataFrame:
