@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +94,39 @@ def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(df) if small_enough(df, limit) else df
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps = threading.local()
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder below the shared root and return the written table.
 
     Cuts lineage: every later branch reads the same rows, and a lost executor
-    re-reads them instead of recomputing a nondeterministic plan.
+    re-reads them instead of recomputing a nondeterministic plan.  The shuffle
+    files behind the write go once it is done.
     """
-    path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, job)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    if getattr(_steps, "written", None):
+        _steps.written[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(build: Callable[[], DataFrame], job: str) -> DataFrame:
+    """Write what ``build`` returns, then remove the tables that it materialized on the way there."""
+    _steps.written = [*getattr(_steps, "written", []), []]
+    try:
+        result = build()
+    finally:
+        *_steps.written, made = _steps.written
+    table = materialize(result, job)
+    hadoop = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for path in made:
+        folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(hadoop).delete(folder, True)
+    return table
