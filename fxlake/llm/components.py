@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize
+from fxlake.config import materialize, settled
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -20,13 +20,17 @@ def _roots(parents: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Rows (node, component) for every node of the edges (a, b); a component is named by its least node.
+    """Rows (node, component), written, for every node of the edges (a, b); a component is named by its least node.
 
     Each round hooks every root to its least neighbour, flattens the trees and
     keeps the edges that still join two of them, so a long chain takes few
     rounds.  Rounds are written to the shared folder, which keeps plans short
     and survives lost executors.
     """
+    return settled(lambda: _components(edges), "components")
+
+
+def _components(edges: DataFrame) -> DataFrame:
     left = materialize(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                        "union-find")
     found = None

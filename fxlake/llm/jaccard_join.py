@@ -8,8 +8,9 @@ and must share correspondingly more tokens before a pair is verified; how many
 exactly follows from both sizes and both prefix lengths.
 
 Large groups of near copies would give pairs without end.  So documents are
-first compared with one pivot per shared token, which joins such groups with a
-number of comparisons in proportion to their size.  Only pairs that are not yet
+first compared with one pivot per shared token, the one with the fewest tokens of its
+own, which is nearest to what its copies have in common.  That joins such groups
+with a number of comparisons in proportion to their size.  Only pairs that are not yet
 in one component are then looked at each.
 """
 
@@ -19,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize, maybe_broadcast
+from fxlake.config import materialize, maybe_broadcast, settled
 from fxlake.llm.components import components
 from fxlake.llm.text import lower_ascii, spaced_words
 
@@ -30,8 +31,6 @@ SIZE = 5
 MAX_MATCHES = 6
 #: Counters over all tokens of the corpus; frequent tokens stand out of their bucket's average.
 BUCKETS = 1 << 18
-PIVOT_ROUNDS = 1
-
 
 def word_runs(words: Column, size: int = SIZE) -> Column:
     """The hashes of all runs of ``size`` words, in order; of the whole text if it has fewer."""
@@ -61,7 +60,7 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: int = MAX_MATCHES) -> tuple[np.ndarray, int]:
-    """A document's prefix tokens and the number of matches it asks for.
+    """A document's prefix tokens, in order, and the number of matches it asks for.
 
     With k matches asked for, the prefix has k - 1 more tokens than the
     shortest.  Each token costs its frequency in candidates to list, and about
@@ -78,7 +77,10 @@ def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: in
 
 
 def _prefixes(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Rows (token, node, info) for each prefix token; ``info`` is 16 * set size + matches asked for."""
+    """Rows (token, node, info, room) for each prefix token.
+
+    ``info`` is 16 * set size + matches asked for; ``room`` counts the document's tokens from this one on.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)  # of fixed size, one number a bucket
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,12 +88,13 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
             parts = []
             for node, tokens in zip(batch["node"], batch["tokens"]):
                 chosen, k = adaptive_prefix(np.asarray(tokens, np.int64), shared.value)
-                parts.append((chosen, np.full(len(chosen), node), np.full(len(chosen), 16 * len(tokens) + k)))
+                rooms = len(tokens) - np.arange(len(chosen))
+                parts.append((chosen, np.full(len(chosen), node), np.full(len(chosen), 16 * len(tokens) + k), rooms))
             if parts:
-                yield pd.DataFrame(dict(zip(("token", "node", "info"), map(np.concatenate, zip(*parts)))))
+                yield pd.DataFrame(dict(zip(("token", "node", "info", "room"), map(np.concatenate, zip(*parts)))))
 
     return (texts.where("node IS NOT NULL").select("node", shingles(F.col("words")).alias("tokens"))
-            .mapInPandas(choose, "token long, node long, info long"))
+            .mapInPandas(choose, "token long, node long, info long, room long"))
 
 
 def _enough(matches: Column, info_a: Column, info_b: Column) -> Column:
@@ -105,11 +108,20 @@ def _enough(matches: Column, info_a: Column, info_b: Column) -> Column:
     return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (matches >= F.ceil(3 * (a + b) / 7) - rest)
 
 
+def _reaches(room: Column, size: Column, other: Column) -> Column:
+    """Whether so many tokens can be all that two similar documents of these sizes share."""
+    return 7 * room >= 3 * (size + other)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.75 or more.
 
     Documents are picked by id before their texts are taken apart.
     """
+    return settled(lambda: _similar(pairs, docs, first), "jaccard-links")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "jaccard-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     asked = materialize(asked.select(F.col("node").alias("asked"), "first_id"), "jaccard-nodes")
@@ -119,52 +131,65 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     near = 100 * both >= 75 * (F.size("tokens_a") + F.size("tokens_b") - both)
-    return materialize(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "jaccard-links")
+    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
 
-def _labelled(shared: DataFrame, edges: DataFrame | None) -> DataFrame:
-    """``shared`` with each node's component so far, for tokens that still meet in several."""
+def _labelled(live: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """The rows at whose token documents of several components can meet for the first time, with the component so far.
+
+    Two similar documents meet first at a token from which on both have room
+    for all that they share.  What copies of a text have in common lies behind
+    the tokens of their own, so those that differ too much have no such row.
+    """
     if edges is None:
-        return shared.withColumn("component", F.col("node"))
-    labels = components(edges)
-    rows = shared.join(maybe_broadcast(labels), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = rows.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("token")
-    return materialize(rows.join(mixed, "token", "left_semi"), "jaccard-tokens")
+        rows = live.withColumn("component", F.col("node"))
+    else:
+        rows = live.drop("component").join(maybe_broadcast(components(edges)), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+    size = F.shiftright("info", 4)
+    tokens = rows.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min(size).alias("least"))
+    near = _reaches(F.col("room"), size, F.greatest(F.col("least"), F.ceil(3 * size / 4)))
+    return materialize(rows.join(tokens.where("lo <> hi").select("token", "least"), "token").where(near).drop("least"), "jaccard-tokens")
+
+
+def _counted(met: DataFrame, shared: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share enough prefix tokens to be verified."""
+    one, other = (shared.select("token", F.col("node").alias(c), F.col("info").alias(f"info_{c}")) for c in "ab")
+    return (met.join(other, "b").join(one, ["a", "token"]).groupBy("a", "b", "info_a", "info_b").count()
+            .where(_enough(F.col("count"), F.col("info_a"), F.col("info_b"))).select("a", "b"))
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, text_hash, node, n_shingles, component), one per document."""
+    """Rows (doc_id, text_hash, node, n_shingles, component), written, one per document."""
+    return settled(lambda: _compared(docs), "jaccard-components")
+
+
+def _compared(docs: DataFrame) -> DataFrame:
     texts = _texts(docs)
     members = materialize(texts.select("doc_id", "text_hash", "node", F.size(shingles(F.col("words"))).cast("long").alias("n_shingles")),
                           "jaccard-members")
-    token = Window.partitionBy("token")
-    shared = materialize(
-        _prefixes(texts, _frequencies(texts))
-        .select("*", F.min("node").over(token).alias("lo"), F.max("node").over(token).alias("hi"))
-        .where("lo <> hi").select("token", "node", "info").distinct(), "jaccard-tokens")
+    prefixes = materialize(_prefixes(texts, _frequencies(texts)).distinct(), "jaccard-prefixes")
+    several = prefixes.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
+    shared = materialize(prefixes.join(several, "token"), "jaccard-shared")
     first = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
-    edges = None
-    for turn in range(PIVOT_ROUNDS):
-        rows = _labelled(shared, edges)
-        pivots = rows.groupBy("token").agg(
-            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        met = (rows.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
-               .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-        one, other = (rows.select("token", F.col("node").alias(c), F.col("info").alias(f"info_{c}")) for c in "ab")
-        pairs = (met.join(other, "b").join(one, ["a", "token"]).groupBy("a", "b", "info_a", "info_b").count()
-                 .where(_enough(F.col("count"), F.col("info_a"), F.col("info_b"))).select("a", "b"))
-        new = _verified(pairs, docs, first)
-        edges = new if edges is None else edges.unionByName(new)
-
-    rows = _labelled(shared, edges)
-    cells = rows.select("token", "component").distinct()
-    met = cells.join(cells.select("token", F.col("component").alias("other")), "token").where("component < other")
-    other = rows.select("token", F.col("component").alias("other"), F.col("node").alias("b"), F.col("info").alias("info_b"))
-    pairs = (rows.join(met, ["token", "component"]).join(other, ["token", "other"])
-             .groupBy(F.col("node").alias("a"), "b", "info", "info_b").count()
-             .where(_enough(F.col("count"), F.col("info"), F.col("info_b"))).select("a", "b"))
-    labels = components(edges.unionByName(_verified(pairs, docs, first)))
+    rows = _labelled(_labelled(shared, None), None)
+    # The document with most room has the fewest tokens of its own before this one, so it is nearest to all others.
+    pivots = rows.groupBy("token").agg(F.max_by(F.struct("node", "component"), F.struct("room", "node")).alias("pivot"))
+    met = (rows.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
+           .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
+    edges = _verified(_counted(met, shared), docs, first)
+
+    rows = _labelled(rows, edges)
+    size = F.shiftright("info", 4)
+    cells = rows.groupBy("token", "component").agg(F.max("room").alias("most"), F.min(size).alias("least"))
+    others = cells.select("token", *[F.col(c).alias(f"other_{c}") for c in ("component", "most", "least")])
+    met = cells.join(others, "token").where((F.col("component") < F.col("other_component")) & _reaches(
+        F.least("most", "other_most"), F.col("least"), F.col("other_least"))).select("token", "component", "other_component")
+    other = rows.select("token", F.col("component").alias("other_component"), F.col("node").alias("b"), size.alias("size_b"), F.col("room").alias("room_b"))
+    pairs = rows.join(met, ["token", "component"]).join(other, ["token", "other_component"]).where(
+        _reaches(F.least("room", "room_b"), size, F.col("size_b"))).select(F.col("node").alias("a"), "b").distinct()
+    labels = components(edges.unionByName(_verified(_counted(pairs, shared), docs, first)))
 
     return members.join(maybe_broadcast(labels), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.xxhash64("doc_id")))
@@ -195,7 +220,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     rows that repeat both id and text one stays.  Documents without words are in
     no group and all stay.
     """
-    placed = materialize(_placed(docs).where("node IS NOT NULL"), "jaccard-components")
+    placed = _placed(docs).where("node IS NOT NULL")
     best = placed.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("best"), F.count("*").alias("rows"))
     chosen = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize, maybe_broadcast, small_enough
+from fxlake.config import materialize, maybe_broadcast, settled, small_enough
 from fxlake.llm.components import components
 from fxlake.llm.text import let, positions
 
@@ -21,6 +21,8 @@ SHINGLE = 8
 SIMILAR_PERCENT = 80
 #: The signature is a square of this side; its rows, columns and both kinds of diagonals are the bands.
 SIDE = 4
+#: Rounds of comparing lines with one per shingle; all pairs are looked at only among what they leave apart.
+PIVOT_ROUNDS = 2
 #: Found in every text with anything but white space.
 WORDED = r"[^\x20\x09-\x0D]"
 
@@ -91,6 +93,11 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.join(a, "a").join(b, "b").where(similar).select("a", "b"), "line-links")
 
 
+def _reaches(room: Column, size: Column, other: Column) -> Column:
+    """Whether so many shingles can be all that two similar lines of these sizes share."""
+    return (100 + SIMILAR_PERCENT) * room >= SIMILAR_PERCENT * (size + other)
+
+
 def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:
     """Rows (line_hash, component) of the lines in bands that still hold several components."""
     labels = components(links)
@@ -101,14 +108,12 @@ def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:
                        .select("line_hash", "component").distinct(), "line-rest")
 
 
-def _rare_matches(rest: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different components that can be similar, by their rarest shingles.
+def _first_meetings(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows (shingle, line_hash, component, size, room) of the shingles at which a line can first meet a similar one.
 
     With the shingles of each line in one order, rare ones first, ``room`` is how
     many a line has from a given one on.  From the first shingle that two lines
-    share, both need room for all that similar lines of their sizes share.  So a
-    shingle far back in the shorter line is never the first, and what all lines
-    of a template have in common pairs none of them.
+    share, both need room for all that similar lines of their sizes share.
     """
     each = (texts.join(maybe_broadcast(rest), "line_hash").select("line_hash", "component", shingle_set(F.col("line")).alias("shingles"))
             .select("line_hash", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
@@ -118,21 +123,49 @@ def _rare_matches(rest: DataFrame, texts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
     early = ranked.select("line_hash", "component", "size", F.size("ranked").alias("n"), F.posexplode("ranked").alias("position", "s")).select(
         "line_hash", "component", "size", (F.col("n") - F.col("position")).alias("room"), "s.shingle")
-    longer = materialize(early.where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("size")), "line-prefixes")
-    shorter = longer.where((100 + SIMILAR_PERCENT) * F.col("room") >= 2 * SIMILAR_PERCENT * F.col("size"))
+    return _meeting(early.where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("size")))
+
+
+def _meeting(rows: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The rows whose shingle still joins several components and leaves room for the least line there.
+
+    Lines of one template that differ too much to be similar have no such row,
+    since what they have in common comes after the shingles of their own.
+    """
+    if links is not None:
+        labels = components(links)
+        rows = rows.join(maybe_broadcast(labels), rows["line_hash"] == labels["node"], "left").select(
+            "shingle", "line_hash", F.coalesce(labels["component"], "line_hash").alias("component"), "size", "room")
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("size").alias("least"))
+    near = _reaches(F.col("room"), F.col("size"), F.greatest(F.col("least"), F.ceil(SIMILAR_PERCENT * F.col("size") / 100)))
+    return materialize(rows.join(groups.where("lo <> hi").select("shingle", "least"), "shingle").where(near).drop("least"), "line-meetings")
+
+
+def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each line with one other per shingle: first the one with the most room, which is nearest to all that share it, then any."""
+    rank = F.struct("room" if turn == 0 else F.lit(0), F.xxhash64("line_hash", F.lit(turn)))
+    pivots = rows.groupBy("shingle").agg(F.max_by(F.struct("line_hash", "component", "size", "room"), rank).alias("p"))
+    met = rows.join(pivots, "shingle").where((F.col("component") != F.col("p.component")) & _reaches(
+        F.least("room", "p.room"), F.col("size"), F.col("p.size")))
+    return met.select(F.least("line_hash", "p.line_hash").alias("a"), F.greatest("line_hash", "p.line_hash").alias("b")).distinct()
 
-    # Components meet first, so that a large one is not paired with itself.
+
+def _remaining_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar.
+
+    Components meet first, so that a large one is not paired with itself.
+    """
+    shorter = rows.where(_reaches(F.col("room"), F.col("size"), F.col("size")))
     cells = shorter.groupBy("shingle", "component").agg(F.max("room").alias("most"), F.min("size").alias("least"))
-    others = longer.groupBy("shingle", F.col("component").alias("other")).agg(
+    others = rows.groupBy("shingle", F.col("component").alias("other")).agg(
         F.max("room").alias("other_most"), F.min("size").alias("other_least"), F.max("size").alias("other_size"))
     met = cells.join(others, "shingle").where(
         (F.col("component") != F.col("other")) & (F.col("least") <= F.col("other_size"))
-        & ((100 + SIMILAR_PERCENT) * F.least("most", "other_most") >= SIMILAR_PERCENT * (F.col("least") + F.greatest("least", "other_least"))))
-    other = longer.select("shingle", F.col("component").alias("other"), F.col("line_hash").alias("b"),
-                          F.col("size").alias("size_b"), F.col("room").alias("room_b"))
-    enough = (100 + SIMILAR_PERCENT) * F.least("room", "room_b") >= SIMILAR_PERCENT * (F.col("size") + F.col("size_b"))
+        & _reaches(F.least("most", "other_most"), F.col("least"), F.greatest("least", "other_least")))
+    other = rows.select("shingle", F.col("component").alias("other"), F.col("line_hash").alias("b"),
+                        F.col("size").alias("size_b"), F.col("room").alias("room_b"))
     return (shorter.join(met.select("shingle", "component", "other"), ["shingle", "component"]).join(other, ["shingle", "other"])
-            .where((F.col("size") <= F.col("size_b")) & enough)
+            .where((F.col("size") <= F.col("size_b")) & _reaches(F.least("room", "room_b"), F.col("size"), F.col("size_b")))
             .select(F.least("line_hash", "b").alias("a"), F.greatest("line_hash", "b").alias("b")).distinct())
 
 
@@ -141,16 +174,27 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     In each band lines are first compared with the pivot alone, so that a large
     group of near copies gives a pair for each line and not for each two.  Lines
-    of bands that this leaves in several components are then compared with all
-    they can be similar to.
+    of bands that this leaves in several components are compared with one line,
+    first the most central, of each shingle they can meet at, and what is still
+    apart then with all that it can be similar to.
     """
+    return settled(lambda: _links(lines), "line-links")
+
+
+def _links(lines: DataFrame) -> DataFrame:
     bands = materialize(_bands(lines), "line-bands")
     asked = materialize(bands.select("line_hash").distinct(), "line-hashes")
     texts = materialize(lines.join(maybe_broadcast(asked), "line_hash", "left_semi").groupBy("line_hash")
                         .agg(F.first("line").alias("line")), "line-texts")
     links = _verified(bands.where("pivot <> line_hash").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct(), texts)
     rest = _unsettled(bands, links)
-    return links if rest.isEmpty() else links.unionByName(_verified(_rare_matches(rest, texts), texts))
+    if rest.isEmpty():
+        return links
+    rows = _first_meetings(rest, texts)
+    for turn in range(PIVOT_ROUNDS):
+        links = links.unionByName(_verified(_pivot_pairs(rows, turn), texts))
+        rows = _meeting(rows, links)
+    return links.unionByName(_verified(_remaining_pairs(rows), texts))
 
 
 def _sized_for_join(removed: DataFrame) -> DataFrame:
@@ -159,15 +203,8 @@ def _sized_for_join(removed: DataFrame) -> DataFrame:
     return F.broadcast(removed) if few else removed.hint("merge")
 
 
-def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
-    """The documents with all columns and without lines that repeat an earlier one, exactly or nearly.
-
-    Earlier means a smaller doc_id, then a smaller text hash, then further up in
-    the text.  Lines of white space stay.  A document that loses its last line
-    with words keeps its row, or is dropped unless ``keep_emptied``; one that had
-    none stays as it is, and so does NULL text.  Rows with the same id and text
-    are one document and keep the same lines.
-    """
+def _removals(docs: DataFrame) -> DataFrame:
+    """Rows (changed, removed): for each document that repeats an earlier line, the positions of such lines."""
     lines = _lines(docs)
     labels = components(similar_lines(lines))
     places = materialize(lines.select("doc_id", "text_hash", "position", "line_hash"), "line-places")
@@ -176,12 +213,22 @@ def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     first = materialize(named.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
                         .where("lines > 1"), "line-firsts")
     again = named.join(maybe_broadcast(first), "component").where(~F.col("place").eqNullSafe(F.col("first")))
-    removed = again.groupBy(F.struct("place.doc_id", "place.text_hash").alias("changed")).agg(
+    return again.groupBy(F.struct("place.doc_id", "place.text_hash").alias("changed")).agg(
         F.sort_array(F.collect_set("place.position")).alias("removed"))
 
+
+def dedup_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
+    """The documents with all columns and without lines that repeat an earlier one, exactly or nearly.
+
+    Earlier means a smaller doc_id, then a smaller text hash, then further up in
+    the text.  Lines of white space stay.  A document that loses its last line
+    with words keeps its row, or is dropped unless ``keep_emptied``; one that had
+    none stays as it is, and so does NULL text.  Rows with the same id and text
+    are one document and keep the same lines.
+    """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash"))
-    both = rows.join(_sized_for_join(materialize(removed, "line-removals")), key.eqNullSafe(F.col("changed")), "left")
+    both = rows.join(_sized_for_join(settled(lambda: _removals(docs), "line-removals")), key.eqNullSafe(F.col("changed")), "left")
     left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(left)
     if not keep_emptied:
