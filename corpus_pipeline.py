@@ -8,11 +8,12 @@ documents.  All but the last return the columns they were given.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.config import materialize
+from fxlake.config import settled
 from fxlake.llm import decontamination, jaccard_join, labelled, line_dedup, packing, quality_classifier
 
 
@@ -60,5 +61,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every stage to ``documents``; the packed pieces, written."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = settled(partial(stage, spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
