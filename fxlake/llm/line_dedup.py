@@ -164,7 +164,9 @@ def _remaining_pairs(rows: DataFrame) -> DataFrame:
         & _reaches(F.least("most", "other_most"), F.col("least"), F.greatest("least", "other_least")))
     other = rows.select("shingle", F.col("component").alias("other"), F.col("line_hash").alias("b"),
                         F.col("size").alias("size_b"), F.col("room").alias("room_b"))
-    return (shorter.join(met.select("shingle", "component", "other"), ["shingle", "component"]).join(other, ["shingle", "other"])
+    likely = shorter.join(met.select("shingle", "component", "other", "other_most", "other_least"), ["shingle", "component"]).where(
+        _reaches(F.least("room", "other_most"), F.col("size"), F.greatest("size", "other_least")))
+    return (likely.join(other, ["shingle", "other"])
             .where((F.col("size") <= F.col("size_b")) & _reaches(F.least("room", "room_b"), F.col("size"), F.col("size_b")))
             .select(F.least("line_hash", "b").alias("a"), F.greatest("line_hash", "b").alias("b")).distinct())
 
