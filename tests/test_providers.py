@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fxlake import schemas
+from fxlake.operators import quality
 from fxlake.sources import providers
 
 UTC = dt.timezone.utc
@@ -111,3 +112,21 @@ def test_twelve_data_times(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", providers._datetime(F.col("t")).alias("at"))
     got = {r["t"]: r["at"] and r["at"].astimezone(UTC).hour for r in rows.collect()}
     assert got == texts
+
+
+def test_repeated_date_key_counts_once(spark):
+    """A body made up for the test: the key comes back with another close."""
+    bar = '{"1. open":"1","2. high":"2","3. low":"1","4. close":"%s"}'
+    body = '{"Time Series FX (Daily)":{"2026-08-03":%s,"2026-08-04":%s,"2026-08-03":%s}}' % (bar % "1.1", bar % "1.2", bar % "1.3")
+    row = (1, "r", 1, "alpha_vantage", 1, "eur", "usd", None, dt.datetime(2026, 8, 5), 1, None, body)
+    got = providers.parse_alpha_vantage(spark.createDataFrame([row], schemas.FETCH_ATTEMPTS)).orderBy("position").collect()
+    assert [(r["position"], r["timestamp"].day, r["close"]) for r in got] == [(0, 3, 1.3), (1, 4, 1.2)]
+
+
+def test_one_missing_time_is_no_repeated_one(spark):
+    """Landings made up for the test: one series has one row without a time, the other two."""
+    at = dt.datetime(2026, 8, 5)
+    rows = [(i, "r", at, "s", pair, time, "reference_rate", None, None, None, 1.0, None)
+            for i, (pair, time) in enumerate([("EUR/USD", None), ("EUR/USD", at), ("GBP/USD", None), ("GBP/USD", None)])]
+    got = quality.series_checks(spark.createDataFrame(rows, schemas.RATE_LANDING)).collect()
+    assert {r["currency_pair"]: (r["keys_unique"], r["timestamps_present"]) for r in got} == {"EUR/USD": (True, False), "GBP/USD": (False, False)}

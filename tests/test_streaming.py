@@ -78,12 +78,14 @@ def test_ingest_restart_equals_uninterrupted_run(spark):
     assert same_rows(resumed.collect(), full)
     # Replaying the last batch changes nothing.
     runner = jobs.StreamingLoad(spark, partial, out)
-    last = max(jobs.committed_versions(spark, f"{out}/cycles", "done"))
+    store = runner.store(spark)
+    last = max(int(run.removeprefix("stream-")) for run in store.runs)
     batch = read_table(spark, partial, "fetch_attempts").limit(0)
-    quarantine_before = spark.read.parquet(f"{out}/quarantine").count()
+    quarantine_before = spark.read.parquet(store.quarantine).count()
     runner(batch, last)
+    assert runner.store(spark).version == store.version
     assert same_rows(runner.final_rates().collect(), full)
-    assert spark.read.parquet(f"{out}/quarantine").count() == quarantine_before
+    assert spark.read.parquet(store.quarantine).count() == quarantine_before
 
 
 def test_landing_monitors_equal_batch(spark):
@@ -119,6 +121,7 @@ def test_mart_refresh_equals_mart_over_final_table(spark, attempts_dir):
     from fxlake.operators import returns
     out = tempfile.mkdtemp(prefix="stream-out-")
     mart = jobs.streaming_mart_refresh(spark, attempts_dir, out_dir=out, max_files_per_trigger=1)
-    final = jobs.StreamingLoad(spark, attempts_dir, out).final_rates()
-    assert len(jobs.committed_versions(spark, f"{out}/cycles", "done")) >= 2
+    loaded = jobs.StreamingLoad(spark, attempts_dir, out)
+    assert loaded.store(spark).version >= 2
+    final = loaded.final_rates()
     assert same_rows(mart.collect(), returns.volatility_trends(final).collect())
