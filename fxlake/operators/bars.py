@@ -9,7 +9,7 @@ SERIES = ["data_source", "currency_pair", "source_kind"]
 OHLC = ["open", "high", "low", "close", "volume"]
 
 
-def _days(rates: DataFrame) -> DataFrame:
+def daily_bars(rates: DataFrame) -> DataFrame:
     """One row per series and day, with the times of its first and last observation."""
     bar = F.col("source_kind") == "ohlc"
     only = lambda column: F.when(bar, F.col(column))
@@ -31,7 +31,7 @@ def price_bars(rates: DataFrame) -> DataFrame:
 
     Rates are read once, into days; weeks and months add up days.
     """
-    days = _days(rates)
+    days = daily_bars(rates)
     columns = [*SERIES, "period", "period_start", *OHLC, "observations"]
     by = {"day": days, "week": _rolled(days, "week"), "month": _rolled(days, "month")}
     day, week, month = (df.withColumn("period", F.lit(name)).select(*columns) for name, df in by.items())
@@ -40,7 +40,7 @@ def price_bars(rates: DataFrame) -> DataFrame:
 
 def consolidated_daily_rates(rates: DataFrame, registry: DataFrame) -> DataFrame:
     """Per pair, day and kind the whole bar of the best-ranked source that has one; unknown sources rank last."""
-    ranked = _days(rates).join(F.broadcast(registry.select("data_source", "priority")), "data_source", "left")
+    ranked = daily_bars(rates).join(F.broadcast(registry.select("data_source", "priority")), "data_source", "left")
     rank = F.struct(F.col("priority").isNull().alias("unknown"), "priority", "data_source")
     best = ranked.groupBy("currency_pair", F.col("period_start").alias("day"), "source_kind").agg(
         F.min_by(F.struct("data_source", *OHLC), rank).alias("bar"), F.count("*").alias("available_sources"))

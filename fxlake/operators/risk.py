@@ -15,11 +15,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.operators import returns
+from fxlake.operators import returns, series
 
 SERIES = ["data_source", "currency_pair"]
 LABEL = "illustrative, not a forecast"
 MIN_OBSERVATIONS = 5
+#: Standard deviations from the mean to the 5th and 95th percentile of a normal distribution.
+BAND = 1.6448536
 
 
 def log_return_stats(rates: DataFrame, min_obs: int = MIN_OBSERVATIONS) -> DataFrame:
@@ -61,3 +63,27 @@ def scenario_bands(stats: DataFrame, paths: int = 10_000, horizon: int = 30, see
     return out.select(*SERIES, "observations", "latest_close", "mu", "sigma",
                       F.col("_p")[0].alias("p05"), F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p95"),
                       F.lit(LABEL).alias("label"))
+
+
+def scenario_backtest(rates: DataFrame, horizon: int = 30, min_obs: int = MIN_OBSERVATIONS,
+                      chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+    """Per series, how often the rate ``horizon`` rows later fell inside the 5-95% band drawn at each origin.
+
+    An origin is a row with ``min_obs - 1`` or more earlier ones and one ``horizon``
+    rows later.  Its band uses log returns up to the origin only.  Rows
+    without a positive, finite close are left out.  Outcomes within a relative
+    1e-9 of a bound count as inside.
+    """
+    valid = rates.where((F.col("close") > 0) & (F.col("close") < float("inf"))).select(*SERIES, "timestamp", "close")
+    laid, lay = series.layout(valid, horizon + 1, chunk_rows=chunk_rows)
+    laid = series.running_moments(returns.add_log_return(laid, lay), lay, "log_return", horizon, "known")
+    laid = laid.withColumn("origin", F.lag("close", horizon).over(lay.window()))
+    tests = series.finish(laid, lay).where(F.col("known.n") >= min_obs - 1)
+    drift = horizon * F.col("known.mean")
+    reach = math.sqrt(horizon) * BAND * F.sqrt(F.col("known.m2") / (F.col("known.n") - 1))
+    told = tests.select(*SERIES, (F.col("close") / F.col("origin")).alias("moved"),
+                        F.exp(drift - reach).alias("p05"), F.exp(drift + reach).alias("p95"))
+    below, above = F.col("moved") < F.col("p05") * (1 - 1e-9), F.col("moved") > F.col("p95") * (1 + 1e-9)
+    return told.groupBy(*SERIES).agg(
+        F.count("*").alias("forecasts"), F.count_if(below).alias("below_p05"), F.count_if(above).alias("above_p95"),
+        F.avg((~below & ~above).cast("double")).alias("coverage"), F.avg(F.col("p95") - F.col("p05")).alias("mean_width"))

@@ -155,6 +155,39 @@ def period_first(laid: DataFrame, lay: Layout, value: str, period: Column, name:
             .drop(p, start, local_col))
 
 
+def running_moments(laid: DataFrame, lay: Layout, value: str, rows_back: int, name: str) -> DataFrame:
+    """Add ``name``: count ``n``, ``mean`` and ``m2`` (squared distances from it) of ``value`` from the series' start.
+
+    They end ``rows_back`` rows before the current one.  In the chunked layout a
+    task sees its chunk only; what lies before comes from one aggregate per chunk.
+    ``value`` must look one row back at most, and the halo must be ``rows_back + 1``.
+    """
+    frame = lay.window().rowsBetween(Window.unboundedPreceding, -rows_back)
+    n = F.count(value)
+    here = F.struct(n.over(frame).alias("n"), F.coalesce(F.avg(value).over(frame), F.lit(0.0)).alias("mean"),
+                    F.coalesce(F.var_pop(value).over(frame) * n.over(frame), F.lit(0.0)).alias("m2"))
+    if not lay.chunked:
+        return laid.withColumn(name, here)
+    # The first row of a halo has no value in its new chunk, so it belongs to what lies before.
+    chunk = F.ceil((F.col(_RN) + lay.halo) / lay.chunk_rows)
+    parts = laid.where(~F.col(_HALO)).groupBy(*lay.keys, chunk.alias(_CHUNK)).agg(
+        n.alias("n"), F.coalesce(F.avg(value), F.lit(0.0)).alias("mean"), F.coalesce(F.var_pop(value) * n, F.lit(0.0)).alias("m2"))
+    upto = Window.partitionBy(*lay.keys).orderBy(_CHUNK)
+    total = F.sum("n").over(upto)
+    mean = F.coalesce(F.try_divide(F.sum(F.col("n") * F.col("mean")).over(upto), total), F.lit(0.0))
+    spread = F.sum(F.col("m2") + F.col("n") * F.col("mean") * F.col("mean")).over(upto) - total * mean * mean
+    carry = maybe_broadcast(parts.select(*lay.keys, _CHUNK, F.struct(
+        total.alias("n"), mean.alias("mean"), F.greatest(spread, F.lit(0.0)).alias("m2")).alias("_before")))
+    both = laid.withColumn("_here", here).alias("l").join(
+        carry.alias("c"), _null_safe_on(laid.alias("l"), carry.alias("c"), [*lay.keys, _CHUNK]), "left").select("l.*", "c._before")
+    a, b = F.col("_before"), F.col("_here")
+    count = a["n"] + b["n"]
+    apart = b["mean"] - a["mean"]
+    merged = F.struct(count.alias("n"), (a["mean"] + F.coalesce(F.try_divide(apart * b["n"], count), F.lit(0.0))).alias("mean"),
+                      (a["m2"] + b["m2"] + F.coalesce(F.try_divide(apart * apart * a["n"] * b["n"], count), F.lit(0.0))).alias("m2"))
+    return both.withColumn(name, F.when(a.isNull(), b).otherwise(merged)).drop("_before", "_here")
+
+
 def finish(laid: DataFrame, lay: Layout) -> DataFrame:
     """Drop halo copies and helper columns."""
     if lay.chunked:

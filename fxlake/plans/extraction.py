@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxlake.config import fresh_dir
 from fxlake.operators import failover as fo
+from fxlake.operators import payloads
 from fxlake.plans.tables import write_once
 from fxlake.sources import providers
 from fxlake.sources.tables import Tables
@@ -174,6 +175,11 @@ def provider_daily_success(spark, tables_dir) -> DataFrame:
                       (F.col("usable") / F.col("attempts")).alias("usable_share"), "mean_latency_ms")
 
 
+def payload_drift(spark, tables_dir) -> DataFrame:
+    """Every field and type in the landed responses, so that a renamed, dropped or retyped one is noticed."""
+    return payloads.payload_drift(_attempts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 ELIGIBLE_PROVIDERS_SQL = """

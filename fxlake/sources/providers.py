@@ -78,7 +78,7 @@ def _datetime(text: Column) -> Column:
     return F.when(full, with_colon.try_cast("timestamp")).otherwise(_date(text))
 
 
-def _is_json(body: Column) -> Column:
+def is_json(body: Column) -> Column:
     """Whether a body is one JSON value; repeated keys are allowed.
 
     Inside brackets it must be the only element, and inside braces a value:
@@ -182,7 +182,7 @@ def parsed_attempts(attempts: DataFrame, dedup: bool = True, strict: bool = Fals
     # Parse each body once, by its own source's schema, in its own column;
     # everything below reads these columns.
     a = (distinct_attempts(attempts) if dedup else attempts).withColumn(
-        "_ok", F.col("error").isNull() & _is_json(body))
+        "_ok", F.col("error").isNull() & is_json(body))
     ok = F.col("_ok")
     a = a.select(
         "*",
