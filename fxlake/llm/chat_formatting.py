@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from fxlake.llm.text import let
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+#: Stands for a line break in a role; no escaped text can hold it.
+BREAK = "<|break|>"
+#: Larger records cannot be parsed.
+MAX_RECORD_BYTES = 128 * 1024 * 1024
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -94,6 +98,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def parsed_record(text: Column) -> Column:
+    """A JSON text as a variant, whatever the length of its strings; NULL if it is no JSON.
+
+    One that fails and is too large to be parsed at all raises an error, so that no conversation is lost unseen.
+    """
+    parsed = F.from_json(text, "variant", {"maxStringLen": str(2 ** 31 - 1)})
+    too_large = F.raise_error(F.lit(f"a chat record has more than {MAX_RECORD_BYTES} bytes")).cast("variant")
+    return F.when(parsed.isNull() & (F.octet_length(text) > MAX_RECORD_BYTES), too_large).otherwise(parsed)
+
+
 def format_chats(records: DataFrame, id_column: str, json_column: str, layouts=LAYOUTS) -> DataFrame:
     """Rows (id, fingerprint, formatted, loss_spans), one per record.
 
@@ -101,14 +115,15 @@ def format_chats(records: DataFrame, id_column: str, json_column: str, layouts=L
     ``formatted``, of what assistants say.  Missing roles and texts count as
     empty.  A record that is no JSON, or of an unknown layout, keeps its row
     with NULL in place of the text, and its fingerprint tells which mapping to add.
+    One of more than :data:`MAX_RECORD_BYTES` that cannot be parsed is an error.
     """
-    parsed = records.select(F.col(id_column), F.try_parse_json(json_column).alias("record"))
+    parsed = records.select(F.col(id_column), parsed_record(F.col(json_column)).alias("record"))
     turns = parsed.select(id_column, F.xxhash64(field_paths(F.col("record"))).alias("fingerprint"),
                           canonical_turns(F.col("record"), layouts).alias("turns"))
 
     def written(t):
         role, text = F.coalesce(t["role"], F.lit("")), F.coalesce(t["text"], F.lit(""))
-        head = F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit(" ")), F.lit("\n"))
+        head = F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
         return F.struct(head.alias("head"), escape(text).alias("body"), (role == "assistant").alias("learn"))
 
     parts = turns.select(id_column, "fingerprint", F.transform("turns", written).alias("parts"))
@@ -132,7 +147,7 @@ def read_turns(formatted: Column) -> Column:
 
     def turn(part):
         role = F.substring_index(part, "\n", 1)
-        return F.struct(unescape(role), unescape(F.substring(
+        return F.struct(unescape(F.replace(role, F.lit(BREAK), F.lit("\n"))), unescape(F.substring(
             part, F.length(role) + 2, F.length(part) - F.length(role) - 1 - len(CLOSE)))).cast("struct<role:string,text:string>")
 
     return F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), turn)

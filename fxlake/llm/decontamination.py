@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.config import maybe_broadcast
+from fxlake import config
 from fxlake.llm.text import let, lower_ascii, positions
 
 WINDOW = 13
@@ -66,6 +66,29 @@ def merged(hits: Column) -> Column:
     return F.aggregate(hits, none, add)
 
 
+def _small(windows: DataFrame) -> bool:
+    """Whether the windows, with their texts and item ids, fit a broadcast."""
+    ids = F.octet_length(F.array_join(F.transform("items", lambda i: i.cast("string")), " ")) + 32 * F.size("items")
+    rows, held = windows.agg(F.count("*"), F.sum(64 + F.octet_length("window") + ids)).first()
+    return rows <= config.BROADCAST_ROW_LIMIT and (held or 0) <= config.BROADCAST_BYTE_LIMIT
+
+
+def _found_by_hash(words: DataFrame, probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """What looking up a broadcast set gives, for a set too large for that.
+
+    Only hashes and positions are shuffled; the words of a document meet its few matches afterwards.
+    """
+    key = F.struct("doc_id", "text_hash")
+    places = probes.where(F.col("start") >= 0).select(key.alias("place"), "start", "size", "hash")
+    likely = places.join(windows.hint("shuffle_hash"), (F.col("hash") == F.col("listed_hash")) & (F.col("size") == F.col("window_size"))).select(
+        "place", "start", "size", "window", "items")
+    said = F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ")
+    hits = words.join(likely, key.eqNullSafe(F.col("place"))).where(said == F.col("window")).select(
+        "doc_id", "text_hash", "items", F.lit(None).cast("int").alias("n_words"), F.struct("start", "size").alias("hit"))
+    return hits.unionByName(words.select("doc_id", "text_hash", F.array().cast(windows.schema["items"].dataType).alias("items"),
+                                         F.size("words").alias("n_words"), F.lit(None).cast(hits.schema["hit"].dataType).alias("hit")))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_hash, n_words, spans, items.
 
@@ -91,13 +114,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         looked_up = looked_up.when((size == k) & (start + k <= F.size("words")), _hash(F.col("words"), start, k))
     probes = (places.select("*", one.alias("size")).where((start >= 0) | (size == sizes[0]))
               .select("*", looked_up.otherwise(F.lit(1).cast("long")).alias("hash")))
-    listed = maybe_broadcast(windows.unionByName(header)).alias("w")
+    listed = F.broadcast(windows.unionByName(header)).alias("w")
     same = ((F.col("hash") == F.col("w.listed_hash")) & ((start < 0) | (
         (size == F.col("w.window_size"))
         & (F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, size), " ") == F.col("w.window")))))
     found = probes.join(listed, same).select(
         "doc_id", "text_hash", "items", F.when(start < 0, F.size("words")).alias("n_words"),
-        F.when(start >= 0, F.struct("start", "size")).alias("hit"))
+        F.when(start >= 0, F.struct("start", "size")).alias("hit")) if _small(windows) else _found_by_hash(words, probes, windows)
     per_text = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"), F.count("n_words").alias("copies"),
         F.sort_array(F.collect_set("hit")).alias("hits"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))

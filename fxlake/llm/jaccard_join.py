@@ -228,9 +228,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     surplus = materialize(grouped.groupBy(F.struct("doc_id", "text_hash").alias("again")).agg(
         F.max(chosen).alias("chosen"), F.count("*").alias("copies")).where("NOT chosen OR copies > 1"), "jaccard-surplus")
 
-    same = F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")).eqNullSafe(F.col("again"))
-    rest = docs.join(maybe_broadcast(surplus.select("again")), same, "left_anti")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    same = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash")).eqNullSafe(F.col("again"))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns]
+    rest = rows.join(maybe_broadcast(surplus.select("again")), same, "left_anti").select(*columns)
     repeated = surplus.where("chosen").select("again")
     if repeated.isEmpty():
         return rest
-    return rest.unionByName(docs.join(maybe_broadcast(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rest.unionByName(rows.join(maybe_broadcast(repeated), same, "left_semi").select(*columns).dropDuplicates(["doc_id", "text"]))

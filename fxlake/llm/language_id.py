@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.config import materialize, maybe_broadcast
@@ -50,21 +50,25 @@ def _trigrams(text: str) -> np.ndarray:
 def fit_character_model(docs: DataFrame, max_docs: int = MAX_FIT_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram bucket in each, from rows (text, lang).
 
-    Counts come from at most ``max_docs`` documents per language, those with the
-    smallest text hashes.  NULL texts and languages are left out.
+    Counts come from at most ``max_docs`` distinct texts per language, those with
+    the smallest hashes, so they do not depend on the order of rows.  NULL texts
+    and languages are left out.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    languages = known.groupBy("lang").count()
-    share = languages.select("lang", F.least(F.lit(1.0), 2.0 * max_docs / F.col("count")).alias("share"))
-    picked = (known.join(F.broadcast(share), "lang")
-              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000))
+    languages = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    share = languages.select("lang", F.least(F.lit(1.0), 2.0 * max_docs / F.col("texts")).alias("share"))
+    # Hashes in unsigned order: a share of them is a share of the texts.
+    rank = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    likely = (known.join(F.broadcast(share), "lang").withColumn("rank", rank)
+              .where(F.col("rank") <= F.col("share") * float(2 ** 63)).dropDuplicates(["lang", "rank"]))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    picked = likely.withColumn("place", place).where(F.col("place") <= max_docs).select("lang", "text")
 
     def count(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, left = np.zeros(BUCKETS, np.int64), max_docs
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch["text"].head(left):
+            for text in batch["text"]:
                 total += np.bincount(_trigrams(text), minlength=BUCKETS)
-            left -= min(left, len(batch))
         yield pd.DataFrame({"lang": [key[0]], "counts": [total]})
 
     rows = sorted(picked.groupBy("lang").applyInPandas(count, "lang string, counts array<long>").collect())
@@ -98,11 +102,13 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
     """Rows (page_id, host, declared, lang, probability), one per page.
 
     A page without text is judged by the other evidence.  A NULL URL or markup
-    counts as an empty host or declaration, which has its own counts.
+    counts as an empty host or declaration, which has its own counts.  With a
+    model of no language, ``lang`` and ``probability`` are NULL.
     """
-    if not languages:
-        raise ValueError("identify_languages needs a model of at least one language")
     host = url_host(F.col("url"))
+    if not languages:
+        return pages.select("page_id", host.alias("host"), declared_language(F.col("html")).alias("declared"),
+                            F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     seen = pages.select("page_id", host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("site"),
                         F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
                         declared_language(F.col("html")).alias("declared"), visible_text(F.col("html")).alias("text"))

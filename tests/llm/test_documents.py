@@ -12,7 +12,7 @@ from fxlake import config
 from fxlake.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, substring_dedup
 from tests.llm.plain import LOWER, SPACED, WORDS, covered, groups, repeated_bytes, windows
 
-SCHEMA = "doc_id long, text string, row string, words int, spans string, component string, size int, hash long"
+SCHEMA = "doc_id long, text string, row string, words int, spans string, component string, size int, hash long, again int"
 
 
 def prose(seed, count):
@@ -34,7 +34,7 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def docs(spark):
     """Columns that operators might use themselves must come through untouched."""
-    rows = [(i, t, f"r{i}", i, "s", "c", 1, 2) for i, t in enumerate(TEXTS)]
+    rows = [(i, t, f"r{i}", i, "s", "c", 1, 2, 3) for i, t in enumerate(TEXTS)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -56,7 +56,9 @@ def test_quality_counts(docs):
         assert got[i]["base_failed"] == (len(words) < 10 or 100 * len(again) > 20 * len(words))
 
 
-def test_contamination(docs, benchmark):
+@pytest.mark.parametrize("room", [config.BROADCAST_BYTE_LIMIT, 0])
+def test_contamination(docs, benchmark, monkeypatch, room):
+    monkeypatch.setattr(config, "BROADCAST_BYTE_LIMIT", room)
     items = {1: ITEM, 2: "one two three", 5: ITEM}
     got = {r["doc_id"]: r for r in decontamination.benchmark_hits(docs, benchmark).collect()}
     assert len(got) == len(TEXTS)

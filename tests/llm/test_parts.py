@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 
@@ -77,6 +78,17 @@ def test_chat_layouts(spark):
     assert [r["turns"] for r in read[4:]] == [None] * 3
 
 
+def test_long_texts_and_broken_roles(spark):
+    # Made up: a text beyond the usual limit of JSON strings, and a role of two lines.
+    made = spark.range(1).select(F.lit(1).alias("id"), F.to_json(F.struct(F.array(
+        F.struct(F.lit("odd\nrole <|break|>").alias("role"), F.lit("x").alias("content")),
+        F.struct(F.lit("assistant").alias("role"), F.repeat(F.lit("abcdefg"), 3_000_000).alias("content"))).alias("messages"))).alias("record"))
+    got = chat_formatting.chat_digests(chat_formatting.format_chats(made, "id", "record"), "id").first()
+    text = "abcdefg" * 3_000_000
+    assert got["n_turns"] == 2 and got["loss_chars"] == len(text) and got["loss_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert got["turns_sha256"] == hashlib.sha256(f"odd\nrole <|break|>\nx\nassistant\n{text}\n".encode()).hexdigest()
+
+
 def test_urls(spark):
     # Addresses made up for the test.
     urls = {"http://a.org/x": "org/", "https://b.example.org/es/1": "example.org/es/", "http://example.org/en/17": "example.org/en/1",
@@ -90,6 +102,15 @@ def test_urls(spark):
     assert (got[8]["host"], got[8]["path"]) == ("", "") and got[3]["host"] == "x.com"
 
 
+def test_languages_do_not_depend_on_row_order(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
+    one, other = (language_id.fit_character_model(df, 20) for df in (docs, docs.unionByName(docs).repartition(5).orderBy(F.desc("doc_id"))))
+    assert one[0] == other[0] and (one[1] == other[1]).all()
+    pages = spark.createDataFrame([(1, "http://a.test/x", "<p>words</p>"), (2, None, None)], "page_id int, url string, html string")
+    rows = language_id.identify_languages(pages, *language_id.fit_character_model(docs.limit(0))).collect()
+    assert len(rows) == 2 and all(r["lang"] is None and r["probability"] is None for r in rows)
+
+
 def test_text_decides_and_hosts_help(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet").where("doc_id % 5 <> 0")
     languages, model = language_id.fit_character_model(docs)
