@@ -64,7 +64,8 @@ def explained_move_forecast(rates: DataFrame, split, chunk_rows: int = series.CH
     """Predict the size of each series' next move from ``split`` on, with what each feature added to the prediction.
 
     One robust regression on the sizes of the features learns from all moves
-    before ``split``.  It adds up one term per feature, so a feature's Shapley
+    before ``split``.  It has no constant term, so that calm series get small
+    predictions even where only lively ones were seen.  It adds up one term per feature, so a feature's Shapley
     contribution is its term less that term's mean over the training rows.
     ``baseline`` is the mean training move.  Without training rows there is no output.
     """
@@ -78,11 +79,11 @@ def explained_move_forecast(rates: DataFrame, split, chunk_rows: int = series.CH
         unit = means["actual"] or 1.0
         rows = VectorAssembler(inputCols=list(sizes.values()), outputCol="features").transform(
             training.select((F.col("actual") / unit).alias("label"), *[(F.col(s) / unit).alias(s) for s in sizes.values()]))
-        model = LinearRegression(loss="huber", epsilon=1.01).fit(rows)
-        weights, start = [float(w) for w in model.coefficients], float(model.intercept) * unit
+        model = LinearRegression(loss="huber", epsilon=1.01, fitIntercept=False).fit(rows)
+        weights = [float(w) for w in model.coefficients]
     else:
-        scored, weights, start = scored.limit(0), [0.0] * len(sizes), 0.0
-    expected = start + sum(w * (means[s] or 0.0) for w, s in zip(weights, sizes.values()))
+        scored, weights = scored.limit(0), [0.0] * len(sizes)
+    expected = sum(w * (means[s] or 0.0) for w, s in zip(weights, sizes.values()))
     effects = [(F.lit(w) * (F.col(s) - F.lit(means[s] or 0.0))).alias(EFFECTS[c]) for w, (c, s) in zip(weights, sizes.items())]
     told = scored.select(*SERIES, "timestamp", "actual", F.lit(means["actual"] or 0.0).alias("baseline"),
                          F.lit(expected).alias("expected_value"), *effects)
