@@ -10,6 +10,8 @@ functions; texts move between tasks once, as distinct lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,12 @@ SHINGLE = 8
 SIMILAR_PERCENT = 80
 #: The signature is a square of this side; its rows, columns and both kinds of diagonals are the bands.
 SIDE = 4
+#: Lines of a band that are compared with each other; those of larger bands meet by shingle.
+BAND_LINES = 200
 #: Rounds of comparing lines with one per shingle; all pairs are looked at only among what they leave apart.
 PIVOT_ROUNDS = 2
+#: Numbers of 64 bits, a power of two, that hold a line's print.
+PRINT_WORDS = 16
 #: Found in every text with anything but white space.
 WORDED = r"[^\x20\x09-\x0D]"
 
@@ -59,26 +65,68 @@ def band_numbers() -> list[list[int]]:
     return square + turned + falling + rising
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """Rows (band, line_hash, pivot) of every band that holds several lines; the pivot is its shortest one.
+def _of_each_line(lines: DataFrame, *columns: Column) -> DataFrame:
+    """Aggregates ``columns`` over the shingle hashes ``h`` of every distinct line, with its greatest possible number of shingles.
+
+    Each task reduces its own lines, so that no text moves.
+    """
+    hashes = (lines.select("line_hash", _units(F.col("line")).alias("units"))
+              .select("line_hash", "units", F.octet_length("units").alias("length"), F.explode(_starts(F.col("units"))).alias("start"))
+              .select("line_hash", "length", _shingle(F.col("units"), F.col("start")).alias("h")))
+    return hashes.groupBy("line_hash").agg(F.greatest(F.max("length") / 2 - (SHINGLE - 1), F.lit(1)).cast("int").alias("length"), *columns)
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Rows (line_hash, length, bands) of the distinct lines.
 
     The k-th number of a signature is the least shingle hash after flipping the
     bits of the k-th constant, which orders hashes anew each time.
     """
-    distinct = lines.groupBy("line_hash").agg(F.first("line").alias("line")).select("line_hash", _units(F.col("line")).alias("units"))
-    hashes = (distinct.select("line_hash", "units", F.explode(_starts(F.col("units"))).alias("start"))
-              .select("line_hash", _shingle(F.col("units"), F.col("start")).alias("h")))
     count = SIDE * SIDE
     constants = [((k << 60) | (k * 0x9E3779B97F4A7C15 & (1 << 60) - 1)) for k in range(count)]
     signed = [c - (1 << 64) if c >> 63 else c for c in constants]
-    signature = hashes.groupBy("line_hash").agg(
-        F.count("*").alias("length"), *[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(signed)])
+    signature = _of_each_line(lines, *[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(signed)])
     bands = F.array(*[F.xxhash64(F.lit(n), *[f"m{k}" for k in band]) for n, band in enumerate(band_numbers())])
-    placed = signature.select("line_hash", "length", F.explode(bands).alias("band"))
-    band = Window.partitionBy("band")
-    met = placed.select("band", "line_hash", F.min(F.struct("length", "line_hash")).over(band).alias("least"),
-                        F.count("*").over(band).alias("lines"))
-    return met.where("lines > 1").select("band", "line_hash", F.col("least.line_hash").alias("pivot"))
+    return signature.select("line_hash", "length", bands.alias("bands"))
+
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """Rows (band, line_hash, pivot) of every band that holds several lines; the pivot is its shortest one.
+
+    Most bands hold one line, so a few of each line's bands are dealt at a time
+    and only what is shared is kept.
+    """
+    signatures = materialize(_signatures(lines), "line-signatures")
+    band, found = Window.partitionBy("band"), []
+    for first in range(1, len(band_numbers()) + 1, SIDE):
+        placed = signatures.select("line_hash", "length", F.explode(F.slice("bands", first, SIDE)).alias("band"))
+        met = placed.select("band", "line_hash", F.min(F.struct("length", "line_hash")).over(band).alias("least"),
+                            F.count("*").over(band).alias("lines"))
+        found.append(materialize(met.where("lines > 1").select("band", "line_hash", F.col("least.line_hash").alias("pivot")), "line-bands"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _prints(texts: DataFrame) -> DataFrame:
+    """Rows (line_hash, print): numbers with a bit set for each shingle of a line, how many are set, and how many shingles have no bit of their own."""
+    word, bit = F.col("h").bitwiseAND(F.lit(PRINT_WORDS - 1)), F.expr("shiftleft(1L, int(shiftrightunsigned(h, 32) & 63))")
+    names = [f"w{k}" for k in range(PRINT_WORDS)]
+    marked = _of_each_line(texts, *[F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(n) for k, n in enumerate(names)])
+    bits = reduce(Column.__add__, map(F.bit_count, names))
+    return marked.select("line_hash", F.struct(bits.alias("bits"), (F.col("length") - bits).alias("more"), *names).alias("print"))
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only for lines whose prints prove that they are not similar.
+
+    A bit that one print has alone stands for at least one shingle that the
+    other line lacks, which bounds what both can share.
+    """
+    def of(name):
+        return F.col(f"{a}.{name}"), F.col(f"{b}.{name}")
+
+    shared = reduce(Column.__add__, [F.bit_count(x.bitwiseAND(y)) for x, y in (of(f"w{k}") for k in range(PRINT_WORDS))])
+    (bits_a, bits_b), more = of("bits"), F.least(*of("more"))
+    return (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * (bits_a + bits_b) - (100 - SIMILAR_PERCENT) * more
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -86,26 +134,39 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     a, b = (texts.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
 
     def near(x, y):
-        both = F.size(F.array_intersect(x, y))
-        return 100 * both >= SIMILAR_PERCENT * (F.size(x) + F.size(y) - both)
+        return let(F.size(F.array_intersect(x, y)), lambda both: 100 * both >= SIMILAR_PERCENT * (F.size(x) + F.size(y) - both))
 
     similar = let(shingle_set(F.col("line_a")), lambda x: let(shingle_set(F.col("line_b")), lambda y: near(x, y)))
     return materialize(pairs.join(a, "a").join(b, "b").where(similar).select("a", "b"), "line-links")
 
 
-def _reaches(room: Column, size: Column, other: Column) -> Column:
-    """Whether so many shingles can be all that two similar lines of these sizes share."""
-    return (100 + SIMILAR_PERCENT) * room >= SIMILAR_PERCENT * (size + other)
+def _compared(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """The pairs (a, b) that can be similar by their prints."""
+    a, b = (maybe_broadcast(prints.select(F.col("line_hash").alias(c), F.col("print").alias(f"print_{c}"))) for c in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_may_be_similar("print_a", "print_b")).select("a", "b")
 
 
 def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows (line_hash, component) of the lines in bands that still hold several components."""
+    """Rows (band, line_hash, component, lines) of the bands that still hold several components, with their number of lines."""
     labels = components(links)
     rows = bands.join(maybe_broadcast(labels), bands["line_hash"] == labels["node"], "left").select(
         "band", "line_hash", F.coalesce("component", "line_hash").alias("component"))
-    mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("band")
-    return materialize(rows.join(maybe_broadcast(materialize(mixed, "line-bands")), "band", "left_semi")
-                       .select("line_hash", "component").distinct(), "line-rest")
+    mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("lines"))
+    return materialize(rows.join(maybe_broadcast(materialize(mixed.where("lo <> hi").select("band", "lines"), "line-bands")), "band"), "line-rest")
+
+
+def _band_pairs(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a band, are not linked yet and can be similar."""
+    printed = rows.join(maybe_broadcast(prints), "line_hash")
+    a, b = (printed.select("band", F.col("line_hash").alias(c), F.col("component").alias(f"component_{c}"), F.col("print").alias(f"print_{c}"))
+            for c in "ab")
+    return a.join(b, "band").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+                                   & _may_be_similar("print_a", "print_b")).select("a", "b").distinct()
+
+
+def _reaches(room: Column, size: Column, other: Column) -> Column:
+    """Whether so many shingles can be all that two similar lines of these sizes share."""
+    return (100 + SIMILAR_PERCENT) * room >= SIMILAR_PERCENT * (size + other)
 
 
 def _first_meetings(rest: DataFrame, texts: DataFrame) -> DataFrame:
@@ -172,31 +233,36 @@ def _remaining_pairs(rows: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) that join all similar lines among those that share a band with others.
-
-    In each band lines are first compared with the pivot alone, so that a large
-    group of near copies gives a pair for each line and not for each two.  Lines
-    of bands that this leaves in several components are compared with one line,
-    first the most central, of each shingle they can meet at, and what is still
-    apart then with all that it can be similar to.
+    """Links (a, b) that join all similar lines among those that share a band.
+
+    In each band lines are first compared with the shortest one alone, so that a
+    large group of near copies gives a pair for each line and not for each two.
+    Where that leaves several components, lines of a band of up to
+    :data:`BAND_LINES` are compared with each other.  Those of larger bands are
+    compared with one line, first the most central, of each shingle they can
+    meet at, and what is still apart then with all that it can be similar to.
     """
     return settled(lambda: _links(lines), "line-links")
 
 
 def _links(lines: DataFrame) -> DataFrame:
-    bands = materialize(_bands(lines), "line-bands")
+    bands = settled(lambda: _bands(lines), "line-bands")
     asked = materialize(bands.select("line_hash").distinct(), "line-hashes")
     texts = materialize(lines.join(maybe_broadcast(asked), "line_hash", "left_semi").groupBy("line_hash")
                         .agg(F.first("line").alias("line")), "line-texts")
-    links = _verified(bands.where("pivot <> line_hash").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct(), texts)
+    prints = materialize(_prints(texts), "line-prints")
+    shortest = bands.where("pivot <> line_hash").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct()
+    links = _verified(_compared(shortest, prints), texts)
     rest = _unsettled(bands, links)
-    if rest.isEmpty():
+    links = links.unionByName(_verified(_band_pairs(rest.where(F.col("lines") <= BAND_LINES), prints), texts))
+    crowded = materialize(rest.where(F.col("lines") > BAND_LINES).select("line_hash", "component").distinct(), "line-rest")
+    if crowded.isEmpty():
         return links
-    rows = _first_meetings(rest, texts)
+    rows = _meeting(_first_meetings(crowded, texts), links)
     for turn in range(PIVOT_ROUNDS):
-        links = links.unionByName(_verified(_pivot_pairs(rows, turn), texts))
+        links = links.unionByName(_verified(_compared(_pivot_pairs(rows, turn), prints), texts))
         rows = _meeting(rows, links)
-    return links.unionByName(_verified(_remaining_pairs(rows), texts))
+    return links.unionByName(_verified(_compared(_remaining_pairs(rows), prints), texts))
 
 
 def _sized_for_join(removed: DataFrame) -> DataFrame:

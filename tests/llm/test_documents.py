@@ -123,6 +123,22 @@ def test_similar_lines_of_one_template(spark):
     assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == set(to.values())
 
 
+@pytest.mark.parametrize("band_lines", [1, 1000])
+def test_similar_lines_meet_in_bands_of_any_size(spark, monkeypatch, band_lines):
+    """Neighbours of a chain are similar and its ends are not, whichever way the lines of a band are compared."""
+    monkeypatch.setattr(line_dedup, "BAND_LINES", band_lines)
+    text = prose(32, 60)  # Made up for the test.
+    lines = [text[at:at + 150] for at in range(0, 60, 6)] + [prose(33, 20)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == {0, 10}
+
+
+def test_signatures_of_lines_are_made_without_moving_texts(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line")], "doc_id long, text string")
+    plan = line_dedup._signatures(line_dedup._lines(docs))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "first(line" not in plan
+
+
 def test_lines_that_repeat_themselves_are_similar_at_any_length(spark):
     docs = spark.createDataFrame([(1, "-" * 20), (2, "-" * 100), (3, "=" * 100)], "doc_id long, text string")
     assert {r["doc_id"] for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()} == {1, 3}
