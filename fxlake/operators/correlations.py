@@ -55,7 +55,7 @@ def _compare_blocks(series: pd.DataFrame, min_days: int) -> pd.DataFrame:
         if len(later):
             common, r = _correlated(table[:, i], table[:, later])
             found.append(pd.DataFrame({"pair_a": pairs[i], "pair_b": pairs[later], "common_days": common, "correlation": r}))
-    out = pd.concat(found) if found else pd.DataFrame({c: [] for c in ("pair_a", "pair_b", "common_days", "correlation")})
+    out = pd.concat(found) if found else pd.DataFrame(columns=["pair_a", "pair_b", "common_days", "correlation"], dtype=object)
     out = out[out["common_days"] >= min_days].astype({"common_days": "int64", "correlation": object})
     out["correlation"] = out["correlation"].where(out["correlation"].notna(), None)
     return out.assign(**{c: series[c].iloc[0] for c in GROUP})[[*GROUP, "pair_a", "pair_b", "common_days", "correlation"]]

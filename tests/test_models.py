@@ -118,6 +118,7 @@ def test_correlation_with_a_constant_series(spark):
     assert got.pop(("B/C", "C/D")) == (30, pytest.approx(1.0))
     assert got == {("A/B", "B/C"): (30, None), ("A/B", "C/D"): (30, None)}
     assert correlations.return_correlations(rates.limit(0)).count() == 0
+    assert correlations.return_correlations(rates.where("currency_pair = 'A/B'")).count() == 0
 
 
 def _fields(value, path="$"):
