@@ -8,7 +8,7 @@ deleted.  One full outer join on the key reads either side once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.config import maybe_broadcast, ts_lit
@@ -57,6 +57,36 @@ def upsert(stored: DataFrame, incoming: DataFrame, as_of) -> DataFrame:
     return both.select(*KEY, *cols, ingested, updated, action)
 
 
+def upsert_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge the rows of several runs into ``stored``, with the result of upserting one run after another.
+
+    ``incoming`` has the columns run, as_of, key, values and hash, with one row
+    per key and run.  Adds ``action``, and ``changes`` with (run, as_of, action,
+    values) of each run that inserted or updated the row, in order.  The hash a
+    row has before a run is that of the last run which brought it.
+    """
+    brought = incoming.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("run", "as_of", *VALUES))).alias("_brought"))
+    both = stored.select(*STORED_COLUMNS).withColumn("_stored", F.lit(True)).join(brought, KEY, "full")
+    stored_present = F.coalesce("_stored", F.lit(False))
+
+    def differs(row, i):
+        before = F.when(i == 0, F.col("provider_payload_hash")).otherwise(F.get("_brought", i - 1)["provider_payload_hash"])
+        return ((i == 0) & ~stored_present) | ~row["provider_payload_hash"].eqNullSafe(before)
+
+    both = both.withColumn("_taken", F.coalesce(F.filter("_brought", differs), F.slice("_brought", 1, 0), F.array()))
+    changes = F.transform("_taken", lambda row, i: F.struct(
+        row["run"].alias("run"), row["as_of"].alias("as_of"),
+        F.when((i == 0) & ~stored_present, "inserted").otherwise("updated").alias("action"), *[row[c].alias(c) for c in VALUES]))
+    last = F.get("_taken", F.size("_taken") - 1)
+    take = F.size("_taken") > 0
+    action = (F.when(F.col("_brought").isNull(), "kept").when(~stored_present, "inserted").when(take, "updated").otherwise("unchanged"))
+    return both.select(
+        *KEY, *[F.when(take, last[c]).otherwise(F.col(c)).alias(c) for c in VALUES],
+        F.when(stored_present, F.col("ingested_at")).otherwise(F.get("_taken", F.lit(0))["as_of"]).alias("ingested_at"),
+        F.when(take, last["as_of"]).otherwise(F.col("updated_at")).alias("updated_at"), action.alias("action"), changes.alias("changes"),
+        F.when(stored_present, F.struct("source_kind", "close")).alias("before"))
+
+
 def plan_extraction(stored: DataFrame, watermarks: DataFrame, lookback_seconds: int) -> DataFrame:
     """Each series' lower bound: cursor minus lookback, or NULL (a full load) without a cursor."""
     series = stored.select(*SERIES).union(watermarks.select(*SERIES)).distinct()
@@ -86,8 +116,18 @@ def advance_watermarks(watermarks: DataFrame, persisted: DataFrame, run_id: str,
     ``as_of``; any other row is kept exactly as it was.  Rerunning changes
     nothing.
     """
+    return advance_by_runs(watermarks, persisted.select(*SERIES, "timestamp", F.lit(0).alias("run"), F.lit(run_id).alias("run_id"),
+                                                        ts_lit(as_of).alias("as_of")))
+
+
+def advance_by_runs(watermarks: DataFrame, persisted: DataFrame) -> DataFrame:
+    """Move each cursor as the runs (run, run_id, as_of) that persisted these rows do one after another.
+
+    It records the first run that reached its newest observation.
+    """
     newest = persisted.where(F.col("timestamp").isNotNull()).groupBy(*SERIES).agg(
-        F.max("timestamp").alias("_newest"))
+        F.max(F.struct("timestamp", (-F.col("run")).alias("first"), "run_id", "as_of")).alias("_by")).select(
+        *SERIES, "_by", F.col("_by.timestamp").alias("_newest"))
     old = watermarks.select(*SERIES, "watermark", "last_successful_run_id", "updated_at")
     out = old.join(newest, SERIES, "full")
     target = F.greatest("watermark", "_newest")
@@ -95,8 +135,25 @@ def advance_watermarks(watermarks: DataFrame, persisted: DataFrame, run_id: str,
     return out.select(
         *SERIES,
         F.when(moves, target).otherwise(F.col("watermark")).alias("watermark"),
-        F.when(moves, F.lit(run_id)).otherwise(F.col("last_successful_run_id")).alias("last_successful_run_id"),
-        F.when(moves, ts_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at"))
+        F.when(moves, F.col("_by.run_id")).otherwise(F.col("last_successful_run_id")).alias("last_successful_run_id"),
+        F.when(moves, F.col("_by.as_of")).otherwise(F.col("updated_at")).alias("updated_at"))
+
+
+def bound_by_earlier_runs(rows: DataFrame, watermarks: DataFrame, lookback_seconds: int) -> DataFrame:
+    """Bound the rows of each ``run`` by the cursors that the runs before it leave.
+
+    A cursor is never behind a valid row of an earlier run, and rows that were
+    left out are older than it, so the newest valid row so far tells where it is.
+    """
+    valid = F.when(F.col("failure_reason").isNull(), F.col("timestamp"))
+    newest = rows.groupBy(*SERIES, "run").agg(F.max(valid).alias("_newest"))
+    start = watermarks.groupBy(*SERIES).agg(F.max("watermark").alias("_start"))
+    before = Window.partitionBy(*SERIES).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    cursors = newest.withColumn("_newest", F.max("_newest").over(before)).join(start, SERIES, "left").select(
+        *SERIES, "run", F.greatest("_newest", "_start").alias("_cursor"))
+    floor = F.timestamp_micros(F.unix_micros("_cursor") - F.lit(lookback_seconds * 1_000_000))
+    keep = F.col("_cursor").isNull() | F.col("timestamp").isNull() | (F.col("timestamp") >= floor)
+    return rows.join(maybe_broadcast(cursors), [*SERIES, "run"], "left").where(keep).drop("_cursor")
 
 
 def bound_by_cursor(rows: DataFrame, watermarks: DataFrame, lookback_seconds: int) -> DataFrame:

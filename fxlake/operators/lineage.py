@@ -47,29 +47,52 @@ def _pair_level(a: Column) -> Column:
 
 def merkle_roots(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """Per reference-rate series: ``leaf_count`` and ``merkle_root``."""
-    leaves = leaf_hashes(rates).select(*SERIES, "timestamp", "leaf_hash")
-    largest = series.largest_series(leaves, SERIES)
+    return tree_roots(leaf_hashes(rates).select(*SERIES, "timestamp", "leaf_hash"), SERIES, chunk_rows)
+
+
+def tree_roots(leaves: DataFrame, keys: list[str], chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
+    """``leaf_count`` and ``merkle_root`` of the leaves (timestamp, leaf_hash) of each value of ``keys``."""
+    largest = series.largest_series(leaves, keys)
     if largest == 0:
-        return leaves.select(*SERIES, F.lit(0).cast("bigint").alias("leaf_count"),
+        return leaves.select(*keys, F.lit(0).cast("bigint").alias("leaf_count"),
                              F.col("leaf_hash").alias("merkle_root")).limit(0)
-    counts = maybe_broadcast(leaves.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("leaf_count")))
-    nodes = series.ordinal(leaves, SERIES, ["timestamp", "leaf_hash"], chunk_rows=chunk_rows, largest=largest)
-    nodes = nodes.select(*SERIES, F.col("_rn").alias("idx"), F.col("leaf_hash").alias("h"))
-    nodes = nodes.join(counts, SERIES, "inner")
+    counts = maybe_broadcast(leaves.groupBy(*keys).agg(F.count(F.lit(1)).alias("leaf_count")))
+    nodes = series.ordinal(leaves, keys, ["timestamp", "leaf_hash"], chunk_rows=chunk_rows, largest=largest)
+    nodes = nodes.select(*keys, F.col("_rn").alias("idx"), F.col("leaf_hash").alias("h"))
+    nodes = nodes.join(counts, keys, "inner")
     depth = math.ceil(math.log2(largest)) if largest > 1 else 0
     level = 0
     while level < depth:
         step = min(LEVELS_PER_ROUND, depth - level)
-        grouped = nodes.groupBy(*SERIES, "leaf_count", F.shiftright("idx", step).alias("idx")).agg(
+        grouped = nodes.groupBy(*keys, "leaf_count", F.shiftright("idx", step).alias("idx")).agg(
             F.array_sort(F.collect_list(F.struct("idx", "h"))).alias("_nodes"))
         grouped = grouped.withColumn("_a", F.transform("_nodes", lambda x: x["h"])).drop("_nodes")
         for j in range(step):
             # Nodes of the whole series at this level; the top node is never re-hashed.
             width = F.ceil(F.col("leaf_count") / F.lit(float(2 ** (level + j))))
             grouped = grouped.withColumn("_a", F.when(width > 1, _pair_level(F.col("_a"))).otherwise(F.col("_a")))
-        nodes = grouped.select(*SERIES, "leaf_count", "idx", F.element_at("_a", 1).alias("h"))
+        nodes = grouped.select(*keys, "leaf_count", "idx", F.element_at("_a", 1).alias("h"))
         level += step
-    return nodes.select(*SERIES, "leaf_count", F.col("h").alias("merkle_root"))
+    return nodes.select(*keys, "leaf_count", F.col("h").alias("merkle_root"))
+
+
+def roots_after_runs(rates: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows (series, run, leaf_count, merkle_root): the roots after each run of the series it ``touched``.
+
+    ``rates`` has for each rate what it was ``before`` the first run, if it was
+    there, and its ``changes`` by run.  Every version of a leaf is hashed once.
+    """
+    old = F.when(F.col("before").isNotNull(), F.array(F.struct(F.lit(0).alias("run"), "before.source_kind", "before.close")))
+    new = F.transform("changes", lambda c: F.struct(c["run"].alias("run"), c["source_kind"].alias("source_kind"), c["close"].alias("close")))
+    each = rates.select(*SERIES, "timestamp", F.concat(F.coalesce(old, F.slice(new, 1, 0)), new).alias("all")).select(
+        "*", F.posexplode("all").alias("at", "v"))
+    versions = each.select(*SERIES, "timestamp", F.col("v.source_kind").alias("source_kind"), F.col("v.close").alias("close"),
+                           F.col("v.run").alias("since"), F.get("all", F.col("at") + 1)["run"].alias("until"))
+    versions = versions.where(F.col("source_kind") == REFERENCE_KIND).withColumn(
+        "leaf_hash", hex_sha256(leaf_text(F.col("timestamp"), F.col("currency_pair"), F.col("close"))))
+    current = (F.col("since") <= F.col("run")) & (F.col("until").isNull() | (F.col("run") < F.col("until")))
+    leaves = versions.join(maybe_broadcast(touched), SERIES).where(current).select(*SERIES, "run", "timestamp", "leaf_hash")
+    return tree_roots(materialize(leaves, "run-leaves"), [*SERIES, "run"])
 
 
 def _sibling(level: Column, at: Column) -> Column:

@@ -9,7 +9,7 @@ stored rates and advances the cursors.  What it changes lasts in a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.config import fresh_dir, ts_lit
@@ -24,8 +24,11 @@ from fxlake.sources.tables import Tables
 LOOKBACK_SECONDS = 3 * 86_400
 
 
-def rejects(rows: DataFrame, as_of) -> DataFrame:
-    """Rejected rows in the quarantine table's shape (payload: the parsed row as JSON)."""
+def rejects(rows: DataFrame, as_of, *more: str) -> DataFrame:
+    """Rejected rows in the quarantine table's shape (payload: the parsed row as JSON), with ``more`` columns.
+
+    ``as_of`` is an instant or a column.
+    """
     bad = rows.where(F.col("failure_reason").isNotNull())
     payload = F.to_json(F.struct("request_id", "attempt_id", "position", "fetched_at", "data_source",
                                  "currency_pair", "timestamp", "source_kind", "open", "high", "low",
@@ -35,16 +38,16 @@ def rejects(rows: DataFrame, as_of) -> DataFrame:
         quarantine_id(F.col("data_source"), F.col("currency_pair"), F.col("timestamp"),
                       F.col("failure_reason"), F.col("payload")).alias("quarantine_id"),
         "data_source", "currency_pair", F.col("timestamp").alias("source_timestamp"),
-        "failure_reason", "payload", ts_lit(as_of).alias("quarantined_at"))
+        "failure_reason", "payload", (as_of if isinstance(as_of, Column) else ts_lit(as_of)).alias("quarantined_at"), *more)
 
 
-def incoming(rows: DataFrame) -> DataFrame:
-    """Valid rows, one per key: the latest fetch wins, ties by larger attempt id."""
+def incoming(rows: DataFrame, *by: str) -> DataFrame:
+    """Valid rows, one per key (and value of ``by``): the latest fetch wins, ties by larger attempt id."""
     ok = rows.where(F.col("failure_reason").isNull())
     cols = ["source_kind", "open", "high", "low", "close", "volume", "attempt_id"]
-    best = ok.groupBy(*inc.KEY).agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "attempt_id", "position"))
+    best = ok.groupBy(*by, *inc.KEY).agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "attempt_id", "position"))
                                     .alias("_v"))
-    return inc.with_content_hash(best.select(*inc.KEY, *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    return inc.with_content_hash(best.select(*by, *inc.KEY, *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
 def load_rows(store: RateStore, rows: DataFrame, run_id: str, as_of, lookback_seconds: int | None) -> Load:

@@ -119,18 +119,28 @@ class RateStore:
         changed = merged.where(F.col("action").isin("inserted", "updated")).select("part").distinct().collect()
         write_once(inc.advance_watermarks(self.cursors(), new, run_id, as_of).coalesce(1), f"{here}/cursors")
 
-        changed = {r["part"] for r in changed}
+        self.commit(here, {r["part"] for r in changed}, [run_id])
+        return Load(self, here)
+
+    def commit(self, here: str, changed: set[str], runs: list[str]) -> None:
+        """Write the manifest after which these runs and the partitions they changed, held in ``here``, count."""
+        version = self.version + len(runs)
         kept = [tuple(r) for r in self._manifest if not (r["kind"] == "part" and r["name"] in changed)]
-        rows = [*kept, *(("part", p, version, here) for p in sorted(changed)), ("run", run_id, version, here)]
+        rows = [*kept, *(("part", p, version, here) for p in sorted(changed)),
+                *(("run", run, self.version + i, here) for i, run in enumerate(runs, 1))]
         write_once(self.spark.createDataFrame(rows, MANIFEST).coalesce(1), version_dir(f"{self.root}/manifests", version))
         self._open()
-        return Load(self, here)
 
     def roots_before(self, run_id: str) -> DataFrame:
         """The lineage roots as the run before ``run_id`` left them, or those of the starting table."""
-        before = list(self.runs)[:list(self.runs).index(run_id)]
-        if before:
-            return self.spark.read.schema(schemas.SEALED_ROOTS).parquet(self.lineage).where(F.col("batch_id") == before[-1])
+        return self._roots_after(list(self.runs)[:list(self.runs).index(run_id)])
+
+    def last_roots(self) -> DataFrame:
+        return self._roots_after(list(self.runs))
+
+    def _roots_after(self, runs: list[str]) -> DataFrame:
+        if runs:
+            return self.spark.read.schema(schemas.SEALED_ROOTS).parquet(self.lineage).where(F.col("batch_id") == runs[-1])
         return write_once(lineage.seal(self._start, "", "1970-01-01"), f"{self.root}/starting_roots")
 
     def seal(self, load: Load, run_id: str, as_of) -> DataFrame:

@@ -55,3 +55,13 @@ def test_daily_runs_match_plain_version(spark, data):
     before = [spark.read.parquet(t).count() for t in tables]
     assert DailyRuns(spark, path, out).go_on().version == store.version
     assert [spark.read.parquet(t).count() for t in tables] == before
+
+
+def test_catching_up_takes_no_more_jobs_for_more_runs(spark):
+    path, jobs = tables_dir("sf0.01"), []
+    for most in (1, 3):
+        spark.sparkContext.setJobGroup(f"catch-up-{most}", "")
+        DailyRuns(spark, path, tempfile.mkdtemp(prefix="daily-")).go_on(most)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"catch-up-{most}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] < 1.5 * jobs[0]
