@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +11,44 @@ from fxlake.config import materialize, settled
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """Point every node (node, parent) at the root of its tree; each step halves the ways."""
+    """Point every node (node, parent) at the root of its tree; each step halves the ways.
+
+    Nodes that are there already are set aside, so later steps write only the rest.
+    """
+    arrived, moving = [], parents
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        nearer = materialize(parents.join(above, "parent").select("node", "above", (F.col("above") != F.col("parent")).alias("moved")),
+        nearer = materialize(moving.join(above, "parent").select("node", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved")),
                              "union-find")
-        parents = nearer.select("node", F.col("above").alias("parent"))
-        if nearer.where("moved").isEmpty():
-            return parents
+        arrived.append(nearer.where("NOT moved").select("node", "parent"))
+        moving = nearer.where("moved").select("node", "parent")
+        if moving.isEmpty():
+            return reduce(DataFrame.unionByName, arrived)
+        parents = reduce(DataFrame.unionByName, arrived, moving)
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Rows (node, component), written, for every node of the edges (a, b); a component is named by its least node.
 
+    With the components ``known`` from earlier edges, only what the new ones
+    join is worked on, and the result covers both.
+
     Each round hooks every root to its least neighbour, flattens the trees and
     keeps the edges that still join two of them, so a long chain takes few
     rounds.  Rounds are written to the shared folder, which keeps plans short
     and survives lost executors.
     """
-    return settled(lambda: _components(edges), "components")
+    return settled(lambda: _components(edges) if known is None else _continued(edges, known), "components")
+
+
+def _continued(edges: DataFrame, known: DataFrame) -> DataFrame:
+    for end in "ab":
+        at = known.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+        edges = edges.join(at, end, "left").withColumn(end, F.coalesce(f"of_{end}", end)).drop(f"of_{end}")
+    joined = _components(edges)
+    to = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return known.join(to, "component", "left").select("node", F.coalesce("root", "component").alias("component")).unionByName(
+        joined.join(known, "node", "left_anti"))
 
 
 def _components(edges: DataFrame) -> DataFrame:

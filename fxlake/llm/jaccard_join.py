@@ -134,17 +134,17 @@ def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
 
-def _labelled(live: DataFrame, edges: DataFrame | None) -> DataFrame:
+def _labelled(live: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The rows at whose token documents of several components can meet for the first time, with the component so far.
 
     Two similar documents meet first at a token from which on both have room
     for all that they share.  What copies of a text have in common lies behind
     the tokens of their own, so those that differ too much have no such row.
     """
-    if edges is None:
+    if labels is None:
         rows = live.withColumn("component", F.col("node"))
     else:
-        rows = live.drop("component").join(maybe_broadcast(components(edges)), "node", "left").withColumn(
+        rows = live.drop("component").join(maybe_broadcast(labels), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
     size = F.shiftright("info", 4)
     tokens = rows.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min(size).alias("least"))
@@ -178,9 +178,9 @@ def _compared(docs: DataFrame) -> DataFrame:
     pivots = rows.groupBy("token").agg(F.max_by(F.struct("node", "component"), F.struct("room", "node")).alias("pivot"))
     met = (rows.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
            .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-    edges = _verified(_counted(met, shared), docs, first)
+    labels = components(_verified(_counted(met, shared), docs, first))
 
-    rows = _labelled(rows, edges)
+    rows = _labelled(rows, labels)
     size = F.shiftright("info", 4)
     cells = rows.groupBy("token", "component").agg(F.max("room").alias("most"), F.min(size).alias("least"))
     others = cells.select("token", *[F.col(c).alias(f"other_{c}") for c in ("component", "most", "least")])
@@ -189,7 +189,7 @@ def _compared(docs: DataFrame) -> DataFrame:
     other = rows.select("token", F.col("component").alias("other_component"), F.col("node").alias("b"), size.alias("size_b"), F.col("room").alias("room_b"))
     pairs = rows.join(met, ["token", "component"]).join(other, ["token", "other_component"]).where(
         _reaches(F.least("room", "room_b"), size, F.col("size_b"))).select(F.col("node").alias("a"), "b").distinct()
-    labels = components(edges.unionByName(_verified(_counted(pairs, shared), docs, first)))
+    labels = components(_verified(_counted(pairs, shared), docs, first), labels)
 
     return members.join(maybe_broadcast(labels), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.xxhash64("doc_id")))

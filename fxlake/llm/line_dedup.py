@@ -146,9 +146,8 @@ def _compared(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_may_be_similar("print_a", "print_b")).select("a", "b")
 
 
-def _unsettled(bands: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows (band, line_hash, component, lines) of the bands that still hold several components, with their number of lines."""
-    labels = components(links)
     rows = bands.join(maybe_broadcast(labels), bands["line_hash"] == labels["node"], "left").select(
         "band", "line_hash", F.coalesce("component", "line_hash").alias("component"))
     mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("lines"))
@@ -187,14 +186,13 @@ def _first_meetings(rest: DataFrame, texts: DataFrame) -> DataFrame:
     return _meeting(early.where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("size")))
 
 
-def _meeting(rows: DataFrame, links: DataFrame | None = None) -> DataFrame:
+def _meeting(rows: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The rows whose shingle still joins several components and leaves room for the least line there.
 
     Lines of one template that differ too much to be similar have no such row,
     since what they have in common comes after the shingles of their own.
     """
-    if links is not None:
-        labels = components(links)
+    if labels is not None:
         rows = rows.join(maybe_broadcast(labels), rows["line_hash"] == labels["node"], "left").select(
             "shingle", "line_hash", F.coalesce(labels["component"], "line_hash").alias("component"), "size", "room")
     groups = rows.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("size").alias("least"))
@@ -233,7 +231,7 @@ def _remaining_pairs(rows: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) that join all similar lines among those that share a band.
+    """The components (node, component) of all similar lines among those that share a band.
 
     In each band lines are first compared with the shortest one alone, so that a
     large group of near copies gives a pair for each line and not for each two.
@@ -242,27 +240,27 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     compared with one line, first the most central, of each shingle they can
     meet at, and what is still apart then with all that it can be similar to.
     """
-    return settled(lambda: _links(lines), "line-links")
+    return settled(lambda: _linked(lines), "line-components")
 
 
-def _links(lines: DataFrame) -> DataFrame:
+def _linked(lines: DataFrame) -> DataFrame:
     bands = settled(lambda: _bands(lines), "line-bands")
     asked = materialize(bands.select("line_hash").distinct(), "line-hashes")
     texts = materialize(lines.join(maybe_broadcast(asked), "line_hash", "left_semi").groupBy("line_hash")
                         .agg(F.first("line").alias("line")), "line-texts")
     prints = materialize(_prints(texts), "line-prints")
     shortest = bands.where("pivot <> line_hash").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct()
-    links = _verified(_compared(shortest, prints), texts)
-    rest = _unsettled(bands, links)
-    links = links.unionByName(_verified(_band_pairs(rest.where(F.col("lines") <= BAND_LINES), prints), texts))
+    labels = components(_verified(_compared(shortest, prints), texts))
+    rest = _unsettled(bands, labels)
+    labels = components(_verified(_band_pairs(rest.where(F.col("lines") <= BAND_LINES), prints), texts), labels)
     crowded = materialize(rest.where(F.col("lines") > BAND_LINES).select("line_hash", "component").distinct(), "line-rest")
     if crowded.isEmpty():
-        return links
-    rows = _meeting(_first_meetings(crowded, texts), links)
+        return labels
+    rows = _meeting(_first_meetings(crowded, texts), labels)
     for turn in range(PIVOT_ROUNDS):
-        links = links.unionByName(_verified(_compared(_pivot_pairs(rows, turn), prints), texts))
-        rows = _meeting(rows, links)
-    return links.unionByName(_verified(_compared(_remaining_pairs(rows), prints), texts))
+        labels = components(_verified(_compared(_pivot_pairs(rows, turn), prints), texts), labels)
+        rows = _meeting(rows, labels)
+    return components(_verified(_compared(_remaining_pairs(rows), prints), texts), labels)
 
 
 def _sized_for_join(removed: DataFrame) -> DataFrame:
@@ -274,7 +272,7 @@ def _sized_for_join(removed: DataFrame) -> DataFrame:
 def _removals(docs: DataFrame) -> DataFrame:
     """Rows (changed, removed): for each document that repeats an earlier line, the positions of such lines."""
     lines = _lines(docs)
-    labels = components(similar_lines(lines))
+    labels = similar_lines(lines)
     places = materialize(lines.select("doc_id", "text_hash", "position", "line_hash"), "line-places")
     named = places.join(maybe_broadcast(labels), places["line_hash"] == labels["node"], "left").select(
         F.struct("doc_id", "text_hash", "position").alias("place"), F.coalesce("component", "line_hash").alias("component"))

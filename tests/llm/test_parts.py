@@ -43,6 +43,16 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 10 for i in range(10, 41)} | {i: 90 for i in [*range(90, 99), 100]}
 
 
+def test_components_go_on_from_known_ones(spark):
+    def found(edges, known=None):
+        return components(spark.createDataFrame(edges, "a long, b long"), known)
+
+    first = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(90, 99)]
+    got = found([(30, 95), (7, 200), (200, 201)], found(first)).collect()
+    assert sorted(map(tuple, got)) == [(7, 7)] + [(i, 10) for i in [*range(10, 41), *range(90, 99), 100]] + [(200, 7), (201, 7)]
+    assert len(found([], found(first)).collect()) == 41
+
+
 def test_learned_models_hold_on_unseen_documents(spark):
     docs, labels = (spark.read.parquet(f"{tables_dir('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     examples = fitting_sample(docs, labels, 1500)
