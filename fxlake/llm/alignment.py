@@ -32,7 +32,7 @@ from fxlake.llm.word_encoder import PieceWords, TokenizerWords, word_encoder
 FIRST = "byte_bpe_50k.json"
 SECOND = "piece_bpe_32k.model"
 #: Text whose links are counted together, and text that is aligned at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 _AT_ONCE_BYTES = 2 << 20
 
 #: A block's documents, and after them its linked pairs of ids; ``code`` numbers the pairs and is NULL for a document.
@@ -198,6 +198,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, digest: bool = False,
                 block = _Block(block.number + 1, first, second, digest)
         if block.parts:
             yield from block.close()
+        for encoder in (block.a, block.b):
+            encoder.words.clear()  # the later steps run in the same processes and need the room
 
     aligned = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(blocks, _BLOCK), "aligned-tokens")
     pairs = aligned.where("code IS NOT NULL").select("block", "code", "a", "b", "docs")

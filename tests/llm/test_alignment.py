@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -75,3 +76,17 @@ def test_nothing_to_align(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(map(tuple, alignment.align_tokens(docs, *paths)[0].collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
     assert alignment.align_tokens(docs.where("doc_id > 2"), *paths)[0].isEmpty()
+
+
+def test_words_are_forgotten_after_aligning(spark):
+    """Worker processes live on, so what they keep is missing in the steps that follow."""
+    first, second = (os.path.join(FOLDER, n) for n in (alignment.FIRST, alignment.SECOND))
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, links string").coalesce(1)
+    assert alignment.align_tokens(docs, first, second)[0].count() == len(ROWS)
+
+    def known(batches):
+        for batch in batches:
+            count = sum(len(alignment.word_encoder(n).words) for n in (first, second))
+            yield pa.RecordBatch.from_arrays([pa.array([count] * batch.num_rows, pa.int64())], ["n"])
+
+    assert {r["n"] for r in spark.range(0, 8, 1, 8).mapInArrow(known, "n long").collect()} == {0}
