@@ -52,14 +52,15 @@ def merkle_roots(rates: DataFrame, chunk_rows: int = series.CHUNK_ROWS) -> DataF
 
 def tree_roots(leaves: DataFrame, keys: list[str], chunk_rows: int = series.CHUNK_ROWS) -> DataFrame:
     """``leaf_count`` and ``merkle_root`` of the leaves (timestamp, leaf_hash) of each value of ``keys``."""
-    largest = series.largest_series(leaves, keys)
+    # Written, because reading all leaves is what takes long: once gives the size of every tree and of the largest.
+    counts = materialize(leaves.groupBy(*keys).agg(F.count(F.lit(1)).alias("leaf_count")), "leaf-counts")
+    largest = counts.agg(F.max("leaf_count")).first()[0] or 0
     if largest == 0:
         return leaves.select(*keys, F.lit(0).cast("bigint").alias("leaf_count"),
                              F.col("leaf_hash").alias("merkle_root")).limit(0)
-    counts = maybe_broadcast(leaves.groupBy(*keys).agg(F.count(F.lit(1)).alias("leaf_count")))
     nodes = series.ordinal(leaves, keys, ["timestamp", "leaf_hash"], chunk_rows=chunk_rows, largest=largest)
     nodes = nodes.select(*keys, F.col("_rn").alias("idx"), F.col("leaf_hash").alias("h"))
-    nodes = nodes.join(counts, keys, "inner")
+    nodes = nodes.join(maybe_broadcast(counts), keys, "inner")
     depth = math.ceil(math.log2(largest)) if largest > 1 else 0
     level = 0
     while level < depth:

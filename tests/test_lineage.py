@@ -32,6 +32,20 @@ def test_roots(spark, n, chunk_rows):
     assert len(row) == 1 and row[0]["leaf_count"] == n and row[0]["merkle_root"] == ROOTS[n]
 
 
+def test_leaves_are_read_once_to_size_the_trees(spark):
+    leaves = lineage.leaf_hashes(sample_rates(spark, SAMPLE)).select(*lineage.SERIES, "timestamp", "leaf_hash").coalesce(1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    roots = lineage.tree_roots(leaves.mapInArrow(counted, leaves.schema), lineage.SERIES)
+    assert read.value == len(SAMPLE)
+    assert roots.first()["merkle_root"] == ROOTS[11]
+
+
 def test_tamper_changes_root(spark):
     rows = [(d, c + 0.0001 if d == "2026-08-11" else c) for d, c in SAMPLE]
     assert lineage.merkle_roots(sample_rates(spark, rows)).first()["merkle_root"] == TAMPERED
