@@ -9,64 +9,27 @@ over the free room of its sequences to find the first that a piece fits in.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.llm.word_encoder import plain_encoder
+
 LENGTH = 1024
 END_ID = 0
 #: Text that one group holds on average; some tens of MB with its token ids.
 GROUP_BYTES = 16 << 20
 VOCABULARY = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 400_000
-#: A space between white space, or after it at the end, may share a token with its neighbours.
-_INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+_TEXTS_AT_ONCE = 2000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, ids binary")
 PACKED = PIECES + ", sequence_id long, offset long"
-
-
-class _SpacedWords(dict):
-    """Token ids of each word with the space before it, filled on first use.
-
-    Byte-level vocabularies never join a word to the one before its space, so a
-    text's ids are those of its words, one after the other.
-    """
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) < _CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str):
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(vocabulary)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    words = _SpacedWords(encode)
-
-    def encode_text(text: str) -> bytes:
-        if _INSIDE_SPACE.search(text) or any(s in text for s in special):
-            return encode(text)
-        first, *rest = text.split(" ")
-        return encode(first) + b"".join(map(words.__getitem__, rest))
-
-    return encode_text
+_PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
 
 def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
@@ -78,17 +41,19 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFram
     """
     end = np.array([END_ID], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(vocabulary)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = plain_encoder(vocabulary)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text or "") + end
-                rows += [(doc_id, at // 4, min(4 * length, len(ids) - at) // 4, len(ids) // 4, ids[at:at + 4 * length])
-                         for at in range(0, len(ids), 4 * length)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                some, rows = batch.slice(first, _TEXTS_AT_ONCE), []
+                encoded = encoder.encode_texts([t or "" for t in some.column(1).to_pylist()])
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoded):
+                    ids += end
+                    rows += [(doc_id, at // 4, min(4 * length, len(ids) - at) // 4, len(ids) // 4, ids[at:at + 4 * length])
+                             for at in range(0, len(ids), 4 * length)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES_ARROW)], schema=_PIECES_ARROW)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> np.ndarray:

@@ -66,8 +66,7 @@ class WordEncoder(ABC):
         distinct = words.dictionary.to_pylist()
         new = {w for w in distinct if w not in self.words}
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set(distinct)
+            self.words = {w: self.words[w] for w in distinct if w not in new}  # what is met again stays known
         self.learn(new)
         found = _lists([self.words[w] for w in distinct]).take(words.indices)
         ends = found.offsets.take(parts.offsets)
@@ -114,15 +113,14 @@ class TokenizerWords(WordEncoder):
             yield from (raw[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])) if len(cuts) == len(some) + 1 else map(self.encode, some)
 
     def learn(self, new: set[str]) -> None:
-        stems = {w: w.rstrip(_STOPS) for w in new}
-        plain = [s for s in set(stems.values()).difference(self.words)
-                 if s.isalpha() and (s.isascii() or (s.lower().isalpha() and is_normalized("NFC", s)))]
+        stems = {w: w.rstrip(_STOPS) for w in new if not w.isalpha()}
+        letters = {s for s in stems.values() if s.isalpha()}.difference(self.words).union(new.difference(stems))
+        plain = [s for s in letters if s.isascii() or (s.lower().isalpha() and is_normalized("NFC", s))]
         self.words.update(zip(plain, self._letters(plain)))
         stops: dict[str, bytes] = {}
+        self.words.update((w, self.encode(w)) for w in letters.difference(self.words))
         for word, stem in stems.items():
-            if word in self.words:
-                continue
-            if stem.isalpha() and stem in self.words:
+            if stem.isalpha():
                 end = word[len(stem):]
                 if end not in stops:
                     stops[end] = self._ids(end)
@@ -131,6 +129,29 @@ class TokenizerWords(WordEncoder):
                 self.words[word] = self.encode(word)
 
 
+class PlainTokenizerWords(TokenizerWords):
+    """A byte-level ``tokenizers`` file as it encodes texts by itself: without a space before them, and with its special tokens in them as such."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        self.tokenizer.encode_special_tokens = False
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def indivisible(self, text: str) -> bool:
+        return False  # such texts are set aside before
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as unsigned 32-bit numbers.
+
+        The first word has no space before it and is encoded alone.
+        """
+        parts = [(t, "", "") if _JOINED_SPACE.search(t) or any(s in t for s in self.special) else t.partition(" ") for t in texts]
+        rests = self.encode_all([rest for _, space, rest in parts if space])
+        raw, ends = rests.values.to_numpy().tobytes(), rests.offsets.to_pylist()
+        found = (raw[4 * a:4 * b] for a, b in zip(ends, ends[1:]))
+        return [self._ids(first) + (next(found) if space else b"") for first, space, _ in parts]
+
+
 class PieceWords(WordEncoder):
     """A ``sentencepiece`` model, which puts a space before every text itself."""
 
@@ -156,3 +177,9 @@ class PieceWords(WordEncoder):
 def word_encoder(vocabulary: str) -> WordEncoder:
     """One encoder for each file and worker process, so that words stay known between batches."""
     return PieceWords(vocabulary) if vocabulary.endswith(".model") else TokenizerWords(vocabulary)
+
+
+@lru_cache(maxsize=1)
+def plain_encoder(vocabulary: str) -> PlainTokenizerWords:
+    """Like :func:`word_encoder`, for the ids that the file gives whole texts."""
+    return PlainTokenizerWords(vocabulary)

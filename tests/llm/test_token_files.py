@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from fxlake.config import fresh_dir
 from fxlake.llm import token_files
 from fxlake.llm.wavelet import WaveletMatrix
-from fxlake.llm.word_encoder import word_encoder
+from fxlake.llm.word_encoder import PlainTokenizerWords, word_encoder
 from tests.llm.test_documents import TEXTS
 
 
@@ -37,6 +37,28 @@ def test_words_encode_as_whole_texts_do(name):
     assert encoder.encode_all(texts).to_pylist() == want and encoder.encode_all(texts[::-1]).to_pylist() == want[::-1]
 
 
+def test_texts_encode_as_the_file_does_with_few_calls(monkeypatch):
+    draw, path = random.Random(4), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [t or "" for t in TEXTS] + ["".join(draw.choices(" \n.,'sabÉ1é\t-<|>　", k=draw.randint(1, 25))) for _ in range(3000)]
+    encoder, file = PlainTokenizerWords(path), Tokenizer.from_file(path)
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode_texts(texts)] == [file.encode(t, add_special_tokens=False).ids for t in texts]
+
+    calls, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: calls.append(text) or ids(text))
+    encoder.encode_texts([" ".join("".join(draw.choices("abcdefgh", k=9)) for _ in range(5000))])
+    assert len(calls) < 100
+
+
+def test_words_met_again_stay_known_when_room_runs_out(monkeypatch):
+    monkeypatch.setattr("fxlake.llm.word_encoder.CACHED_WORDS", 4)
+    encoder = PlainTokenizerWords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode_texts(["x one two three"])
+    learned, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda new: learned.append(new) or learn(new))
+    encoder.encode_texts(["x two four five"])
+    assert learned == [{"four", "five"}] and set(encoder.words) == {"two", "four", "five"}
+
+
 def test_documents_come_back_in_order(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
     far = (1 << 60) + 1  # lost if ever held as a float
