@@ -17,44 +17,102 @@ in one component are then looked at each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.config import materialize, maybe_broadcast, settled
 from fxlake.llm.components import components
-from fxlake.llm.text import lower_ascii, spaced_words
 
 SIZE = 5
 MAX_MATCHES = 6
 #: Counters over all tokens of the corpus; frequent tokens stand out of their bucket's average.
 BUCKETS = 1 << 18
+_TEXTS_AT_ONCE = 2000
+#: Odd numbers that tell the places of a run's words apart.
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
-def word_runs(words: Column, size: int = SIZE) -> Column:
-    """The hashes of all runs of ``size`` words, in order; of the whole text if it has fewer."""
-    return F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, size)])),
-                   F.lit(1), F.greatest(F.size(words) - (size - 1), F.least(F.size(words), F.lit(1))))
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Each number with its bits spread over all 64."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
 
-def shingles(words: Column) -> Column:
-    return F.array_distinct(word_runs(words))
 
+def _ends(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, counts.dtype), np.cumsum(counts, dtype=counts.dtype)])
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, text_hash, node, words) of all documents, with a node if they have words; equal word sequences share a node."""
-    worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), spaced_words(lower_ascii(F.col("text"))).alias("words"))
-    return worded.select("doc_id", "text_hash", F.when(F.size("words") > 0, F.xxhash64("words")).alias("node"), "words")
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts, with A-Z in lower case, and where each text's words end."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    filled = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0
+    named = words.filter(pa.array(filled)).dictionary_encode()
+    distinct = pd.util.hash_array(named.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+    return distinct[named.indices.to_numpy()], _ends(filled.astype(np.int64))[split.offsets.to_numpy()]
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
+
+def word_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A hash of each text's words, NULL if it has none; the hashes of all runs of :data:`SIZE` words; where each text's runs end.
+
+    A text of fewer words is one run.
+    """
+    hashes, ends = _word_hashes(texts)
+    starts, counts = ends[:-1], np.diff(ends)
+    places = (np.arange(len(hashes)) - np.repeat(starts, counts)).astype(np.uint64)
+    sums = _ends(_mixed(hashes + places * _FACTORS[0]))
+    nodes = pa.array(_mixed(sums[ends[1:]] - sums[starts]).view(np.int64), mask=counts == 0)
+
+    padded = np.concatenate([hashes, np.zeros(SIZE, np.uint64)])
+    runs = sum(padded[k:k + len(hashes)] * factor for k, factor in enumerate(_FACTORS))
+    short = (counts > 0) & (counts < SIZE)
+    runs[starts[short]] = sum(np.where(k < counts[short], padded[starts[short] + k] * factor, np.uint64(0)) for k, factor in enumerate(_FACTORS))
+    numbers = np.maximum(counts - (SIZE - 1), np.minimum(counts, 1))
+    run_ends = _ends(numbers)
+    kept = np.arange(run_ends[-1]) + np.repeat(starts - run_ends[:-1], numbers)
+    return nodes, _mixed(runs[kept]).view(np.int64), run_ends
+
+
+def _taken_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Rows with a column ``text``, some at a time, with their :func:`word_runs`."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            some = batch.slice(at, _TEXTS_AT_ONCE)
+            yield some, *word_runs(some.column("text"))
+
+
+def _members(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_hash, node, n_shingles) of all documents, with a node if they have words; equal word sequences share a node."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, nodes, runs, ends in _taken_apart(batches):
+            sizes = pa.array([len(np.unique(runs[a:b])) for a, b in pairwise(ends)], pa.int64())
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("text_hash"), nodes, sizes],
+                                             ["doc_id", "text_hash", "node", "n_shingles"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(measure, rows.drop("text").schema.add("node", "long").add("n_shingles", "long"))
+
+
+def _frequencies(docs: DataFrame) -> np.ndarray:
     """For each bucket, how many tokens it holds above the average of all: an estimate of its hot ones."""
-    tokens = texts.select(F.explode(word_runs(F.col("words"))).alias("token"))
-    rows = tokens.groupBy(F.pmod("token", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for _, _, runs, _ in _taken_apart(batches):
+            counts += np.bincount(runs % BUCKETS, minlength=BUCKETS)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "count"])
+
+    # As Arrow columns, since a Python object for each row would take many times their size.
+    rows = docs.select("text").mapInArrow(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(BUCKETS)
-    for bucket, count in rows:
-        counts[bucket] = count
+    counts[rows["bucket"].to_numpy()] = rows["count"].to_numpy()
     usual = np.median(counts)
     return np.where(counts > usual + 6 * np.sqrt(usual) + 1, counts - usual, 0).astype(np.float32)
 
@@ -76,25 +134,26 @@ def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, max_matches: in
     return tokens[order[:shortest + k - 1]], k
 
 
-def _prefixes(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """Rows (token, node, info, room) for each prefix token.
 
     ``info`` is 16 * set size + matches asked for; ``room`` counts the document's tokens from this one on.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequencies)  # of fixed size, one number a bucket
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)  # of fixed size, one number a bucket
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, nodes, runs, ends in _taken_apart(batches):
             parts = []
-            for node, tokens in zip(batch["node"], batch["tokens"]):
-                chosen, k = adaptive_prefix(np.asarray(tokens, np.int64), shared.value)
-                rooms = len(tokens) - np.arange(len(chosen))
-                parts.append((chosen, np.full(len(chosen), node), np.full(len(chosen), 16 * len(tokens) + k), rooms))
+            for node, first, last in zip(nodes.to_pylist(), ends, ends[1:]):
+                if node is not None:
+                    tokens = np.unique(runs[first:last])
+                    chosen, k = adaptive_prefix(tokens, shared.value)
+                    rooms = len(tokens) - np.arange(len(chosen))
+                    parts.append((chosen, np.full(len(chosen), node), np.full(len(chosen), 16 * len(tokens) + k), rooms))
             if parts:
-                yield pd.DataFrame(dict(zip(("token", "node", "info", "room"), map(np.concatenate, zip(*parts)))))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["token", "node", "info", "room"])
 
-    return (texts.where("node IS NOT NULL").select("node", shingles(F.col("words")).alias("tokens"))
-            .mapInPandas(choose, "token long, node long, info long, room long"))
+    return docs.select("text").mapInArrow(choose, "token long, node long, info long, room long")
 
 
 def _enough(matches: Column, info_a: Column, info_b: Column) -> Column:
@@ -113,6 +172,16 @@ def _reaches(room: Column, size: Column, other: Column) -> Column:
     return 7 * room >= 3 * (size + other)
 
 
+def _sets(picked: DataFrame) -> DataFrame:
+    """Rows (node, tokens) of the rows (asked, text) whose text is the one asked for."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, nodes, runs, ends in _taken_apart(batches):
+            tokens = pa.array([np.unique(runs[a:b]) for a, b in pairwise(ends)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([nodes, tokens], ["node", "tokens"]).filter(pc.equal(nodes, some.column("asked")))
+
+    return picked.select("asked", "text").mapInArrow(read, "node long, tokens array<long>")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.75 or more.
 
@@ -126,8 +195,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     asked = materialize(asked.select(F.col("node").alias("asked"), "first_id"), "jaccard-nodes")
     picked = docs.select("doc_id", "text").join(maybe_broadcast(asked), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = materialize(_texts(picked.select(F.struct("doc_id", "asked").alias("doc_id"), "text"))
-                       .where("node = doc_id.asked").select("node", shingles(F.col("words")).alias("tokens")), "jaccard-sets")
+    sets = materialize(_sets(picked), "jaccard-sets")
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     near = 100 * both >= 75 * (F.size("tokens_a") + F.size("tokens_b") - both)
@@ -165,10 +233,8 @@ def _placed(docs: DataFrame) -> DataFrame:
 
 
 def _compared(docs: DataFrame) -> DataFrame:
-    texts = _texts(docs)
-    members = materialize(texts.select("doc_id", "text_hash", "node", F.size(shingles(F.col("words"))).cast("long").alias("n_shingles")),
-                          "jaccard-members")
-    prefixes = materialize(_prefixes(texts, _frequencies(texts)).distinct(), "jaccard-prefixes")
+    members = materialize(_members(docs), "jaccard-members")
+    prefixes = materialize(_prefixes(docs, _frequencies(docs)).distinct(), "jaccard-prefixes")
     several = prefixes.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
     shared = materialize(prefixes.join(several, "token"), "jaccard-shared")
     first = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,18 @@ def test_near_duplicates(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {c for _, c in want.values()}
 
 
+def test_runs_of_words_are_hashed_many_texts_at_a_time():
+    nodes, runs, ends = jaccard_join.word_runs(pa.array(TEXTS, pa.string()))
+    words = [tuple(SPACED.findall((t or "").translate(LOWER))) for t in TEXTS]
+    want = [windows(w, min(5, len(w))) if w else [] for w in words]
+    got = [runs[a:b].tolist() for a, b in zip(ends, ends[1:])]
+    assert [len(g) for g in got] == [len(list(w)) for w in want]
+    pairs = {(tuple(w), g) for ws, gs in zip(want, got) for w, g in zip(ws, gs)}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({g for _, g in pairs})
+    named = {(w, n) for w, n in zip(words, nodes.to_pylist())}
+    assert len(named) == len({w for w, _ in named}) == len({n for _, n in named}) and ((), None) in named
+
+
 def test_lines(docs):
     lines = [x for t in TEXTS for x in (t or "").split("\n") if SPACED.search(x)]
     parts = {x: {x[i:i + 8] for i in range(max(1, len(x) - 7))} for x in lines}
