@@ -29,6 +29,8 @@ BAND_LINES = 200
 PIVOT_ROUNDS = 2
 #: Numbers of 64 bits, a power of two, that hold a line's print.
 PRINT_WORDS = 16
+#: Prints that are broadcast at most, some 10 MB; the driver holds such a table several times over while it is made.
+BROADCAST_PRINTS = 50_000
 #: Found in every text with anything but white space.
 WORDED = r"[^\x20\x09-\x0D]"
 
@@ -142,7 +144,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     """The pairs (a, b) that can be similar by their prints."""
-    a, b = (maybe_broadcast(prints.select(F.col("line_hash").alias(c), F.col("print").alias(f"print_{c}"))) for c in "ab")
+    a, b = (maybe_broadcast(prints.select(F.col("line_hash").alias(c), F.col("print").alias(f"print_{c}")), BROADCAST_PRINTS) for c in "ab")
     return pairs.join(a, "a").join(b, "b").where(_may_be_similar("print_a", "print_b")).select("a", "b")
 
 
@@ -156,7 +158,7 @@ def _unsettled(bands: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _band_pairs(rows: DataFrame, prints: DataFrame) -> DataFrame:
     """All pairs (a, b) that share a band, are not linked yet and can be similar."""
-    printed = rows.join(maybe_broadcast(prints), "line_hash")
+    printed = rows.join(maybe_broadcast(prints, BROADCAST_PRINTS), "line_hash")
     a, b = (printed.select("band", F.col("line_hash").alias(c), F.col("component").alias(f"component_{c}"), F.col("print").alias(f"print_{c}"))
             for c in "ab")
     return a.join(b, "band").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))

@@ -165,6 +165,13 @@ def test_long_lists_of_removed_lines_are_not_broadcast(spark, monkeypatch):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: "the same line\n", 2: "another line"}
 
 
+def test_many_prints_of_lines_are_not_broadcast(spark):
+    prints = line_dedup._prints(spark.range(line_dedup.BROADCAST_PRINTS + 1).select(F.col("id").alias("line_hash"), F.lit("a line").alias("line")))
+    few, pairs = prints.where("line_hash < 9"), spark.createDataFrame([(1, 2)], "a long, b long")
+    hints = [line_dedup._compared(pairs, p)._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") for p in (few, prints)]
+    assert hints == [2, 0]
+
+
 @pytest.mark.parametrize("most", [None, 0])  # 0: every gram goes the way of those with many surroundings
 def test_repeated_substrings(docs, monkeypatch, most):
     if most is not None:
